@@ -9,7 +9,7 @@ task whole (a ``row_number`` window would sort all of them in one task).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -59,5 +59,21 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     return spark.read.parquet(path)
 
 
-def key_columns(names: list[str]) -> list[Column]:
-    return [F.col(n) for n in names]
+def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                 columns: list[str]) -> DataFrame:
+    """Replace the stored rows whose key occurs in ``updates`` by the rows of ``updates``.
+
+    ``updates`` must hold at most one row per key, carrying the key's complete
+    new value (a streaming aggregate in update mode does).  Replaying the same
+    updates leaves the table unchanged, which makes this safe inside a
+    ``foreachBatch`` that Spark may run again after a failure.
+    """
+    updates = updates.select(*columns)
+    if table_exists(spark, path):
+        stored = spark.read.parquet(path).select(*columns)
+        merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    else:
+        merged = updates
+    merged = merged.checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -51,11 +51,11 @@ CASE_COLUMNS = ("Patient_ID", "Region", "Date_of_Infection", "Severity", "Hospit
                 "ICU_Admission")
 
 
-def _case_side(cases: DataFrame) -> DataFrame:
+def case_side(cases: DataFrame) -> DataFrame:
     return dated_cases(cases.select(*CASE_COLUMNS))
 
 
-def _reading_side(weather: DataFrame) -> DataFrame:
+def reading_side(weather: DataFrame) -> DataFrame:
     w = with_reading_date(weather.select("date", "tavg"))
     return w.withColumn("tavg", read_number("tavg"))
 
@@ -67,8 +67,8 @@ def yearly_outcomes(cases: DataFrame, weather: DataFrame,
     Aggregating before the join is part of the meaning: joining daily rows to
     case rows first would multiply the counts.
     """
-    counts = outcome_counts(_case_side(cases), ["year"], rules)
-    means = mean_reading(_reading_side(weather), ["year"],
+    counts = outcome_counts(case_side(cases), ["year"], rules)
+    means = mean_reading(reading_side(weather), ["year"],
                          drop_invalid=rules.drop_invalid_readings)
     return counts.join(means, "year", "inner").select(*ANNUAL_COLUMNS)
 
@@ -162,7 +162,7 @@ def regional_year_summary(cases: DataFrame, lookup: DataFrame) -> DataFrame:
     digits, so it can never exceed 10,000 rows: broadcasting it is safe at any
     input size and keeps the skewed regional counts from being shuffled again.
     """
-    dated = _case_side(cases).where(F.col("Region").isNotNull())
+    dated = case_side(cases).where(F.col("Region").isNotNull())
     counts = regional_rates(regional_counts(dated, ["year", "Region"]))
     return counts.join(F.broadcast(lookup), "year", "left").select(
         "year", "Region", "total_cases", "hospitalized", "icu", "pct_hospitalized",
@@ -274,9 +274,9 @@ def predictions_by_year(spark: SparkSession, tables_dir: str,
 
 def monthly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The annual table at month grain: counts and mean temperature per month."""
-    cases = _case_side(read_cases(spark, tables_dir)).withColumn(
+    cases = case_side(read_cases(spark, tables_dir)).withColumn(
         "month", F.month("infection_date"))
-    weather = _reading_side(read_weather(spark, tables_dir)).withColumn(
+    weather = reading_side(read_weather(spark, tables_dir)).withColumn(
         "month", F.month("reading_date"))
     counts = outcome_counts(cases, ["year", "month"], ANNUAL_RULES)
     means = mean_reading(weather, ["year", "month"])
@@ -289,9 +289,9 @@ def daily_outcomes(cases: DataFrame, weather: DataFrame) -> DataFrame:
 
     Days without any reading keep a null temperature (left join).
     """
-    counts = outcome_counts(_case_side(cases), [F.col("infection_date").alias("date")],
+    counts = outcome_counts(case_side(cases), [F.col("infection_date").alias("date")],
                             ANNUAL_RULES)
-    means = mean_reading(_reading_side(weather), [F.col("reading_date").alias("date")])
+    means = mean_reading(reading_side(weather), [F.col("reading_date").alias("date")])
     return counts.join(means, "date", "left").select("date", *OUTCOME_COLUMNS, "avg_temp")
 
 
@@ -301,7 +301,7 @@ def daily_outcomes_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_regional_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The regional summary at month grain, by raw Region text."""
-    dated = _case_side(read_cases(spark, tables_dir)).where(F.col("Region").isNotNull())
+    dated = case_side(read_cases(spark, tables_dir)).where(F.col("Region").isNotNull())
     dated = dated.withColumn("month", F.month("infection_date"))
     counts = regional_rates(regional_counts(dated, ["year", "month", "Region"]))
     return counts.select("year", "month", "Region", "total_cases", "hospitalized", "icu",
