@@ -44,12 +44,22 @@ def _try_cast(c: Column, type_name: str) -> Column:
     return c.try_cast(type_name)
 
 
+# A plain decimal number, optionally signed, with an optional exponent and
+# optional surrounding white space.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# Non-finite spellings that also read as numbers.
+NON_FINITE_WORDS = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
 def read_number(c: str | Column) -> Column:
     """Text to double when the whole text is a number; ``NaN`` stays NaN.
 
-    Other text, such as ``n/a`` or a decimal comma (``1,5``), becomes null.
+    Other text, such as ``n/a``, a decimal comma (``1,5``) or a type suffix
+    (``1.5d``, which a plain cast would accept), becomes null.
     """
-    return _try_cast(_col(c), "double")
+    x = _col(c)
+    is_number = x.rlike(NUMBER_PATTERN) | F.lower(F.trim(x)).isin(*NON_FINITE_WORDS)
+    return F.when(is_number, _try_cast(x, "double"))
 
 
 def flag_equals(c: str | Column, value: str) -> Column:
