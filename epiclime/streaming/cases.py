@@ -6,20 +6,16 @@ Three streaming jobs over the case files:
   complete mode; its state is one row per year, and every batch rewrites the
   small stored result.
 * ``stream_daily_counts``: daily counts that ignore rows landing more than 30
-  days after their day, and close each day once no on-time row can arrive.
+  days after their day, and record each day as closed once no on-time row
+  can arrive for it any more.
 * ``stream_regional_summary``: the regional summary, merging only the
   (year, Region) rows a batch touched.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from epiclime.functions import flag_equals
@@ -52,91 +48,62 @@ def stream_annual_counts(spark: SparkSession, landing_dir: str, schema: StructTy
     return spark.read.parquet(out_path)
 
 
-# Hot days are split over this many sub-keys, so no single task carries a
-# day that holds a large share of a batch.
-DAY_SPLITS = 16
-LATE_AFTER = dt.timedelta(days=30)
-
-_DAILY_OUT = "date date, part int, cases long, hospitalized long, closed boolean"
-_DAILY_STATE = "cases long, hospitalized long"
-
-
-def _day_deadline_ms(day: dt.date) -> int:
-    """End of ``day`` plus the lateness allowance, in epoch milliseconds (UTC)."""
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    return int((end + LATE_AFTER).timestamp() * 1000)
+LATE_AFTER_DAYS = 30
+_MICROS_PER_DAY = 86_400_000_000
 
 
-def _count_day(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds a batch's rows of one (day, part) to its state; closes it on timeout."""
-    day, part = key
-    if state.hasTimedOut:
-        cases, hosp = state.get
-        state.remove()
-        yield pd.DataFrame({"date": [day], "part": [part], "cases": [cases],
-                            "hospitalized": [hosp], "closed": [True]})
-        return
-    cases, hosp = state.get if state.exists else (0, 0)
-    for b in batches:
-        cases += int(b["has_id"].sum())
-        hosp += int(b["hosp"].sum())
-    state.update((cases, hosp))
-    state.setTimeoutTimestamp(max(_day_deadline_ms(day), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame({"date": [day], "part": [part], "cases": [cases],
-                        "hospitalized": [hosp], "closed": [False]})
+def _deadline_micros(day: Column) -> Column:
+    """End of ``day`` (a UTC calendar day) plus the lateness allowance, in epoch microseconds."""
+    return (F.unix_date(day).cast("long") + F.lit(LATE_AFTER_DAYS + 1)) * F.lit(_MICROS_PER_DAY)
 
 
 def on_time_case_rows(cases: DataFrame) -> DataFrame:
     """Dated case rows that landed at most 30 days after the end of their day.
 
-    Days are UTC calendar days, compared in epoch microseconds so the result
-    does not depend on the session time zone.
+    Compared in epoch microseconds, so the result does not depend on the
+    session time zone.
     """
-    micros_per_day = 86_400_000_000
-    deadline = (F.unix_date("infection_date").cast("long") + F.lit(LATE_AFTER.days + 1)) * F.lit(
-        micros_per_day)
-    return dated_cases(cases).where(F.unix_micros("landed_at") <= deadline)
+    return dated_cases(cases).where(F.unix_micros("landed_at") <= _deadline_micros(
+        F.col("infection_date")))
+
+
+DAILY_COLUMNS = ["date", "cases", "hospitalized", "last_landed"]
 
 
 def stream_daily_counts(spark: SparkSession, landing_dir: str, schema: StructType,
                         out_path: str, checkpoint_dir: str,
                         files_per_batch: int | None = None,
-                        allowed_disorder: str = "1 day") -> DataFrame:
+                        allowed_disorder_days: int = 1) -> DataFrame:
     """Daily case and hospitalization counts of the on-time rows.
 
-    Files land roughly in ``landed_at`` order; the watermark follows
-    ``landed_at`` (minus ``allowed_disorder``).  Each (day, part) state is
-    dropped, and the day marked closed in the stored table, once the
-    watermark passes the day's end plus 30 days, so state stays bounded by the
-    days still open.  Returns ``date, cases, hospitalized`` of the stored
-    table; the stored table also tells which days are closed.
+    A streaming aggregation per day (partial aggregation on the map side, so a
+    day holding a third of a batch is still spread over all tasks) emits the
+    days each batch changed; they are merged into ``out_path``.  Its state is
+    one row per calendar day.  Files land in ``landed_at`` order, so once the
+    latest landing time seen passes a day's end plus 30 days (and
+    ``allowed_disorder_days`` more), no on-time row for that day can still
+    come: the day is then written to ``<out_path>_closed``, the table of days
+    that can no longer change.  Returns ``date, cases, hospitalized``.
     """
     cases = read_landing(spark, landing_dir, schema, files_per_batch)
-    rows = on_time_case_rows(cases).select(
-        F.col("infection_date").alias("date"),
-        # A deterministic split: a replayed batch sends each row to the same part.
-        F.pmod(F.xxhash64("Patient_ID", "Hospitalized", "source_path", "landed_at"),
-               F.lit(DAY_SPLITS)).cast("int").alias("part"),
-        F.col("Patient_ID").isNotNull().cast("long").alias("has_id"),
-        F.coalesce(flag_equals("Hospitalized", "Yes"), F.lit(False)).cast("long").alias("hosp"),
-        "landed_at",
-    ).withWatermark("landed_at", allowed_disorder)
-    per_part = rows.groupBy("date", "part").applyInPandasWithState(
-        _count_day, _DAILY_OUT, _DAILY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    parts_path = f"{out_path}_parts"
+    daily = on_time_case_rows(cases).groupBy(F.col("infection_date").alias("date")).agg(
+        F.count("Patient_ID").alias("cases"),
+        F.count(flag_equals("Hospitalized", "Yes")).alias("hospitalized"),
+        F.max("landed_at").alias("last_landed"),
+    )
+    closed_path = f"{out_path}_closed"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(batch.sparkSession, batch, parts_path, ["date", "part"],
-                     ["date", "part", "cases", "hospitalized", "closed"])
-
-    run_until_caught_up(per_part, checkpoint_dir, store, output_mode="update")
-    daily = spark.read.parquet(parts_path).groupBy("date").agg(
-        F.sum("cases").alias("cases"),
-        F.sum("hospitalized").alias("hospitalized"),
-        F.bool_and("closed").alias("closed"),
-    )
-    sink_parquet(daily, out_path)
+        session = batch.sparkSession
+        days = replace_rows(session, batch, out_path, ["date"], DAILY_COLUMNS)
+        mark = days.agg(F.max(F.unix_micros("last_landed"))).first()[0]
+        if mark is None:
+            return
+        cutoff = mark - allowed_disorder_days * _MICROS_PER_DAY
+        closed = days.where(_deadline_micros(F.col("date")) < F.lit(cutoff))
+        replace_rows(session, closed, closed_path, ["date"], DAILY_COLUMNS)
+
+    run_until_caught_up(daily, checkpoint_dir, store, output_mode="update")
     return spark.read.parquet(out_path).select("date", "cases", "hospitalized")
 
 
