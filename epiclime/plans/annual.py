@@ -37,7 +37,7 @@ from epiclime.sources.storage import (
     zone_path,
     zone_root,
 )
-from epiclime.sources.tables import CASES, WEATHER, read_cases, read_weather
+from epiclime.sources.tables import CASES, WEATHER, read_cases, read_csv_dir, read_weather
 
 log = logging.getLogger(__name__)
 
@@ -182,6 +182,21 @@ def regional_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def annual_outcomes_from_csv(spark: SparkSession, cases_dir: str, weather_dir: str,
+                             out_path: str) -> DataFrame:
+    """The annual job straight from the raw zone's headed CSV uploads.
+
+    Reads every ``*.csv`` file under the two folders (nested folders included)
+    with names from each file's header, checked against it, computes the
+    annual table and replaces the table at ``out_path``.  Returns the stored
+    table.
+    """
+    cases = read_csv_dir(spark, cases_dir, glob="*.csv", recursive=True)
+    weather = read_csv_dir(spark, weather_dir, glob="*.csv", recursive=True)
+    sink_parquet(yearly_outcomes(cases, weather, ANNUAL_RULES), out_path)
+    return spark.read.parquet(out_path)
+
+
 def annual_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` annual rows in year order, as a validation preview."""
     return annual_table(spark, tables_dir).orderBy("year").limit(n)

@@ -9,6 +9,7 @@ the same all-string columns, so the jobs do not care which one is used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CASES = "case_records"
 WEATHER = "weather_daily"
@@ -47,7 +48,8 @@ def read_csv_dir(spark: SparkSession, path: str, glob: str | None = None,
 
     Column names come from each file's header and are checked against it
     (``enforceSchema=False``), so a file with reordered headers fails instead of
-    being misread by position.  ``glob`` keeps only matching file names, for
+    being misread by position.  Edge spaces in fields are kept: `` High`` is
+    not ``High``.  ``glob`` keeps only matching file names, for
     example ``*.csv``; ``recursive`` also reads nested folders.
     """
     reader = (
@@ -55,9 +57,33 @@ def read_csv_dir(spark: SparkSession, path: str, glob: str | None = None,
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     return reader.csv(path)
+
+
+def land_csv_uploads(spark: SparkSession, src: str, dst: str, glob: str = "*.csv") -> DataFrame:
+    """Gathers a nested folder of uploaded CSV files into one flat raw dataset.
+
+    Every row of every file is kept, with the full path of its file as
+    ``source_path``, so files sharing a base name in different folders never
+    overwrite each other.  The dataset is written as headed CSV under ``dst``
+    (replacing it) and returned as read back.
+    """
+    rows = read_csv_dir(spark, src, glob=glob, recursive=True).withColumn(
+        "source_path", F.col("_metadata.file_path"))
+    (rows.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(dst))
+    return read_csv_dir(spark, dst)
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Registers ``df`` as the temporary view ``name`` and runs ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiclime.sources.api import fetch_payloads, ingest_latest_payloads, request_table
 from epiclime.sources.storage import register_table, sink_csv_by_year, sink_parquet
-from epiclime.sources.tables import read_csv_dir
+from epiclime.sources.tables import land_csv_uploads, read_csv_dir, sql_over_view
 
 
 def write_text(path, text):
@@ -78,3 +78,18 @@ def test_fetch_records_failures_and_keeps_going(spark):
     daily = ingest_latest_payloads(fetched)
     assert sorted((r.year, str(r.date), r.tavg) for r in daily.collect()) == [
         (2021, "2021-01-01", 1.5), (2023, "2023-01-01", 1.5)]
+
+
+def test_landing_keeps_rows_of_same_named_files(spark, tmp_path):
+    write_text(tmp_path / "up" / "site_a" / "cases.csv", "Patient_ID,Region\n1,North\n2,South\n")
+    write_text(tmp_path / "up" / "site_b" / "cases.csv", "Patient_ID,Region\n3,North\n")
+    write_text(tmp_path / "up" / "site_b" / "notes.txt", "not a case file\n")
+    landed = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "raw"))
+    got = sorted((r.Patient_ID, r.source_path.rsplit("/", 2)[-2]) for r in landed.collect())
+    assert got == [("1", "site_a"), ("2", "site_a"), ("3", "site_b")]
+
+
+def test_sql_over_view(spark):
+    df = spark.createDataFrame([(2020, 3), (2021, 5)], "year int, n long")
+    got = sql_over_view(df, "yearly_counts", "SELECT sum(n) AS total FROM yearly_counts")
+    assert got.first().total == 8
