@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.sources.storage import shared_dir
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                    payload: list[str]) -> DataFrame:
@@ -44,6 +46,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     table is replaced, so the write never reads the files it overwrites.
     Returns the stored table.
     """
+    shared_dir(spark)  # the merge is checkpointed to the shared folder
     updates = updates.select(*columns)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*columns)
@@ -68,6 +71,7 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     updates leaves the table unchanged, which makes this safe inside a
     ``foreachBatch`` that Spark may run again after a failure.
     """
+    shared_dir(spark)  # the merge is checkpointed to the shared folder
     updates = updates.select(*columns)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*columns)

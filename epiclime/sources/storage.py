@@ -69,6 +69,7 @@ def sink_parquet_if_nonempty(df: DataFrame, path: str) -> bool:
     The result is checkpointed first so the emptiness test and the write read
     the same rows without computing the plan twice.
     """
+    shared_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     if stored.isEmpty():
         return False
