@@ -19,9 +19,11 @@ ZONE_ROOT_CONF = "epiclime.zone.root"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run or a test) is a fresh folder created and set as the checkpoint
-    folder, so ``DataFrame.checkpoint`` works too.
+    Read from ``spark.checkpoint.dir``.  Only when the session names none and
+    runs in local mode (a local run or a test) is a fresh folder created and
+    set as the checkpoint folder, so ``DataFrame.checkpoint`` works too.  On a
+    cluster an unset folder is an error: a machine-local folder would not be
+    visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/").rsplit("/", 1)[0]
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="epiclime-")
     sc.setCheckpointDir(current)
     return current.rstrip("/")
