@@ -132,15 +132,6 @@ def multiyear_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         return result
 
 
-def stored_multiyear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored multi-year table, written first when it does not exist yet."""
-    path = zone_path(zone_root(spark, tables_dir), "trusted", MULTIYEAR_TABLE)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return multiyear_outcomes(spark, tables_dir)
-
-
 def year_temperature_pairs(multiyear: DataFrame) -> DataFrame:
     """Distinct (year, avg_temp) pairs: the lookup the regional summary joins to.
 
@@ -321,12 +312,3 @@ def monthly_regional_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = regional_rates(regional_counts(dated, ["year", "month", "Region"]))
     return counts.select("year", "month", "Region", "total_cases", "hospitalized", "icu",
                          "pct_hospitalized", "pct_icu")
-
-
-__all__ = [
-    "annual_outcomes", "multiyear_outcomes", "regional_summary", "raw_input_counts",
-    "annual_preview", "annual_reconciliation", "region_coverage_by_year",
-    "validate_multiyear_table", "catalog_annual_table", "predictions_by_year",
-    "monthly_outcomes", "daily_outcomes_weather", "monthly_regional_rates",
-    "year_temperature_lookup",
-]

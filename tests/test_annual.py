@@ -49,3 +49,12 @@ def test_multiyear_keeps_old_table_when_empty(spark, tmp_path):
     assert sink_parquet_if_nonempty(df, path)
     assert not sink_parquet_if_nonempty(df.where("id < 0"), path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_patient_upsert_is_idempotent(spark, sf001):
+    from epiclime.plans import trusted
+
+    first = sorted(tuple(r) for r in trusted.case_latest_version(spark, sf001).collect())
+    again = sorted(tuple(r) for r in trusted.case_latest_version(spark, sf001).collect())
+    direct = trusted.latest_patients(trusted.patient_versions(trusted.read_cases(spark, sf001)))
+    assert first == again == sorted(tuple(r) for r in direct.collect())
