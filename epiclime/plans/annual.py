@@ -272,6 +272,11 @@ def rows_as_json(annual: DataFrame, year: int | None = None) -> DataFrame:
     return annual.select("year", payload.alias("json"))
 
 
+def stored_rows_as_json(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Serves rows of a stored annual table as JSON; the year filter reaches the scan."""
+    return rows_as_json(spark.read.parquet(path), year)
+
+
 def predictions_by_year(spark: SparkSession, tables_dir: str,
                         year: int | None = None) -> DataFrame:
     """Lookup of annual rows by an optional year, each as a JSON object."""
