@@ -36,30 +36,52 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 order: list[str], payload: list[str], columns: list[str]) -> DataFrame:
+                 order: list[str], payload: list[str], columns: list[str],
+                 partition_by: str | None = None) -> DataFrame:
     """Merge ``updates`` into the Parquet table at ``path``, keeping the latest row per key.
 
     New keys are inserted and older versions replaced; merging the same rows
-    again changes nothing.  Only stored rows whose key occurs in ``updates``
-    take part in the reduction; the others are carried over unchanged.  The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    table is replaced, so the write never reads the files it overwrites.
-    Returns the stored table.
+    again changes nothing.
+
+    With ``partition_by`` (a column that is a function of the key, such as the
+    year of a date key) the table is stored partitioned by it, and a merge
+    reads and rewrites only the partitions that ``updates`` touches; the
+    others are never read.  The list of touched partitions is collected to the
+    driver, so the partition column must have a bounded number of values
+    (a year has at most 10,000).  Without it the whole table is merged.
+
+    The merged rows are checkpointed to the shared checkpoint folder before
+    the table (or its touched partitions) is replaced, so the write never reads
+    the files it overwrites.  Returns the stored table.
     """
-    shared_dir(spark)  # the merge is checkpointed to the shared folder
-    updates = updates.select(*columns)
+    shared_dir(spark)
+    cols = list(columns)
+    group_keys = list(keys)
+    if partition_by and partition_by not in cols:
+        cols.append(partition_by)
+    if partition_by and partition_by not in group_keys:
+        group_keys.append(partition_by)
+    updates = updates.select(*cols)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*columns)
-        touched = updates.select(*keys).distinct()
-        untouched = stored.join(touched, keys, "left_anti")
-        affected = stored.join(touched, keys, "left_semi")
-        merged = latest_per_key(affected.unionByName(updates), keys, order, payload)
-        merged = untouched.unionByName(merged.select(*columns))
+        stored = spark.read.parquet(path).select(*cols)
+        if partition_by:
+            touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+            affected = stored.where(F.col(partition_by).isin(touched))
+            merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
+        else:
+            touched_keys = updates.select(*keys).distinct()
+            untouched = stored.join(touched_keys, keys, "left_anti")
+            affected = stored.join(touched_keys, keys, "left_semi")
+            merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
+            merged = untouched.unionByName(merged.select(*cols))
+        merged = merged.select(*cols).checkpoint(eager=True)
     else:
-        merged = latest_per_key(updates, keys, order, payload).select(*columns)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        merged = latest_per_key(updates, group_keys, order, payload).select(*cols)
+    writer = merged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path).select(*cols)
 
 
 def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],

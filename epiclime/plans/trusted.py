@@ -90,7 +90,8 @@ def patient_versions(cases: DataFrame) -> DataFrame:
                                      "Hospitalized", "ICU_Admission", "source_path", "landed_at"))
     return dated.select(patient_key().alias("patient_id"), "infection_date", "Region",
                         "Severity", "Hospitalized", "ICU_Admission", "source_path",
-                        "landed_at").where(F.col("patient_id").isNotNull())
+                        "landed_at", F.col("year").cast("int").alias("year")).where(
+        F.col("patient_id").isNotNull())
 
 
 def latest_patients(versions: DataFrame) -> DataFrame:
@@ -100,9 +101,14 @@ def latest_patients(versions: DataFrame) -> DataFrame:
 
 
 def upsert_patients(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    return merge_latest(spark, updates, path, PATIENT_KEYS, ["landed_at", "source_path"],
-                        ["Region", "Severity", "Hospitalized", "ICU_Admission"],
-                        PATIENT_COLUMNS)
+    """Merges patient versions into the patient table, stored by infection year.
+
+    A merge rewrites only the infection years present in ``updates``.
+    """
+    stored = merge_latest(spark, updates, path, PATIENT_KEYS, ["landed_at", "source_path"],
+                          ["Region", "Severity", "Hospitalized", "ICU_Admission"],
+                          PATIENT_COLUMNS, partition_by="year")
+    return stored.select(*PATIENT_COLUMNS)
 
 
 def case_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def case_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     One current row per (patient, infection date): the latest landed version.
     Rerunning on the same input leaves the table unchanged.
     """
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients_by_year")
     return upsert_patients(spark, patient_versions(read_cases(spark, tables_dir)), path)
 
 
@@ -126,12 +132,18 @@ def reading_versions(weather: DataFrame) -> DataFrame:
                                           "source_path", "landed_at"),
                            ("tavg", "tmin", "tmax", "prcp"))
     return dated.select("point_id", F.col("reading_date").alias("date"), "tavg", "tmin",
-                        "tmax", "prcp", "source_path", "landed_at")
+                        "tmax", "prcp", "source_path", "landed_at",
+                        F.col("year").cast("int").alias("year"))
 
 
 def upsert_readings(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    return merge_latest(spark, updates, path, READING_KEYS, ["landed_at", "source_path"],
-                        ["tavg", "tmin", "tmax", "prcp"], READING_COLUMNS)
+    """Merges reading versions into the daily table, stored by year.
+
+    A merge rewrites only the years present in ``updates``.
+    """
+    stored = merge_latest(spark, updates, path, READING_KEYS, ["landed_at", "source_path"],
+                          ["tavg", "tmin", "tmax", "prcp"], READING_COLUMNS, partition_by="year")
+    return stored.select(*READING_COLUMNS)
 
 
 def latest_readings(versions: DataFrame) -> DataFrame:
@@ -141,6 +153,6 @@ def latest_readings(versions: DataFrame) -> DataFrame:
 
 def weather_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upserts daily readings into the trusted daily table: latest file wins."""
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest_by_year")
     return upsert_readings(spark, reading_versions(read_weather(spark, tables_dir)), path)
 
