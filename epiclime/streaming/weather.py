@@ -18,6 +18,7 @@ from epiclime.operators.latest import table_exists
 from epiclime.plans.ingest import INGEST_COLUMNS
 from epiclime.plans.trusted import READING_COLUMNS, reading_versions, upsert_readings
 from epiclime.sources.api import payload_rows
+from epiclime.sources.storage import shared_dir
 from epiclime.streaming.common import read_landing, run_until_caught_up
 
 
@@ -55,21 +56,29 @@ def newer_responses(batch: DataFrame, chosen: DataFrame | None) -> DataFrame:
 def merge_payload_batch(batch: DataFrame, rows_path: str, chosen_path: str) -> None:
     """Replaces the rows of every (point, year) for which the batch has a newer response.
 
-    The rows table is written before the table of chosen responses, so a batch
-    that fails in between is recomputed in full when Spark runs it again.
+    The rows table is stored by year and only the years with a newer response
+    are rewritten.  It is written before the table of chosen responses, so a
+    batch that fails in between is recomputed in full when Spark runs it again.
     """
     spark = batch.sparkSession
+    shared_dir(spark)
     chosen = spark.read.parquet(chosen_path) if table_exists(spark, chosen_path) else None
     newer = newer_responses(batch, chosen).checkpoint(eager=True)
+    # One value per calendar year asked for: a bounded list.
+    years = [r.year for r in newer.select("year").distinct().collect()]
+    if not years:
+        return
     fresh = payload_rows(batch.join(newer.select("request_id"), "request_id", "left_semi"))
     fresh = fresh.select(*INGEST_COLUMNS)
     keys = newer.select("point_id", "year")
     if table_exists(spark, rows_path):
-        kept = spark.read.parquet(rows_path).join(keys, ["point_id", "year"], "left_anti")
+        touched = spark.read.parquet(rows_path).where(F.col("year").isin(years))
+        kept = touched.join(keys, ["point_id", "year"], "left_anti")
         rows = kept.select(*INGEST_COLUMNS).unionByName(fresh)
     else:
         rows = fresh
-    rows.checkpoint(eager=True).write.mode("overwrite").parquet(rows_path)
+    (rows.checkpoint(eager=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(rows_path))
     if chosen is not None:
         chosen = chosen.join(keys, ["point_id", "year"], "left_anti").unionByName(newer)
     else:
@@ -88,4 +97,6 @@ def stream_payload_ingest(spark: SparkSession, landing_dir: str, schema: StructT
         merge_payload_batch(batch, out_path, chosen_path)
 
     run_until_caught_up(payloads, checkpoint_dir, store, output_mode="append")
+    if not table_exists(spark, out_path):  # no successful response yet
+        return payload_rows(spark.createDataFrame([], schema)).select(*INGEST_COLUMNS)
     return spark.read.parquet(out_path).select(*INGEST_COLUMNS)
