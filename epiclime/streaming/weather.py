@@ -99,4 +99,10 @@ def stream_payload_ingest(spark: SparkSession, landing_dir: str, schema: StructT
     run_until_caught_up(payloads, checkpoint_dir, store, output_mode="append")
     if not table_exists(spark, out_path):  # no successful response yet
         return payload_rows(spark.createDataFrame([], schema)).select(*INGEST_COLUMNS)
-    return spark.read.parquet(out_path).select(*INGEST_COLUMNS)
+    # Rows are served only for the chosen response of their (point, year).  A
+    # newer response without any day leaves its year's old files in place
+    # (dynamic overwrite cannot empty a partition); this keeps them out.
+    chosen = spark.read.parquet(chosen_path).select("point_id", "year", "request_id")
+    rows = spark.read.parquet(out_path)
+    return rows.join(chosen, ["point_id", "year", "request_id"], "left_semi").select(
+        *INGEST_COLUMNS)

@@ -147,7 +147,10 @@ PAYLOAD_BATCHES = [
       body([("2021-01-01", 2.0), ("2021-01-02", None)]), None),
      (4, "P2", 2021, ts("2022-01-02 00:00:00"), None, None, "timeout")],
     [(5, "P1", 2022, ts("2023-02-01 00:00:00"), 200,
-      body([("2022-01-01", 1.5), ("2022-01-02", 3.0)]), None)],
+      body([("2022-01-01", 1.5), ("2022-01-02", 3.0)]), None),
+     (6, "P2", 2023, ts("2024-01-01 00:00:00"), 200, body([("2023-01-01", 0.5)]), None)],
+    # A newer response for P2 in 2023 holds no day at all: its rows disappear.
+    [(7, "P2", 2023, ts("2024-02-01 00:00:00"), 200, body([]), None)],
 ]
 
 
