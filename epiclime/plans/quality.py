@@ -174,8 +174,9 @@ def exact_duplicates(cases: DataFrame) -> DataFrame:
     duplicate, and the exact grouping removes false ones.
     """
     cols = cases.columns
-    null_safe = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in cols]
-    row_hash = F.xxhash64(*null_safe, *[F.col(c).isNull() for c in cols])
+    # Identical rows always share a hash; rows that merely collide are
+    # separated by the exact grouping below.
+    row_hash = F.xxhash64(*[F.col(c) for c in cols])
     hashed = cases.withColumn("_h", row_hash)
     repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
     candidates = hashed.join(repeated, "_h", "left_semi")
