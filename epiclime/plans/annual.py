@@ -161,12 +161,17 @@ def regional_year_summary(cases: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def regional_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regional_summary(spark: SparkSession, tables_dir: str,
+                     multiyear: DataFrame | None = None) -> DataFrame:
     """Refined job: regional summary with the multi-year table's temperature.
 
-    Writes ``refined/covid_weather_summary``, replacing it.
+    ``multiyear`` is the stored multi-year table when a refresh has just
+    written it; by default it is computed from the raw tables.  Writes
+    ``refined/covid_weather_summary``, replacing it.
     """
-    lookup = year_temperature_pairs(multiyear_table(spark, tables_dir))
+    if multiyear is None:
+        multiyear = multiyear_table(spark, tables_dir)
+    lookup = year_temperature_pairs(multiyear)
     result = regional_year_summary(read_cases(spark, tables_dir), lookup)
     path = zone_path(zone_root(spark, tables_dir), "refined", REGIONAL_TABLE)
     sink_parquet(result, path)
@@ -246,8 +251,13 @@ def validate_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_multiyear_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation of the stored multi-year table (read back, not recomputed)."""
+    """Runs the multi-year job, then validates the table it stored (read back)."""
     multiyear_outcomes(spark, tables_dir)
+    return validate_multiyear_table_only(spark, tables_dir)
+
+
+def validate_multiyear_table_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation of the multi-year table already stored in the trusted zone."""
     path = zone_path(zone_root(spark, tables_dir), "trusted", MULTIYEAR_TABLE)
     return validate_table(spark, path)
 

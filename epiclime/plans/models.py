@@ -171,12 +171,15 @@ def scenario_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scenario_scores(outcome_fits(annual_table(spark, tables_dir)))
 
 
-def regression_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def regression_reports(spark: SparkSession, tables_dir: str,
+                       annual: DataFrame | None = None) -> DataFrame:
     """Fits the four regressions and stores predictions, scenarios and a model summary.
 
-    Returns every stored row as ``(report, row_json)``.
+    ``annual`` is the stored annual table when a refresh has just written it;
+    by default it is computed from the raw tables.  Returns every stored row as
+    ``(report, row_json)``.
     """
-    annual = annual_table(spark, tables_dir).persist()
+    annual = (annual if annual is not None else annual_table(spark, tables_dir)).persist()
     root = zone_root(spark, tables_dir)
     try:
         preds = predictions(annual)

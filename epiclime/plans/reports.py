@@ -133,14 +133,16 @@ def as_long_form(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def descriptive_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def descriptive_reports(spark: SparkSession, tables_dir: str,
+                        annual: DataFrame | None = None) -> DataFrame:
     """Runs and stores the four descriptive reports over the annual table.
 
-    The annual table is read once from the trusted zone's plan and cached for
-    the four reports; each report is stored as one file.  Returns every stored
-    row as ``(report, row_json)``.
+    ``annual`` is the stored annual table when a refresh has just written it;
+    by default the annual table is computed from the raw tables.  It is cached
+    for the four reports; each report is stored as one file.  Returns every
+    stored row as ``(report, row_json)``.
     """
-    annual = annual_table(spark, tables_dir).persist()
+    annual = (annual if annual is not None else annual_table(spark, tables_dir)).persist()
     try:
         stored = {
             "basic_stats_by_year": _stored_report(spark, tables_dir, "basic_stats_by_year",

@@ -20,9 +20,22 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.plans import annual, ingest, models, reports, trusted
+from epiclime.operators.latest import table_exists
+from epiclime.sources.storage import zone_path, zone_root
 
 log = logging.getLogger(__name__)
 
+
+def _stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """A trusted table written earlier in the run (an empty multi-year result
+    writes nothing, so the lazy plan stands in when no table exists yet)."""
+    path = zone_path(zone_root(spark, tables_dir), "trusted", table)
+    if table_exists(spark, path):
+        return spark.read.parquet(path)
+    lazy = annual.annual_table if table == annual.ANNUAL_TABLE else annual.multiyear_table
+    return lazy(spark, tables_dir)
+
+
 STEPS = (
     ("weather_fetch_ingest", ingest.weather_fetch_ingest),
     ("trusted_cases_by_year", trusted.trusted_cases_by_year),
@@ -30,10 +43,14 @@ STEPS = (
     ("case_quarantine", trusted.case_quarantine),
     ("annual_outcomes", annual.annual_outcomes),
     ("multiyear_outcomes", annual.multiyear_outcomes),
-    ("regional_summary", annual.regional_summary),
-    ("validate_multiyear_table", annual.validate_multiyear_table),
-    ("descriptive_reports", reports.descriptive_reports),
-    ("regression_reports", models.regression_reports),
+    # The refined jobs read the trusted tables the steps above stored.
+    ("regional_summary", lambda spark, d: annual.regional_summary(
+        spark, d, multiyear=_stored(spark, d, annual.MULTIYEAR_TABLE))),
+    ("validate_multiyear_table", annual.validate_multiyear_table_only),
+    ("descriptive_reports", lambda spark, d: reports.descriptive_reports(
+        spark, d, annual=_stored(spark, d, annual.ANNUAL_TABLE))),
+    ("regression_reports", lambda spark, d: models.regression_reports(
+        spark, d, annual=_stored(spark, d, annual.ANNUAL_TABLE))),
 )
 
 
