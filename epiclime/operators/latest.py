@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.sources.storage import shared_dir
+from epiclime.sources.storage import shared_dir, table_exists
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
@@ -27,14 +27,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [*order, *payload]])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
                  order: list[str], payload: list[str], columns: list[str],
                  partition_by: str | None = None) -> DataFrame:

@@ -20,8 +20,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from epiclime.plans import annual, ingest, models, reports, trusted
-from epiclime.operators.latest import table_exists
-from epiclime.sources.storage import zone_path, zone_root
+from epiclime.sources.storage import table_exists, zone_path, zone_root
 
 log = logging.getLogger(__name__)
 

@@ -55,6 +55,15 @@ def zone_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     return root.rstrip("/")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet data can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def zone_path(root: str, zone: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), zone, *parts])
 

@@ -17,10 +17,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.operators.latest import replace_rows, table_exists
+from epiclime.operators.latest import replace_rows
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.plans.annual import ANNUAL_COLUMNS, case_side, reading_side
-from epiclime.sources.storage import zone_path, zone_root
+from epiclime.sources.storage import table_exists, zone_path, zone_root
 from epiclime.sources.tables import read_cases, read_weather
 
 log = logging.getLogger(__name__)

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epiclime.operators.latest import table_exists
 from epiclime.plans.ingest import INGEST_COLUMNS
 from epiclime.plans.trusted import READING_COLUMNS, reading_versions, upsert_readings
 from epiclime.sources.api import payload_rows
-from epiclime.sources.storage import shared_dir
+from epiclime.sources.storage import shared_dir, table_exists
 from epiclime.streaming.common import read_landing, run_until_caught_up
 
 
