@@ -37,6 +37,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs one job."""
     parser = argparse.ArgumentParser(prog="epiclime")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables_dir")

@@ -52,10 +52,12 @@ CASE_COLUMNS = ("Patient_ID", "Region", "Date_of_Infection", "Severity", "Hospit
 
 
 def case_side(cases: DataFrame) -> DataFrame:
+    """Dated case rows with only the columns the outcome counts use."""
     return dated_cases(cases.select(*CASE_COLUMNS))
 
 
 def reading_side(weather: DataFrame) -> DataFrame:
+    """Weather rows with the parsed date, its year and ``tavg`` as a number."""
     w = with_reading_date(weather.select("date", "tavg"))
     return w.withColumn("tavg", read_number("tavg"))
 
@@ -142,6 +144,7 @@ def year_temperature_pairs(multiyear: DataFrame) -> DataFrame:
 
 
 def year_temperature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year-to-temperature lookup of the multi-year table."""
     return year_temperature_pairs(multiyear_table(spark, tables_dir))
 
 
@@ -215,6 +218,7 @@ def reconcile_tables(annual: DataFrame, multiyear: DataFrame) -> DataFrame:
 
 
 def annual_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual and multi-year tables side by side, showing dropped years and both severity rules."""
     return reconcile_tables(annual_table(spark, tables_dir), multiyear_table(spark, tables_dir))
 
 
@@ -231,6 +235,7 @@ def region_coverage(annual: DataFrame, regional: DataFrame) -> DataFrame:
 
 
 def region_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each year's cases the regional summary assigns to a region."""
     cases = read_cases(spark, tables_dir)
     lookup = year_temperature_pairs(multiyear_table(spark, tables_dir))
     return region_coverage(annual_table(spark, tables_dir), regional_year_summary(cases, lookup))
@@ -317,6 +322,7 @@ def daily_outcomes(cases: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def daily_outcomes_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily outcome counts with the day's mean temperature over all points."""
     return daily_outcomes(read_cases(spark, tables_dir), read_weather(spark, tables_dir))
 
 

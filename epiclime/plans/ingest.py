@@ -44,6 +44,7 @@ def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and years whose requests never returned a successful response."""
     return fetch_failures(read_payloads(spark, tables_dir))
 
 

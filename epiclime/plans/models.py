@@ -57,6 +57,7 @@ def training_rows(annual: DataFrame) -> DataFrame:
 
 
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regression training rows of the annual table."""
     return training_rows(annual_table(spark, tables_dir))
 
 
@@ -79,10 +80,12 @@ def outcome_fits(annual: DataFrame) -> DataFrame:
 
 
 def outcome_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four temperature regressions fitted on the annual table."""
     return outcome_fits(annual_table(spark, tables_dir))
 
 
 def multiyear_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four temperature regressions fitted on the multi-year table."""
     return outcome_fits(multiyear_table(spark, tables_dir))
 
 
@@ -132,6 +135,7 @@ def regression_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_of_models(fits: DataFrame) -> DataFrame:
+    """One ``(model_name, rmse, r2)`` row per fitted model."""
     return fits.select("model_name", "rmse", "r2")
 
 
@@ -168,6 +172,7 @@ def scenario_scores(fits: DataFrame) -> DataFrame:
 
 
 def scenario_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each annual model's prediction at the five scenario temperatures."""
     return scenario_scores(outcome_fits(annual_table(spark, tables_dir)))
 
 

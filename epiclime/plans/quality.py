@@ -33,6 +33,7 @@ def approx_patients_by_year(cases: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_patients_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct patients per infection year (within 5%)."""
     return approx_patients_by_year(read_cases(spark, tables_dir))
 
 
@@ -50,6 +51,7 @@ def approx_quantiles_by_year(weather: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_tavg_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of valid daily mean temperature per year."""
     return approx_quantiles_by_year(read_weather(spark, tables_dir))
 
 
@@ -68,6 +70,7 @@ def file_quality(cases: DataFrame) -> DataFrame:
 
 
 def case_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded case file: rows, missing IDs, bad dates, unknown severities, date range."""
     return file_quality(read_cases(spark, tables_dir))
 
 
@@ -93,6 +96,7 @@ def point_year_quality(weather: DataFrame) -> DataFrame:
 
 
 def weather_point_year_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness of each weather point's readings per year."""
     return point_year_quality(read_weather(spark, tables_dir))
 
 
@@ -105,6 +109,7 @@ def date_text_census(cases: DataFrame) -> DataFrame:
 
 
 def infection_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw infection-date text with its parse and frequency."""
     return date_text_census(read_cases(spark, tables_dir))
 
 
@@ -116,6 +121,7 @@ def reading_text_census(weather: DataFrame, column: str = "tavg") -> DataFrame:
 
 
 def tavg_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw mean-temperature text with the number it reads as and its frequency."""
     return reading_text_census(read_weather(spark, tables_dir))
 
 
@@ -143,6 +149,7 @@ def flag_census(cases: DataFrame) -> DataFrame:
 
 
 def flag_value_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw flag values, their frequency and whether the annual counts count them."""
     return flag_census(read_cases(spark, tables_dir))
 
 
@@ -162,6 +169,7 @@ def region_spellings(cases: DataFrame) -> DataFrame:
 
 
 def region_name_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each region name, grouped without regard to case and edge spaces."""
     return region_spellings(read_cases(spark, tables_dir))
 
 
@@ -186,6 +194,7 @@ def exact_duplicates(cases: DataFrame) -> DataFrame:
 
 
 def case_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case rows repeated identically in every column, with their number of copies."""
     return exact_duplicates(read_cases(spark, tables_dir))
 
 
@@ -203,6 +212,7 @@ def severity_mix(cases: DataFrame) -> DataFrame:
 
 
 def severity_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per infection year and raw severity, with their share of the year."""
     return severity_mix(read_cases(spark, tables_dir))
 
 
@@ -218,6 +228,7 @@ def year_coverage(weather: DataFrame) -> DataFrame:
 
 
 def weather_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: points reporting, rows and days with a usable mean temperature."""
     return year_coverage(read_weather(spark, tables_dir))
 
 
@@ -238,4 +249,5 @@ def reinfections(cases: DataFrame) -> DataFrame:
 
 
 def patient_reinfections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with more than one distinct infection date."""
     return reinfections(read_cases(spark, tables_dir))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiclime.functions import band_label, safe_correlation
+from epiclime.functions import band_label, flag_equals, safe_correlation
 from epiclime.operators.cleaning import dated_cases, dated_readings, patient_key, region_key
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.sources.tables import read_cases, read_points, read_weather
@@ -70,11 +70,13 @@ def regional_outcomes(cases: DataFrame, weather: DataFrame, points: DataFrame) -
 
 
 def regional_annual_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly outcome counts per matched region with its temperature, as a lazy plan."""
     return regional_outcomes(read_cases(spark, tables_dir), read_weather(spark, tables_dir),
                              read_points(spark, tables_dir))
 
 
 def regional_annual_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly outcome counts per matched region with the mean temperature of its points."""
     return regional_annual_table(spark, tables_dir)
 
 
@@ -88,13 +90,14 @@ def weekly_incidence(cases: DataFrame, points: DataFrame) -> DataFrame:
     week_start = F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
     counts = keyed_cases(cases).groupBy(week_start.alias("week_start"), "rkey").agg(
         F.count("Patient_ID").alias("cases"),
-        F.count(F.when(F.col("Hospitalized") == "Yes", True)).alias("hospitalized"),
+        F.count(flag_equals("Hospitalized", "Yes")).alias("hospitalized"),
     )
     return counts.join(region_names(points), "rkey", "inner").select(
         "week_start", "region", "cases", "hospitalized")
 
 
 def weekly_regional_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly case and hospitalization counts per matched region."""
     return weekly_incidence(read_cases(spark, tables_dir), read_points(spark, tables_dir))
 
 
@@ -111,6 +114,7 @@ def approx_patients_by_region(cases: DataFrame, points: DataFrame, rsd: float =
 
 
 def approx_distinct_patients_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct patients per matched region over all years (within 5%)."""
     return approx_patients_by_region(read_cases(spark, tables_dir), read_points(spark, tables_dir))
 
 
@@ -129,6 +133,7 @@ def regional_monthly_correlation(cases: DataFrame, weather: DataFrame,
 
 
 def regional_temperature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, Pearson r of monthly case counts with the monthly mean temperature."""
     return regional_monthly_correlation(read_cases(spark, tables_dir),
                                         read_weather(spark, tables_dir),
                                         read_points(spark, tables_dir))
@@ -146,6 +151,7 @@ def band_summary_by_region(regional: DataFrame) -> DataFrame:
 
 
 def regional_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and temperature band: years, mean cases and mean hospitalization rate."""
     return band_summary_by_region(regional_annual_table(spark, tables_dir))
 
 
@@ -163,6 +169,7 @@ def top_regions(regional: DataFrame, k: int = 5) -> DataFrame:
 
 
 def top_regions_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five matched regions with the most cases in each year."""
     cases, points = read_cases(spark, tables_dir), read_points(spark, tables_dir)
     counts = keyed_cases(cases).groupBy("year", "rkey").agg(
         F.count("Patient_ID").alias("total_cases"))
@@ -185,4 +192,5 @@ def point_year_temperature(weather: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def point_annual_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather point and year: count, mean, minimum and maximum of valid readings."""
     return point_year_temperature(read_weather(spark, tables_dir), read_points(spark, tables_dir))

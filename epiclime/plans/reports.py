@@ -100,22 +100,26 @@ def yearly_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores and returns the one-row summary of the annual table."""
     report = overall_summary(annual_table(spark, tables_dir))
     return _stored_report(spark, tables_dir, "summary_statistics", report)
 
 
 def temperature_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores and returns the temperature correlations of the annual table."""
     report = temperature_correlation_report(annual_table(spark, tables_dir))
     return _stored_report(spark, tables_dir, "correlations", report)
 
 
 def temperature_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores and returns the temperature band report, largest mean cases first."""
     report = band_report(annual_table(spark, tables_dir))
     stored = _stored_report(spark, tables_dir, "temperature_analysis", report)
     return stored.orderBy(F.desc("avg_cases"), "temperature_category")
 
 
 def yearly_temperature_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's mean temperature with its band label."""
     return year_bands(annual_table(spark, tables_dir))
 
 
@@ -174,4 +178,5 @@ def yearly_means_of_readings(weather: DataFrame,
 
 
 def yearly_weather_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly means of five daily readings, rounded to 2 places, ordered by year."""
     return yearly_means_of_readings(read_weather(spark, tables_dir))

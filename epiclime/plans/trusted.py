@@ -54,6 +54,7 @@ def file_summary(landed: DataFrame) -> DataFrame:
 
 
 def case_file_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands every case row in one flat raw dataset and summarises it per file."""
     path = zone_path(zone_root(spark, tables_dir), "raw", "covid19_landed")
     return land_case_files(read_cases(spark, tables_dir), path)
 
@@ -95,6 +96,7 @@ def patient_versions(cases: DataFrame) -> DataFrame:
 
 
 def latest_patients(versions: DataFrame) -> DataFrame:
+    """The latest landed version per patient and infection date."""
     return latest_per_key(versions, PATIENT_KEYS, ["landed_at", "source_path"],
                           ["Region", "Severity", "Hospitalized", "ICU_Admission"]
                           ).select(*PATIENT_COLUMNS)
@@ -147,6 +149,7 @@ def upsert_readings(spark: SparkSession, updates: DataFrame, path: str) -> DataF
 
 
 def latest_readings(versions: DataFrame) -> DataFrame:
+    """The latest landed version per weather point and day."""
     return latest_per_key(versions, READING_KEYS, ["landed_at", "source_path"],
                           ["tavg", "tmin", "tmax", "prcp"]).select(*READING_COLUMNS)
 

@@ -65,6 +65,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def zone_path(root: str, zone: str, *parts: str) -> str:
+    """``<root>/<zone>/<parts...>``."""
     return "/".join([root.rstrip("/"), zone, *parts])
 
 

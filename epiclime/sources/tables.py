@@ -18,6 +18,7 @@ PAYLOADS = "weather_payloads"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of an input table stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -27,18 +28,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw case rows (every field text, plus lineage columns)."""
     return read_table(spark, tables_dir, CASES)
 
 
 def read_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw daily weather rows (every reading text, plus lineage columns)."""
     return read_table(spark, tables_dir, WEATHER)
 
 
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather points with their region."""
     return read_table(spark, tables_dir, POINTS)
 
 
 def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored weather API requests and responses."""
     return read_table(spark, tables_dir, PAYLOADS)
 
 
