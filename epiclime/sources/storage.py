@@ -25,17 +25,21 @@ def shared_dir(spark: SparkSession) -> str:
     cluster an unset folder is an error: a machine-local folder would not be
     visible to the executors.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
         # SparkContext adds a per-application sub-folder; use its parent.
-        return current.rstrip("/").rsplit("/", 1)[0]
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="epiclime-")
-    sc.setCheckpointDir(current)
+    if sc is not None:
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
