@@ -60,7 +60,9 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = N
     """Runs ``fetch`` for every request on the executors.
 
     ``partitions`` bounds how many tasks call the API at once.  Each output row
-    has exactly one of ``payload`` and ``error`` set.
+    has exactly one of ``payload`` and ``error`` set, and the ``request_id``
+    is a hash of the point, the year and the request time, so the output has
+    the shape of the stored ``weather_payloads`` table.
     """
     if partitions:
         requests = requests.repartition(partitions)
@@ -80,8 +82,22 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = N
                              status, body, None if body is not None else error))
             yield pd.DataFrame(rows, columns=PAYLOAD_SCHEMA.fieldNames())
 
-    return requests.select("point_id", "lat", "lon", "year", "start", "end").mapInPandas(
+    fetched = requests.select("point_id", "lat", "lon", "year", "start", "end").mapInPandas(
         run, PAYLOAD_SCHEMA)
+    request_id = F.xxhash64("point_id", "year", "requested_at").alias("request_id")
+    return fetched.select(request_id, *PAYLOAD_SCHEMA.fieldNames())
+
+
+def fetch_and_store(requests: DataFrame, fetch: Fetch, path: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Runs the requests and appends their responses to the payload log at ``path``.
+
+    The responses are stored before anything reads them: a fetch is not
+    repeatable (the request time, and the service, change between runs), so
+    parsing must work from the stored rows.  Returns the whole stored log.
+    """
+    fetch_payloads(requests, fetch, partitions).write.mode("append").parquet(path)
+    return requests.sparkSession.read.parquet(path)
 
 
 def latest_successful_requests(payloads: DataFrame) -> DataFrame:

@@ -5,7 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from epiclime.sources.api import fetch_payloads, ingest_latest_payloads, request_table
+from epiclime.sources.api import (
+    fetch_and_store,
+    fetch_payloads,
+    ingest_latest_payloads,
+    request_table,
+)
 from epiclime.sources.storage import register_table, sink_csv_by_year, sink_parquet
 from epiclime.sources.tables import land_csv_uploads, read_csv_dir, sql_over_view
 
@@ -58,7 +63,7 @@ def test_catalog_table_reads_stored_rows(spark, tmp_path):
     assert df.count() == 2
 
 
-def test_fetch_records_failures_and_keeps_going(spark):
+def test_fetch_records_failures_and_keeps_going(spark, sf001, tmp_path):
     points = spark.createDataFrame([("P1", 55.0, 8.0)], "point_id string, lat double, lon double")
     requests = request_table(points, 2021, 2023)
     assert [r.start for r in requests.orderBy("year").collect()] == [
@@ -70,8 +75,9 @@ def test_fetch_records_failures_and_keeps_going(spark):
             raise TimeoutError("no response")
         return 200, json.dumps({"data": [{"date": start, "tavg": 1.5}]}), None
 
-    fetched = fetch_payloads(requests, fake_fetch, partitions=2).withColumn(
-        "request_id", F.xxhash64("point_id", "year"))
+    assert fetch_payloads(requests, fake_fetch).columns == spark.read.parquet(
+        f"{sf001}/weather_payloads.parquet").columns
+    fetched = fetch_and_store(requests, fake_fetch, str(tmp_path / "payloads"), partitions=2)
     rows = {r.year: r for r in fetched.collect()}
     assert rows[2022].payload is None and "TimeoutError" in rows[2022].error
     assert rows[2021].error is None and rows[2023].http_status == 200
