@@ -9,13 +9,15 @@
     annual table -> descriptive reports, regression reports
 
 Each job reads its inputs and writes its outputs; later jobs read the stored
-tables of earlier ones, so a failed step can be rerun alone.
+tables of earlier ones, so a failed step can be rerun alone.  Jobs that do not
+depend on each other run concurrently.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,14 +37,17 @@ def _stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return lazy(spark, tables_dir)
 
 
-STEPS = (
+# Two waves: the raw-to-trusted jobs only read the raw tables; the refined
+# jobs read the trusted tables stored by the first wave.
+FIRST_WAVE = (
     ("weather_fetch_ingest", ingest.weather_fetch_ingest),
     ("trusted_cases_by_year", trusted.trusted_cases_by_year),
     ("trusted_weather_daily", trusted.trusted_weather_daily),
     ("case_quarantine", trusted.case_quarantine),
     ("annual_outcomes", annual.annual_outcomes),
     ("multiyear_outcomes", annual.multiyear_outcomes),
-    # The refined jobs read the trusted tables the steps above stored.
+)
+SECOND_WAVE = (
     ("regional_summary", lambda spark, d: annual.regional_summary(
         spark, d, multiyear=_stored(spark, d, annual.MULTIYEAR_TABLE))),
     ("validate_multiyear_table", annual.validate_multiyear_table_only),
@@ -51,20 +56,34 @@ STEPS = (
     ("regression_reports", lambda spark, d: models.regression_reports(
         spark, d, annual=_stored(spark, d, annual.ANNUAL_TABLE))),
 )
+STEPS = FIRST_WAVE + SECOND_WAVE
+
+
+def _run_step(spark: SparkSession, tables_dir: str, name: str, job) -> tuple[str, int, float]:
+    started = time.monotonic()
+    n = job(spark, tables_dir).count()
+    seconds = time.monotonic() - started
+    log.info("step %s: %d rows in %.1fs", name, n, seconds)
+    return name, n, seconds
 
 
-def zone_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs every step and returns a run log: ``step, ordinal, row_count, seconds``.
+def zone_refresh_run(spark: SparkSession, tables_dir: str, parallel: int = 4) -> DataFrame:
+    """Runs every job and returns a run log: ``step, ordinal, row_count, seconds``.
 
-    A step that fails stops the run with its error; steps already done keep
-    their stored output.
+    The jobs of a wave do not depend on each other, so up to ``parallel`` of
+    them are submitted at once from separate threads and Spark runs their
+    tasks side by side; the second wave starts when the first has finished.
+    A failed job stops the run with its error after its wave; jobs already
+    done keep their stored output.
     """
-    log_rows = []
-    for i, (name, job) in enumerate(STEPS, start=1):
-        started = time.monotonic()
-        stored = job(spark, tables_dir)
-        n = stored.count()
-        seconds = time.monotonic() - started
-        log.info("step %d %s: %d rows in %.1fs", i, name, n, seconds)
-        log_rows.append((name, i, n, float(seconds)))
-    return spark.createDataFrame(log_rows, "step string, ordinal int, row_count bigint, seconds double")
+    zone_root(spark, tables_dir)  # settle the shared folder before threads ask for it
+    results: dict[str, tuple[str, int, float]] = {}
+    for wave in (FIRST_WAVE, SECOND_WAVE):
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(_run_step, spark, tables_dir, name, job) for name, job in wave]
+            for future in futures:
+                name, n, seconds = future.result()
+                results[name] = (name, n, seconds)
+    rows = [(name, i, results[name][1], float(results[name][2]))
+            for i, (name, _) in enumerate(STEPS, start=1)]
+    return spark.createDataFrame(rows, "step string, ordinal int, row_count bigint, seconds double")
