@@ -93,10 +93,18 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
         "year", *OUTCOME_COLUMNS,
         F.try_divide(F.col("tavg_sum"), F.col("tavg_count").cast("double")).alias("avg_temp"))
     stored = replace_rows(spark, annual, table_path, ["year"], list(ANNUAL_COLUMNS))
+    commit_mark(spark, marks_path, upto, new_version)
+    return stored
+
+
+def commit_mark(spark: SparkSession, marks_path: str, upto, version: str) -> None:
+    """Records that all rows landed up to ``upto`` are in state ``version``.
 
-    spark.createDataFrame([(upto, new_version)], "mark timestamp, version string").write.mode(
+    This one-row append is the run's commit: until it lands, the next run
+    starts again from the previous mark and state.
+    """
+    spark.createDataFrame([(upto, version)], "mark timestamp, version string").write.mode(
         "append").parquet(marks_path)
-    return stored
 
 
 def incremental_annual_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

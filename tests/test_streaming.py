@@ -184,3 +184,29 @@ def test_incremental_refresh_in_steps_equals_one_pass(spark, tmp_path):
     ok, why = same_rows([tuple(r) for r in got.select("year", *OUTCOME_COLUMNS, "avg_temp").collect()],
                         [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_incremental_run_stopped_before_its_commit_counts_nothing_twice(spark, tmp_path,
+                                                                         monkeypatch):
+    from epiclime.streaming import incremental
+
+    cases = all_cases(spark)
+    weather = spark.createDataFrame(
+        [("2021-01-01", "1.0", ts("2021-01-02 00:00:00")),
+         ("2022-01-01", "3.0", ts("2022-01-02 00:00:00"))],
+        "date string, tavg string, landed_at timestamp")
+    root = str(tmp_path / "state")
+    refresh_annual(spark, cases, weather, root, upto=ts("2021-02-03 00:00:00"))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(incremental, "commit_mark", stop)
+    with pytest.raises(RuntimeError):
+        refresh_annual(spark, cases, weather, root)
+    monkeypatch.undo()
+    got = refresh_annual(spark, cases, weather, root)
+    expected = yearly_outcomes(cases, weather, ANNUAL_RULES)
+    ok, why = same_rows([tuple(r) for r in got.select("year", *OUTCOME_COLUMNS, "avg_temp").collect()],
+                        [tuple(r) for r in expected.collect()])
+    assert ok, why
