@@ -128,9 +128,6 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
-    try:
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
-    except Exception as exc:  # an unpartitioned table has nothing to recover
-        if "not partitioned" not in str(exc).lower() and "NOT_A_PARTITIONED" not in str(exc):
-            raise
     return spark.table(name)

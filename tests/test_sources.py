@@ -63,6 +63,14 @@ def test_catalog_table_reads_stored_rows(spark, tmp_path):
     assert df.count() == 2
 
 
+def test_catalog_table_sees_every_partition(spark, tmp_path):
+    path = str(tmp_path / "by_year")
+    sink_parquet(spark.createDataFrame([(2020, 1), (2021, 2)], "year int, n long"), path,
+                 partition_by=["year"])
+    df = register_table(spark, "stored_by_year", path)
+    assert sorted((r.year, r.n) for r in df.collect()) == [(2020, 1), (2021, 2)]
+
+
 def test_fetch_records_failures_and_keeps_going(spark, sf001, tmp_path):
     points = spark.createDataFrame([("P1", 55.0, 8.0)], "point_id string, lat double, lon double")
     requests = request_table(points, 2021, 2023)
