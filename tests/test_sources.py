@@ -1,4 +1,4 @@
-"""Readers, sinks, the catalog and the API fetch, on small local files."""
+"""Readers, sinks, the catalog and the API fetch, on small local files made up for the tests."""
 
 import json
 
