@@ -37,7 +37,7 @@ from epiclime.streaming.common import read_landing, run_until_caught_up
 
 def stream_annual_counts(spark: SparkSession, landing_dir: str, schema: StructType,
                          out_path: str, checkpoint_dir: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Yearly outcome counts of all case files landed so far; returns the stored table."""
     cases = read_landing(spark, landing_dir, schema, files_per_batch)
     counts = outcome_counts(dated_cases(cases), ["year"], ANNUAL_RULES)
@@ -45,7 +45,7 @@ def stream_annual_counts(spark: SparkSession, landing_dir: str, schema: StructTy
     def store(batch: DataFrame, batch_id: int) -> None:
         sink_parquet(batch.select("year", *OUTCOME_COLUMNS), out_path)
 
-    run_until_caught_up(counts, checkpoint_dir, store, output_mode="complete")
+    run_until_caught_up(counts, checkpoint_dir, store, output_mode="complete", every=every)
     return spark.read.parquet(out_path)
 
 
@@ -73,7 +73,7 @@ DAILY_COLUMNS = ["date", "cases", "hospitalized", "last_landed"]
 
 def stream_daily_counts(spark: SparkSession, landing_dir: str, schema: StructType,
                         out_path: str, checkpoint_dir: str,
-                        files_per_batch: int | None = None,
+                        files_per_batch: int | None = None, every: str | None = None,
                         allowed_disorder_days: int = 1) -> DataFrame:
     """Daily case and hospitalization counts of the on-time rows.
 
@@ -104,7 +104,7 @@ def stream_daily_counts(spark: SparkSession, landing_dir: str, schema: StructTyp
         closed = days.where(_deadline_micros(F.col("date")) < F.lit(cutoff))
         replace_rows(session, closed, closed_path, ["date"], DAILY_COLUMNS)
 
-    run_until_caught_up(daily, checkpoint_dir, store, output_mode="update")
+    run_until_caught_up(daily, checkpoint_dir, store, output_mode="update", every=every)
     return spark.read.parquet(out_path).select("date", "cases", "hospitalized")
 
 
@@ -120,7 +120,7 @@ def year_temperatures(weather: DataFrame) -> DataFrame:
 
 def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: StructType,
                             weather: DataFrame, out_path: str, checkpoint_dir: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Regional summary kept current as case files land.
 
     A streaming aggregation in update mode emits only the (year, Region) rows a
@@ -138,7 +138,7 @@ def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: Struc
         replace_rows(batch.sparkSession, changed, out_path, ["year", "Region"], SUMMARY_COLUMNS)
 
     try:
-        run_until_caught_up(counts, checkpoint_dir, store, output_mode="update")
+        run_until_caught_up(counts, checkpoint_dir, store, output_mode="update", every=every)
     finally:
         lookup.unpersist()
     return spark.read.parquet(out_path).select(*SUMMARY_COLUMNS)

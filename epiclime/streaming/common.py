@@ -26,19 +26,21 @@ def read_landing(spark: SparkSession, landing_dir: str, schema: StructType,
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
                         on_batch: Callable[[DataFrame, int], None],
-                        output_mode: str = "update", name: str | None = None) -> None:
+                        output_mode: str = "update", name: str | None = None,
+                        every: str | None = None) -> None:
     """Processes everything that has landed, batch by batch, then stops.
 
     ``availableNow`` keeps the per-batch size limits of the source, so a large
-    backlog is still cut into bounded micro-batches.  Run the same call on a
-    schedule (or with a processing-time trigger) to keep the result current.
+    backlog is still cut into bounded micro-batches.  With ``every`` (such as
+    ``"1 minute"``) the query instead keeps running, starting a batch at that
+    interval, until it is stopped.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(on_batch)
-        .trigger(availableNow=True)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     query = writer.start()

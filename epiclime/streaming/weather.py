@@ -23,14 +23,14 @@ from epiclime.streaming.common import read_landing, run_until_caught_up
 
 def stream_latest_readings(spark: SparkSession, landing_dir: str, schema: StructType,
                            out_path: str, checkpoint_dir: str,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Merges each batch of landed weather rows into the stored daily table."""
     weather = read_landing(spark, landing_dir, schema, files_per_batch)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         upsert_readings(batch.sparkSession, reading_versions(batch), out_path)
 
-    run_until_caught_up(weather, checkpoint_dir, store, output_mode="append")
+    run_until_caught_up(weather, checkpoint_dir, store, output_mode="append", every=every)
     return spark.read.parquet(out_path).select(*READING_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def merge_payload_batch(batch: DataFrame, rows_path: str, chosen_path: str) -> N
 
 def stream_payload_ingest(spark: SparkSession, landing_dir: str, schema: StructType,
                           out_path: str, checkpoint_dir: str,
-                          files_per_batch: int | None = None) -> DataFrame:
+                          files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Daily weather rows of the latest successful response per point and year."""
     payloads = read_landing(spark, landing_dir, schema, files_per_batch)
     chosen_path = f"{out_path}_chosen"
@@ -95,7 +95,7 @@ def stream_payload_ingest(spark: SparkSession, landing_dir: str, schema: StructT
     def store(batch: DataFrame, batch_id: int) -> None:
         merge_payload_batch(batch, out_path, chosen_path)
 
-    run_until_caught_up(payloads, checkpoint_dir, store, output_mode="append")
+    run_until_caught_up(payloads, checkpoint_dir, store, output_mode="append", every=every)
     if not table_exists(spark, out_path):  # no successful response yet
         return payload_rows(spark.createDataFrame([], schema)).select(*INGEST_COLUMNS)
     # Rows are served only for the chosen response of their (point, year).  A

@@ -14,3 +14,18 @@ def test_cli_runs_a_job_into_the_given_zones(spark, sf001, tmp_path, capsys):
     finally:
         spark.conf.unset(ZONE_ROOT_CONF)
     assert "total_cases" in capsys.readouterr().out
+
+
+def test_stream_cli_processes_landed_files(spark, sf001, tmp_path, capsys):
+    from epiclime.streaming.__main__ import main as stream_main
+
+    landing = tmp_path / "landing"
+    spark.read.parquet(f"{sf001}/weather_daily.parquet").write.parquet(str(landing / "a"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    stream_main(["latest_readings", str(landing), out, ck,
+                 "--schema-from", f"{sf001}/weather_daily.parquet"])
+    first = spark.read.parquet(out).count()
+    stream_main(["latest_readings", str(landing), out, ck,
+                 "--schema-from", f"{sf001}/weather_daily.parquet"])
+    assert spark.read.parquet(out).count() == first > 0
+    assert "point_id" in capsys.readouterr().out
