@@ -210,3 +210,33 @@ def test_incremental_run_stopped_before_its_commit_counts_nothing_twice(spark, t
     ok, why = same_rows([tuple(r) for r in got.select("year", *OUTCOME_COLUMNS, "avg_temp").collect()],
                         [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_stream_batch_that_fails_after_writing_is_replayed_once(spark, paths, monkeypatch):
+    """A batch whose merge wrote but whose commit never happened runs again on restart."""
+    schema = spark.createDataFrame([], CASE_SCHEMA).schema
+    weather = spark.createDataFrame([("2021-03-01", "4.5")], "date string, tavg string")
+    for i, b in enumerate(CASE_BATCHES):
+        land(spark, b, CASE_SCHEMA, paths["landing"], i)
+    real = case_streams.replace_rows
+    calls = {"n": 0}
+
+    def write_then_fail(*args, **kwargs):
+        out = real(*args, **kwargs)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("lost after the write")
+        return out
+
+    monkeypatch.setattr(case_streams, "replace_rows", write_then_fail)
+    with pytest.raises(Exception):
+        case_streams.stream_regional_summary(spark, paths["landing"], schema, weather,
+                                             paths["out"], paths["checkpoint"], 1)
+    monkeypatch.setattr(case_streams, "replace_rows", real)
+    got = case_streams.stream_regional_summary(spark, paths["landing"], schema, weather,
+                                               paths["out"], paths["checkpoint"], 1)
+    cases = all_cases(spark)
+    expected = regional_year_summary(
+        cases, year_temperature_pairs(yearly_outcomes(cases, weather, MULTIYEAR_RULES)))
+    ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, why
