@@ -87,6 +87,26 @@ def multiyear_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                            MULTIYEAR_RULES)
 
 
+def yearly_mean_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather side of the annual job on its own: mean ``tavg`` per year.
+
+    Every weather row counts, repeats included; rows whose date does not parse
+    form a group of their own with a null year, and a year without any valid
+    reading keeps a null mean.  The annual job's inner join drops both.
+    """
+    return mean_reading(reading_side(read_weather(spark, tables_dir)), ["year"]).select(
+        "year", "avg_temp")
+
+
+def yearly_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case side of the annual job on its own: outcome counts per infection year.
+
+    Unlike the annual table it keeps years that have no weather reading.
+    """
+    return outcome_counts(case_side(read_cases(spark, tables_dir)), ["year"], ANNUAL_RULES).select(
+        "year", *OUTCOME_COLUMNS)
+
+
 def input_row_counts(cases: DataFrame, weather: DataFrame) -> DataFrame:
     """Row counts of both raw inputs, repeated and invalid rows included.
 
