@@ -108,6 +108,7 @@ def predictions(annual: DataFrame) -> DataFrame:
     coefficients = fit(long)
     scored = score(long, coefficients)
     metrics = evaluate(scored, coefficients).select("model_name", "rmse", "r2")
+    # One row per model (four), so the broadcast is bounded.
     return scored.join(F.broadcast(metrics), "model_name").select(
         "model_name",
         "year",
