@@ -163,6 +163,18 @@ def year_temperature_pairs(multiyear: DataFrame) -> DataFrame:
     return multiyear.select("year", "avg_temp").distinct()
 
 
+def valid_year_temperatures(weather: DataFrame) -> DataFrame:
+    """Mean of the valid readings per year (the multi-year rule), one row per year.
+
+    For every year that has dated case rows this equals the multi-year table's
+    ``avg_temp``; a year without valid readings has no row.  The regional jobs
+    use it instead of the whole multi-year table, which saves a second scan and
+    shuffle of the case rows: a regional row's year always has dated cases.
+    """
+    return mean_reading(reading_side(weather), ["year"],
+                        drop_invalid=MULTIYEAR_RULES.drop_invalid_readings)
+
+
 def year_temperature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The year-to-temperature lookup of the multi-year table."""
     return year_temperature_pairs(multiyear_table(spark, tables_dir))
@@ -189,12 +201,14 @@ def regional_summary(spark: SparkSession, tables_dir: str,
     """Refined job: regional summary with the multi-year table's temperature.
 
     ``multiyear`` is the stored multi-year table when a refresh has just
-    written it; by default it is computed from the raw tables.  Writes
+    written it; by default the year temperatures come straight from the
+    weather rows (see :func:`valid_year_temperatures`).  Writes
     ``refined/covid_weather_summary``, replacing it.
     """
     if multiyear is None:
-        multiyear = multiyear_table(spark, tables_dir)
-    lookup = year_temperature_pairs(multiyear)
+        lookup = valid_year_temperatures(read_weather(spark, tables_dir))
+    else:
+        lookup = year_temperature_pairs(multiyear)
     result = regional_year_summary(read_cases(spark, tables_dir), lookup)
     path = zone_path(zone_root(spark, tables_dir), "refined", REGIONAL_TABLE)
     sink_parquet(result, path)
@@ -257,8 +271,9 @@ def region_coverage(annual: DataFrame, regional: DataFrame) -> DataFrame:
 def region_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each year's cases the regional summary assigns to a region."""
     cases = read_cases(spark, tables_dir)
-    lookup = year_temperature_pairs(multiyear_table(spark, tables_dir))
-    return region_coverage(annual_table(spark, tables_dir), regional_year_summary(cases, lookup))
+    regional = regional_counts(case_side(cases).where(F.col("Region").isNotNull()),
+                               ["year", "Region"])
+    return region_coverage(annual_table(spark, tables_dir), regional)
 
 
 def validate_table(spark: SparkSession, path: str) -> DataFrame:

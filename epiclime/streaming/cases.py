@@ -23,14 +23,12 @@ from epiclime.operators.cleaning import dated_cases
 from epiclime.operators.latest import replace_rows
 from epiclime.operators.outcomes import (
     ANNUAL_RULES,
-    MULTIYEAR_RULES,
     OUTCOME_COLUMNS,
-    mean_reading,
     outcome_counts,
     regional_counts,
     regional_rates,
 )
-from epiclime.plans.annual import reading_side
+from epiclime.plans.annual import valid_year_temperatures
 from epiclime.sources.storage import sink_parquet
 from epiclime.streaming.common import read_landing, run_until_caught_up
 
@@ -112,12 +110,6 @@ SUMMARY_COLUMNS = ["year", "Region", "total_cases", "hospitalized", "icu", "pct_
                    "pct_icu", "avg_temp"]
 
 
-def year_temperatures(weather: DataFrame) -> DataFrame:
-    """Yearly means of valid readings (the multi-year rule), one row per year."""
-    return mean_reading(reading_side(weather), ["year"],
-                        drop_invalid=MULTIYEAR_RULES.drop_invalid_readings)
-
-
 def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: StructType,
                             weather: DataFrame, out_path: str, checkpoint_dir: str,
                             files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
@@ -131,7 +123,7 @@ def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: Struc
     cases = read_landing(spark, landing_dir, schema, files_per_batch)
     dated = dated_cases(cases).where(F.col("Region").isNotNull())
     counts = regional_counts(dated, ["year", "Region"])
-    lookup = year_temperatures(weather).persist()
+    lookup = valid_year_temperatures(weather).persist()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         changed = regional_rates(batch).join(F.broadcast(lookup), "year", "left")
