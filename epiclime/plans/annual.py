@@ -18,7 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.functions import read_number
+from epiclime.functions import flag_equals, read_number
 from epiclime.operators.cleaning import dated_cases, with_reading_date
 from epiclime.operators.outcomes import (
     ANNUAL_RULES,
@@ -251,9 +251,37 @@ def reconcile_tables(annual: DataFrame, multiyear: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_from_raw(cases: DataFrame, weather: DataFrame) -> DataFrame:
+    """The reconciliation in one pass over each input.
+
+    Both tables count the same dated case rows and average the same readings
+    (a mean skips nulls either way); the multi-year table only drops years
+    without a valid reading.  So one case aggregate counts both severity rules,
+    one weather aggregate gives the mean and the number of valid readings, and
+    the multi-year years are the annual years with at least one.
+    """
+    counts = case_side(cases).groupBy("year").agg(
+        F.count(flag_equals("Severity", ANNUAL_RULES.severe_value)).alias("severe_high"),
+        F.count(flag_equals("Severity", MULTIYEAR_RULES.severe_value)).alias("severe_severe"),
+    )
+    means = reading_side(weather).groupBy("year").agg(
+        F.avg("tavg").alias("avg_temp"), F.count("tavg").alias("valid"))
+    both = counts.join(means, "year", "inner")
+    in_multi = F.col("valid") > 0
+    return both.select(
+        "year",
+        F.lit(True).alias("in_annual"),
+        in_multi.alias("in_multiyear"),
+        "severe_high",
+        F.when(in_multi, F.col("severe_severe")).alias("severe_severe"),
+        F.col("avg_temp").alias("avg_temp_annual"),
+        F.when(in_multi, F.col("avg_temp")).alias("avg_temp_multiyear"),
+    )
+
+
 def annual_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual and multi-year tables side by side, showing dropped years and both severity rules."""
-    return reconcile_tables(annual_table(spark, tables_dir), multiyear_table(spark, tables_dir))
+    return reconcile_from_raw(read_cases(spark, tables_dir), read_weather(spark, tables_dir))
 
 
 def region_coverage(annual: DataFrame, regional: DataFrame) -> DataFrame:

@@ -58,3 +58,16 @@ def test_patient_upsert_is_idempotent(spark, sf001):
     again = sorted(tuple(r) for r in trusted.case_latest_version(spark, sf001).collect())
     direct = trusted.latest_patients(trusted.patient_versions(trusted.read_cases(spark, sf001)))
     assert first == again == sorted(tuple(r) for r in direct.collect())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_pass_reconciliation_equals_joining_the_two_tables(spark, which, request):
+    tables = request.getfixturevalue(which)
+    from compare import same_rows
+    from epiclime.sources.tables import read_cases, read_weather
+
+    joined = annual.reconcile_tables(annual.annual_table(spark, tables),
+                                     annual.multiyear_table(spark, tables))
+    one_pass = annual.reconcile_from_raw(read_cases(spark, tables), read_weather(spark, tables))
+    ok, why = same_rows([tuple(r) for r in one_pass.collect()], [tuple(r) for r in joined.collect()])
+    assert ok, why
