@@ -297,11 +297,24 @@ def region_coverage(annual: DataFrame, regional: DataFrame) -> DataFrame:
 
 
 def region_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many of each year's cases the regional summary assigns to a region."""
-    cases = read_cases(spark, tables_dir)
-    regional = regional_counts(case_side(cases).where(F.col("Region").isNotNull()),
-                               ["year", "Region"])
-    return region_coverage(annual_table(spark, tables_dir), regional)
+    """How many of each year's cases the regional summary assigns to a region.
+
+    One pass over the cases: counts per (year, Region) are summed per year
+    twice, over all regions (the annual total) and over non-null ones (the
+    regional total).  The weather side only decides which years the annual
+    table holds.
+    """
+    per_region = case_side(read_cases(spark, tables_dir)).groupBy("year", "Region").agg(
+        F.count("Patient_ID").alias("n"))
+    per_year = per_region.groupBy("year").agg(
+        F.sum("n").cast("bigint").alias("total_cases"),
+        F.coalesce(F.sum(F.when(F.col("Region").isNotNull(), F.col("n"))), F.lit(0))
+        .cast("bigint").alias("regional_cases"),
+    )
+    weather_years = reading_side(read_weather(spark, tables_dir)).select("year").distinct()
+    return per_year.join(weather_years, "year", "left_semi").select(
+        "year", "total_cases", "regional_cases",
+        (F.col("total_cases") - F.col("regional_cases")).alias("unassigned"))
 
 
 def validate_table(spark: SparkSession, path: str) -> DataFrame:

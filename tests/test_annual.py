@@ -71,3 +71,18 @@ def test_one_pass_reconciliation_equals_joining_the_two_tables(spark, which, req
     one_pass = annual.reconcile_from_raw(read_cases(spark, tables), read_weather(spark, tables))
     ok, why = same_rows([tuple(r) for r in one_pass.collect()], [tuple(r) for r in joined.collect()])
     assert ok, why
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_one_pass_coverage_equals_comparing_the_stored_tables(spark, which, request):
+    tables = request.getfixturevalue(which)
+    from compare import same_rows
+    from epiclime.sources.tables import read_cases
+
+    lookup = annual.year_temperature_pairs(annual.multiyear_table(spark, tables))
+    regional = annual.regional_year_summary(read_cases(spark, tables), lookup)
+    from_tables = annual.region_coverage(annual.annual_table(spark, tables), regional)
+    one_pass = annual.region_coverage_by_year(spark, tables)
+    ok, why = same_rows([tuple(r) for r in one_pass.collect()],
+                        [tuple(r) for r in from_tables.collect()])
+    assert ok, why
