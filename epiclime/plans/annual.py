@@ -34,6 +34,7 @@ from epiclime.sources.storage import (
     register_table,
     sink_parquet,
     sink_parquet_if_nonempty,
+    table_exists,
     zone_path,
     zone_root,
 )
@@ -363,6 +364,70 @@ def rows_as_json(annual: DataFrame, year: int | None = None) -> DataFrame:
     return annual.select("year", payload.alias("json"))
 
 
+def yearly_aggregates(cases: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row per year with what both yearly tables need, from one pass over each input.
+
+    The case aggregate counts both severity rules at once; the weather
+    aggregate keeps the mean and the number of valid readings.  The annual
+    table is every row (:func:`annual_from`); the multi-year table is the rows
+    with at least one valid reading (:func:`multiyear_from`), with the same
+    mean, because a mean skips nulls either way.
+    """
+    counts = case_side(cases).groupBy("year").agg(
+        F.count("Patient_ID").alias("total_cases"),
+        F.count(flag_equals("Hospitalized", "Yes")).alias("hospitalized_cases"),
+        F.count(flag_equals("Severity", ANNUAL_RULES.severe_value)).alias("severe_high"),
+        F.count(flag_equals("Severity", MULTIYEAR_RULES.severe_value)).alias("severe_severe"),
+        F.count(flag_equals("ICU_Admission", "Yes")).alias("icu_cases"),
+    )
+    means = reading_side(weather).groupBy("year").agg(
+        F.avg("tavg").alias("avg_temp"), F.count("tavg").alias("valid"))
+    return counts.join(means, "year", "inner")
+
+
+def annual_from(aggregates: DataFrame) -> DataFrame:
+    """The annual table from :func:`yearly_aggregates`."""
+    return aggregates.select("year", "total_cases", "hospitalized_cases",
+                             F.col("severe_high").alias("severe_cases"), "icu_cases", "avg_temp")
+
+
+def multiyear_from(aggregates: DataFrame) -> DataFrame:
+    """The multi-year table from :func:`yearly_aggregates`."""
+    return aggregates.where(F.col("valid") > 0).select(
+        "year", "total_cases", "hospitalized_cases",
+        F.col("severe_severe").alias("severe_cases"), "icu_cases", "avg_temp")
+
+
+def write_yearly_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Writes the annual and the multi-year table with one pass over the raw inputs.
+
+    Same rules as :func:`annual_outcomes` and :func:`multiyear_outcomes`: the
+    annual table is always replaced, the multi-year table only by a non-empty
+    result.  Returns both stored tables by job name.
+    """
+    cases, weather = read_cases(spark, tables_dir), read_weather(spark, tables_dir)
+    for row in input_row_counts(cases, weather).collect():  # two rows
+        log.info("input %s has %d rows", row.table_name, row.row_count)
+    root = zone_root(spark, tables_dir)
+    annual_path = zone_path(root, "trusted", ANNUAL_TABLE)
+    multi_path = zone_path(root, "trusted", MULTIYEAR_TABLE)
+    # A few rows per year, cached so the two writes share one pass.
+    aggregates = yearly_aggregates(cases, weather).persist()
+    try:
+        sink_parquet(annual_from(aggregates), annual_path)
+        wrote = sink_parquet_if_nonempty(multiyear_from(aggregates), multi_path)
+        if not wrote and not table_exists(spark, multi_path):
+            log.warning("multi-year result is empty and no table exists at %s", multi_path)
+    finally:
+        aggregates.unpersist()
+    stored = {"annual_outcomes": spark.read.parquet(annual_path)}
+    if table_exists(spark, multi_path):
+        stored["multiyear_outcomes"] = spark.read.parquet(multi_path)
+    else:
+        stored["multiyear_outcomes"] = multiyear_from(yearly_aggregates(cases, weather))
+    return stored
+
+
 def stored_rows_as_json(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
     """Serves rows of a stored annual table as JSON; the year filter reaches the scan."""
     return rows_as_json(spark.read.parquet(path), year)

@@ -44,8 +44,8 @@ FIRST_WAVE = (
     ("trusted_cases_by_year", trusted.trusted_cases_by_year),
     ("trusted_weather_daily", trusted.trusted_weather_daily),
     ("case_quarantine", trusted.case_quarantine),
-    ("annual_outcomes", annual.annual_outcomes),
-    ("multiyear_outcomes", annual.multiyear_outcomes),
+    # Both yearly tables from one pass over the raw inputs.
+    (("annual_outcomes", "multiyear_outcomes"), annual.write_yearly_tables),
 )
 SECOND_WAVE = (
     ("regional_summary", lambda spark, d: annual.regional_summary(
@@ -57,14 +57,19 @@ SECOND_WAVE = (
         spark, d, annual=_stored(spark, d, annual.ANNUAL_TABLE))),
 )
 STEPS = FIRST_WAVE + SECOND_WAVE
+STEP_NAMES = tuple(n for names, _ in STEPS for n in ((names,) if isinstance(names, str) else names))
 
 
-def _run_step(spark: SparkSession, tables_dir: str, name: str, job) -> tuple[str, int, float]:
+def _run_step(spark: SparkSession, tables_dir: str, names, job) -> list[tuple[str, int, float]]:
+    """Runs one job; a job that writes several tables returns them by name."""
     started = time.monotonic()
-    n = job(spark, tables_dir).count()
+    out = job(spark, tables_dir)
+    stored = out if isinstance(out, dict) else {names: out}
+    counts = {name: df.count() for name, df in stored.items()}
     seconds = time.monotonic() - started
-    log.info("step %s: %d rows in %.1fs", name, n, seconds)
-    return name, n, seconds
+    for name, n in counts.items():
+        log.info("step %s: %d rows in %.1fs", name, n, seconds)
+    return [(name, n, seconds) for name, n in counts.items()]
 
 
 def zone_refresh_run(spark: SparkSession, tables_dir: str, parallel: int = 4) -> DataFrame:
@@ -80,10 +85,11 @@ def zone_refresh_run(spark: SparkSession, tables_dir: str, parallel: int = 4) ->
     results: dict[str, tuple[str, int, float]] = {}
     for wave in (FIRST_WAVE, SECOND_WAVE):
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = [pool.submit(_run_step, spark, tables_dir, name, job) for name, job in wave]
+            futures = [pool.submit(_run_step, spark, tables_dir, names, job)
+                       for names, job in wave]
             for future in futures:
-                name, n, seconds = future.result()
-                results[name] = (name, n, seconds)
+                for name, n, seconds in future.result():
+                    results[name] = (name, n, seconds)
     rows = [(name, i, results[name][1], float(results[name][2]))
-            for i, (name, _) in enumerate(STEPS, start=1)]
+            for i, name in enumerate(STEP_NAMES, start=1)]
     return spark.createDataFrame(rows, "step string, ordinal int, row_count bigint, seconds double")

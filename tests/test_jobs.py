@@ -38,5 +38,18 @@ def test_regression_reports_store_predictions_scenarios_and_summary(spark, sf001
 
 def test_zone_refresh_runs_every_step_in_order(spark, sf001):
     log = zones.zone_refresh_run(spark, sf001).orderBy("ordinal").collect()
-    assert [r.step for r in log] == [name for name, _ in zones.STEPS]
+    assert [r.step for r in log] == list(zones.STEP_NAMES)
+    assert "annual_outcomes" in zones.STEP_NAMES and "multiyear_outcomes" in zones.STEP_NAMES
     assert all(r.row_count >= 0 for r in log)
+
+
+def test_one_pass_yearly_tables_equal_the_separate_jobs(spark, odd):
+    from compare import same_rows
+    from epiclime.plans import annual
+
+    stored = annual.write_yearly_tables(spark, odd)
+    for name, lazy in (("annual_outcomes", annual.annual_table),
+                       ("multiyear_outcomes", annual.multiyear_table)):
+        ok, why = same_rows([tuple(r) for r in stored[name].collect()],
+                            [tuple(r) for r in lazy(spark, odd).collect()])
+        assert ok, (name, why)
