@@ -44,18 +44,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def zone_root(spark: SparkSession, tables_dir: str | None = None) -> str:
-    """Root of the raw, trusted and refined zones for one set of inputs.
+    """Root of the raw, trusted and refined zones.
 
-    ``epiclime.zone.root`` wins when set.  Otherwise the zones sit in the
-    shared folder, in a sub-folder named after the input folder so that
-    different inputs never overwrite each other's tables.
+    ``epiclime.zone.root`` names it when set, and is used as given.
+    Otherwise the zones sit in the shared folder, in a sub-folder named after
+    the input folder, so that runs over different inputs never overwrite each
+    other's tables.
     """
     root = spark.conf.get(ZONE_ROOT_CONF, None)
-    if not root:
-        root = f"{shared_dir(spark)}/zones"
+    if root:
+        return root.rstrip("/")
+    root = f"{shared_dir(spark)}/zones"
     if tables_dir is not None:
         tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-        root = f"{root.rstrip('/')}/{tag}"
+        root = f"{root}/{tag}"
     return root.rstrip("/")
 
 
