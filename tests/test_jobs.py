@@ -53,3 +53,27 @@ def test_one_pass_yearly_tables_equal_the_separate_jobs(spark, odd):
         ok, why = same_rows([tuple(r) for r in stored[name].collect()],
                             [tuple(r) for r in lazy(spark, odd).collect()])
         assert ok, (name, why)
+
+
+def test_stored_reports_round_trip_exactly(spark, sf001):
+    """What the report jobs store equals the reports computed in memory."""
+    from compare import same_rows
+    from epiclime.plans import annual
+
+    reports.descriptive_reports(spark, sf001)
+    models.regression_reports(spark, sf001)
+    table = annual.annual_table(spark, sf001)
+    root = zone_root(spark, sf001)
+    expected = {
+        ("descriptive_analysis", "basic_stats_by_year"): reports.rates_by_year(table),
+        ("descriptive_analysis", "summary_statistics"): reports.overall_summary(table),
+        ("descriptive_analysis", "correlations"): reports.temperature_correlation_report(table),
+        ("descriptive_analysis", "temperature_analysis"): reports.band_report(table),
+        ("ml_analysis", "model_summary"): models.summary_of_models(models.outcome_fits(table)),
+        ("ml_analysis", "temperature_scenarios"): models.scenario_table(spark),
+    }
+    for (folder, name), df in expected.items():
+        stored = spark.read.parquet(zone_path(root, "refined", folder, name))
+        assert stored.dtypes == df.dtypes, name
+        ok, why = same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in df.collect()])
+        assert ok, (name, why)
