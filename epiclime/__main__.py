@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import logging
 
-from epiclime.plans import annual, ingest, models, quality, regional, reports, trusted, zones
+from epiclime.plans import annual, ingest, models, quality, regional, reports, serving, summary, trusted, zones
 from epiclime.session import build_session
 from epiclime.sources.storage import ZONE_ROOT_CONF
 from epiclime.streaming import incremental
@@ -20,8 +20,8 @@ JOBS = {
     "zone_refresh_run": zones.zone_refresh_run,
     "annual_outcomes": annual.annual_outcomes,
     "multiyear_outcomes": annual.multiyear_outcomes,
-    "regional_summary": annual.regional_summary,
-    "validate_multiyear_table": annual.validate_multiyear_table,
+    "regional_summary": summary.regional_summary,
+    "validate_multiyear_table": serving.validate_multiyear_table,
     "descriptive_reports": reports.descriptive_reports,
     "regression_reports": models.regression_reports,
     "weather_fetch_ingest": ingest.weather_fetch_ingest,

@@ -27,11 +27,8 @@ from epiclime.operators.outcomes import (
     OutcomeRules,
     mean_reading,
     outcome_counts,
-    regional_counts,
-    regional_rates,
 )
 from epiclime.sources.storage import (
-    register_table,
     sink_parquet,
     sink_parquet_if_nonempty,
     table_exists,
@@ -181,41 +178,6 @@ def year_temperature_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return year_temperature_pairs(multiyear_table(spark, tables_dir))
 
 
-def regional_year_summary(cases: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Counts and percentages by (year, Region) with the year's temperature.
-
-    Region is taken exactly as text; rows without a region drop.  The lookup
-    has at most one row per distinct year, and a parsed year has exactly four
-    digits, so it can never exceed 10,000 rows: broadcasting it is safe at any
-    input size and keeps the skewed regional counts from being shuffled again.
-    """
-    dated = case_side(cases).where(F.col("Region").isNotNull())
-    counts = regional_rates(regional_counts(dated, ["year", "Region"]))
-    return counts.join(F.broadcast(lookup), "year", "left").select(
-        "year", "Region", "total_cases", "hospitalized", "icu", "pct_hospitalized",
-        "pct_icu", "avg_temp",
-    )
-
-
-def regional_summary(spark: SparkSession, tables_dir: str,
-                     multiyear: DataFrame | None = None) -> DataFrame:
-    """Refined job: regional summary with the multi-year table's temperature.
-
-    ``multiyear`` is the stored multi-year table when a refresh has just
-    written it; by default the year temperatures come straight from the
-    weather rows (see :func:`valid_year_temperatures`).  Writes
-    ``refined/covid_weather_summary``, replacing it.
-    """
-    if multiyear is None:
-        lookup = valid_year_temperatures(read_weather(spark, tables_dir))
-    else:
-        lookup = year_temperature_pairs(multiyear)
-    result = regional_year_summary(read_cases(spark, tables_dir), lookup)
-    path = zone_path(zone_root(spark, tables_dir), "refined", REGIONAL_TABLE)
-    sink_parquet(result, path)
-    return spark.read.parquet(path)
-
-
 def annual_outcomes_from_csv(spark: SparkSession, cases_dir: str, weather_dir: str,
                              out_path: str) -> DataFrame:
     """The annual job straight from the raw zone's headed CSV uploads.
@@ -231,11 +193,6 @@ def annual_outcomes_from_csv(spark: SparkSession, cases_dir: str, weather_dir: s
     return spark.read.parquet(out_path)
 
 
-def annual_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` annual rows in year order, as a validation preview."""
-    return annual_table(spark, tables_dir).orderBy("year").limit(n)
-
-
 def reconcile_tables(annual: DataFrame, multiyear: DataFrame) -> DataFrame:
     """Side-by-side annual and multi-year rows per year, showing dropped years."""
     a = annual.select("year", F.lit(True).alias("in_annual"),
@@ -285,85 +242,6 @@ def annual_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile_from_raw(read_cases(spark, tables_dir), read_weather(spark, tables_dir))
 
 
-def region_coverage(annual: DataFrame, regional: DataFrame) -> DataFrame:
-    """Cases per year in the annual table versus those assigned to a region."""
-    assigned = regional.groupBy("year").agg(F.sum("total_cases").alias("regional_cases"))
-    return annual.select("year", "total_cases").join(assigned, "year", "left").select(
-        "year",
-        "total_cases",
-        F.coalesce("regional_cases", F.lit(0)).cast("bigint").alias("regional_cases"),
-        (F.col("total_cases") - F.coalesce("regional_cases", F.lit(0))).cast("bigint")
-        .alias("unassigned"),
-    )
-
-
-def region_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many of each year's cases the regional summary assigns to a region.
-
-    One pass over the cases: counts per (year, Region) are summed per year
-    twice, over all regions (the annual total) and over non-null ones (the
-    regional total).  The weather side only decides which years the annual
-    table holds.
-    """
-    per_region = case_side(read_cases(spark, tables_dir)).groupBy("year", "Region").agg(
-        F.count("Patient_ID").alias("n"))
-    per_year = per_region.groupBy("year").agg(
-        F.sum("n").cast("bigint").alias("total_cases"),
-        F.coalesce(F.sum(F.when(F.col("Region").isNotNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("regional_cases"),
-    )
-    weather_years = reading_side(read_weather(spark, tables_dir)).select("year").distinct()
-    return per_year.join(weather_years, "year", "left_semi").select(
-        "year", "total_cases", "regional_cases",
-        (F.col("total_cases") - F.col("regional_cases")).alias("unassigned"))
-
-
-def validate_table(spark: SparkSession, path: str) -> DataFrame:
-    """Row count and schema of a stored table, one row per column.
-
-    The schema comes from the files' footers and the count from one scan; the
-    result is a handful of rows built on the driver from those two facts.
-    """
-    stored = spark.read.parquet(path)
-    n = stored.count()
-    rows = [(i + 1, f.name, f.dataType.simpleString(), n)
-            for i, f in enumerate(stored.schema.fields)]
-    return spark.createDataFrame(
-        rows, "ordinal int, column_name string, data_type string, row_count bigint")
-
-
-def validate_multiyear_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the multi-year job, then validates the table it stored (read back)."""
-    multiyear_outcomes(spark, tables_dir)
-    return validate_multiyear_table_only(spark, tables_dir)
-
-
-def validate_multiyear_table_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation of the multi-year table already stored in the trusted zone."""
-    path = zone_path(zone_root(spark, tables_dir), "trusted", MULTIYEAR_TABLE)
-    return validate_table(spark, path)
-
-
-def catalog_annual_table(spark: SparkSession, tables_dir: str,
-                         name: str = "joined_weather_covid_multiyear") -> DataFrame:
-    """Registers the stored multi-year table under ``name`` and reads it by name."""
-    multiyear_outcomes(spark, tables_dir)
-    path = zone_path(zone_root(spark, tables_dir), "trusted", MULTIYEAR_TABLE)
-    return register_table(spark, name, path)
-
-
-def rows_as_json(annual: DataFrame, year: int | None = None) -> DataFrame:
-    """Annual rows rendered as JSON objects, for one year or all of them.
-
-    The year filter is applied to the lazily built plan, so on a stored table
-    it reaches the scan as a pushed filter.
-    """
-    if year is not None:
-        annual = annual.where(F.col("year") == F.lit(year))
-    payload = F.to_json(F.struct(*[F.col(c) for c in ANNUAL_COLUMNS]))
-    return annual.select("year", payload.alias("json"))
-
-
 def yearly_aggregates(cases: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per year with what both yearly tables need, from one pass over each input.
 
@@ -427,50 +305,3 @@ def write_yearly_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataF
         stored["multiyear_outcomes"] = multiyear_from(yearly_aggregates(cases, weather))
     return stored
 
-
-def stored_rows_as_json(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """Serves rows of a stored annual table as JSON; the year filter reaches the scan."""
-    return rows_as_json(spark.read.parquet(path), year)
-
-
-def predictions_by_year(spark: SparkSession, tables_dir: str,
-                        year: int | None = None) -> DataFrame:
-    """Lookup of annual rows by an optional year, each as a JSON object."""
-    return rows_as_json(annual_table(spark, tables_dir), year)
-
-
-def monthly_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The annual table at month grain: counts and mean temperature per month."""
-    cases = case_side(read_cases(spark, tables_dir)).withColumn(
-        "month", F.month("infection_date"))
-    weather = reading_side(read_weather(spark, tables_dir)).withColumn(
-        "month", F.month("reading_date"))
-    counts = outcome_counts(cases, ["year", "month"], ANNUAL_RULES)
-    means = mean_reading(weather, ["year", "month"])
-    return counts.join(means, ["year", "month"], "inner").select(
-        "year", "month", *OUTCOME_COLUMNS, "avg_temp")
-
-
-def daily_outcomes(cases: DataFrame, weather: DataFrame) -> DataFrame:
-    """Daily case counts with that day's mean temperature over all points.
-
-    Days without any reading keep a null temperature (left join).
-    """
-    counts = outcome_counts(case_side(cases), [F.col("infection_date").alias("date")],
-                            ANNUAL_RULES)
-    means = mean_reading(reading_side(weather), [F.col("reading_date").alias("date")])
-    return counts.join(means, "date", "left").select("date", *OUTCOME_COLUMNS, "avg_temp")
-
-
-def daily_outcomes_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily outcome counts with the day's mean temperature over all points."""
-    return daily_outcomes(read_cases(spark, tables_dir), read_weather(spark, tables_dir))
-
-
-def monthly_regional_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The regional summary at month grain, by raw Region text."""
-    dated = case_side(read_cases(spark, tables_dir)).where(F.col("Region").isNotNull())
-    dated = dated.withColumn("month", F.month("infection_date"))
-    counts = regional_rates(regional_counts(dated, ["year", "month", "Region"]))
-    return counts.select("year", "month", "Region", "total_cases", "hospitalized", "icu",
-                         "pct_hospitalized", "pct_icu")

@@ -22,7 +22,8 @@ from epiclime.operators.regression import (
     predicted_value,
     score,
 )
-from epiclime.plans.annual import annual_table, daily_outcomes, multiyear_table
+from epiclime.plans.annual import annual_table, multiyear_table
+from epiclime.plans.periods import daily_outcomes
 from epiclime.plans.reports import as_long_form
 from epiclime.plans.regional import regional_annual_table
 from epiclime.sources.storage import sink_parquet, sink_parquet_single_file, zone_path, zone_root

@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiclime.plans import annual, ingest, models, reports, trusted
+from epiclime.plans import annual, ingest, models, reports, serving, summary, trusted
 from epiclime.sources.storage import table_exists, zone_path, zone_root
 
 log = logging.getLogger(__name__)
@@ -48,9 +48,9 @@ FIRST_WAVE = (
     (("annual_outcomes", "multiyear_outcomes"), annual.write_yearly_tables),
 )
 SECOND_WAVE = (
-    ("regional_summary", lambda spark, d: annual.regional_summary(
+    ("regional_summary", lambda spark, d: summary.regional_summary(
         spark, d, multiyear=_stored(spark, d, annual.MULTIYEAR_TABLE))),
-    ("validate_multiyear_table", annual.validate_multiyear_table_only),
+    ("validate_multiyear_table", serving.validate_multiyear_table_only),
     ("descriptive_reports", lambda spark, d: reports.descriptive_reports(
         spark, d, annual=_stored(spark, d, annual.ANNUAL_TABLE))),
     ("regression_reports", lambda spark, d: models.regression_reports(

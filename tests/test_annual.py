@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from conftest import duck
-from epiclime.plans import annual
+from epiclime.plans import annual, summary
 from epiclime.plans.oracle import statement
 
 ANNUAL_COLS = ["year", "total_cases", "hospitalized_cases", "severe_cases", "icu_cases", "avg_temp"]
@@ -80,9 +80,9 @@ def test_one_pass_coverage_equals_comparing_the_stored_tables(spark, which, requ
     from epiclime.sources.tables import read_cases
 
     lookup = annual.year_temperature_pairs(annual.multiyear_table(spark, tables))
-    regional = annual.regional_year_summary(read_cases(spark, tables), lookup)
-    from_tables = annual.region_coverage(annual.annual_table(spark, tables), regional)
-    one_pass = annual.region_coverage_by_year(spark, tables)
+    regional = summary.regional_year_summary(read_cases(spark, tables), lookup)
+    from_tables = summary.region_coverage(annual.annual_table(spark, tables), regional)
+    one_pass = summary.region_coverage_by_year(spark, tables)
     ok, why = same_rows([tuple(r) for r in one_pass.collect()],
                         [tuple(r) for r in from_tables.collect()])
     assert ok, why

@@ -7,7 +7,7 @@ import pytest
 
 from compare import same_rows
 from conftest import duck
-from epiclime.plans import annual, quality, regional
+from epiclime.plans import quality, regional, serving
 from epiclime.plans.oracle import statement
 
 PARSE = r"try_cast(regexp_extract(Date_of_Infection, '(?s)^ *(\d{4}-\d{1,2}-\d{1,2})(?:\D.*)?$', 1) AS DATE)"
@@ -66,7 +66,7 @@ def test_quantiles_within_one_percent_of_rank(spark, inputs, request):
 
 
 def test_predictions_by_year_as_json(spark, sf001):
-    rows = annual.predictions_by_year(spark, sf001).collect()
+    rows = serving.predictions_by_year(spark, sf001).collect()
     expected = duck(sf001).sql(statement("annual_outcomes")).fetchall()
     parsed = []
     for r in rows:
@@ -81,7 +81,7 @@ def test_predictions_by_year_as_json(spark, sf001):
 
 
 def test_predictions_by_year_filters_one_year(spark, sf001):
-    one = annual.predictions_by_year(spark, sf001, year=2022).collect()
+    one = serving.predictions_by_year(spark, sf001, year=2022).collect()
     assert [r.year for r in one] == [2022]
-    assert annual.predictions_by_year(spark, sf001, year=1900).count() == 0
+    assert serving.predictions_by_year(spark, sf001, year=1900).count() == 0
     assert not math.isnan(json.loads(one[0].json)["total_cases"])

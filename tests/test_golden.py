@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from epiclime.functions import band_label, parse_lenient_date, percent_decimal, percent_double
 from epiclime.functions import read_number, safe_correlation
 from epiclime.operators.outcomes import ANNUAL_RULES, MULTIYEAR_RULES
-from epiclime.plans.annual import regional_year_summary, year_temperature_pairs, yearly_outcomes
+from epiclime.plans.annual import year_temperature_pairs, yearly_outcomes
+from epiclime.plans.summary import regional_year_summary
 from epiclime.plans.reports import (
     band_report,
     overall_summary,

@@ -5,7 +5,17 @@ import io
 
 import pytest
 
-from epiclime.plans import annual, models, quality, regional, reports, trusted
+from epiclime.plans import (
+    annual,
+    models,
+    periods,
+    quality,
+    regional,
+    reports,
+    serving,
+    summary,
+    trusted,
+)
 from epiclime.sources.tables import read_cases
 
 
@@ -19,9 +29,9 @@ def plan_text(df) -> str:
 LAZY = {
     "annual": annual.annual_table,
     "multiyear": annual.multiyear_table,
-    "monthly": annual.monthly_outcomes,
-    "daily": annual.daily_outcomes_weather,
-    "regional_rates": annual.monthly_regional_rates,
+    "monthly": periods.monthly_outcomes,
+    "daily": periods.daily_outcomes_weather,
+    "regional_rates": summary.monthly_regional_rates,
     "rates": reports.yearly_weather_means,
     "fits": models.outcome_regressions,
     "regional_fits": models.regional_outcome_regressions,
@@ -56,7 +66,7 @@ def test_case_scans_read_only_used_columns(spark, sf001, name):
 def test_year_lookup_reaches_the_scan(spark, sf001, tmp_path):
     path = str(tmp_path / "annual")
     annual.annual_table(spark, sf001).write.parquet(path)
-    plan = plan_text(annual.stored_rows_as_json(spark, path, 2022))
+    plan = plan_text(serving.stored_rows_as_json(spark, path, 2022))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2022)]" in plan
 
 

@@ -14,7 +14,8 @@ import pytest
 from compare import same_rows
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.operators.cleaning import dated_cases
-from epiclime.plans.annual import regional_year_summary, year_temperature_pairs, yearly_outcomes
+from epiclime.plans.annual import year_temperature_pairs, yearly_outcomes
+from epiclime.plans.summary import regional_year_summary
 from epiclime.operators.outcomes import MULTIYEAR_RULES
 from epiclime.plans.trusted import latest_readings, reading_versions
 from epiclime.sources.api import ingest_latest_payloads
