@@ -91,6 +91,7 @@ JOBS = {
     "zone_refresh_run": zones.zone_refresh_run,
     "yearly_mean_temperature": annual.yearly_mean_temperature,
     "yearly_case_counts": annual.yearly_case_counts,
+    "late_case_rows_by_month": quality.late_case_rows_by_month,
 }
 
 

@@ -251,3 +251,32 @@ def reinfections(cases: DataFrame) -> DataFrame:
 def patient_reinfections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients with more than one distinct infection date."""
     return reinfections(read_cases(spark, tables_dir))
+
+
+LATE_AFTER_DAYS = 30
+
+
+def landing_lateness(cases: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per infection month: rows landing on time, rows landing late, and the largest lag.
+
+    A row is late when it lands more than ``late_after_days`` days after the
+    end of its (UTC) infection day, the rule the daily case stream applies;
+    this report shows how much that stream leaves out.  ``max_lag_days`` is the
+    largest number of whole days between the end of the infection day and the
+    landing time (negative when a file landed before the day ended).
+    """
+    dated = dated_cases(cases.select("Date_of_Infection", "landed_at"))
+    micros_per_day = 86_400_000_000
+    day_end = (F.unix_date("infection_date").cast("long") + F.lit(1)) * F.lit(micros_per_day)
+    lag = F.unix_micros("landed_at") - day_end
+    late = lag > F.lit(late_after_days * micros_per_day)
+    return dated.groupBy("year", F.month("infection_date").alias("month")).agg(
+        F.count(F.when(~late, True)).alias("on_time_rows"),
+        F.count(F.when(late, True)).alias("late_rows"),
+        F.floor(F.max(lag) / F.lit(micros_per_day)).cast("bigint").alias("max_lag_days"),
+    )
+
+
+def late_case_rows_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per infection month: case rows landing on time and late, with the largest lag."""
+    return landing_lateness(read_cases(spark, tables_dir))
