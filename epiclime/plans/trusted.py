@@ -20,7 +20,8 @@ from epiclime.operators.cleaning import (
     trusted_weather,
 )
 from epiclime.operators.latest import latest_per_key, merge_latest
-from epiclime.sources.storage import sink_parquet, zone_path, zone_root
+from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
+from epiclime.sources.storage import sink_parquet, table_exists, zone_path, zone_root
 from epiclime.sources.tables import read_cases, read_weather
 
 TRUSTED_CASE_COLUMNS = ("Patient_ID", "Region", "infection_date", "year", "Severity",
@@ -113,14 +114,36 @@ def upsert_patients(spark: SparkSession, updates: DataFrame, path: str) -> DataF
     return stored.select(*PATIENT_COLUMNS)
 
 
+def upsert_new_rows(spark: SparkSession, raw: DataFrame, path: str, versions, upsert,
+                    columns: list[str]) -> DataFrame:
+    """Merges the raw rows landed since the last run into the table at ``path``.
+
+    The first run takes every row.  Each run commits its landing mark after
+    the merge; the merge is idempotent, so a run stopped before its commit is
+    simply repeated by the next one.  Returns the stored table.
+    """
+    marks_path = f"{path}_marks"
+    last, _ = last_mark(spark, marks_path)
+    upto = latest_landing(raw)
+    if upto is None or (last is not None and upto <= last):
+        if table_exists(spark, path):
+            return spark.read.parquet(path).select(*columns)
+        return versions(raw).select(*columns)
+    stored = upsert(spark, versions(landed_between(raw, last, upto)), path)
+    commit_mark(spark, marks_path, upto)
+    return stored
+
+
 def case_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts the case rows into the trusted patient table and returns it.
+    """Upserts newly landed case rows into the trusted patient table and returns it.
 
     One current row per (patient, infection date): the latest landed version.
-    Rerunning on the same input leaves the table unchanged.
+    Each run merges only the rows landed since the previous run; rerunning on
+    the same input leaves the table unchanged.
     """
     path = zone_path(zone_root(spark, tables_dir), "trusted", "patients_by_year")
-    return upsert_patients(spark, patient_versions(read_cases(spark, tables_dir)), path)
+    return upsert_new_rows(spark, read_cases(spark, tables_dir), path, patient_versions,
+                           upsert_patients, PATIENT_COLUMNS)
 
 
 READING_KEYS = ["point_id", "date"]
@@ -155,7 +178,11 @@ def latest_readings(versions: DataFrame) -> DataFrame:
 
 
 def weather_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upserts daily readings into the trusted daily table: latest file wins."""
+    """Upserts newly landed daily readings into the trusted daily table: latest file wins.
+
+    Each run merges only the rows landed since the previous run.
+    """
     path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest_by_year")
-    return upsert_readings(spark, reading_versions(read_weather(spark, tables_dir)), path)
+    return upsert_new_rows(spark, read_weather(spark, tables_dir), path, reading_versions,
+                           upsert_readings, READING_COLUMNS)
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.operators.latest import replace_rows
+from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.plans.annual import ANNUAL_COLUMNS, case_side, reading_side
 from epiclime.sources.storage import table_exists, zone_path, zone_root
@@ -29,15 +30,6 @@ _CASE_STATE = ["year", *OUTCOME_COLUMNS]
 _WEATHER_STATE = ["year", "tavg_sum", "tavg_count", "rows"]
 
 
-def _last_mark(spark: SparkSession, marks_path: str):
-    if not table_exists(spark, marks_path):
-        return None, None
-    row = spark.read.parquet(marks_path).agg(F.max(F.struct("mark", "version")).alias("m")).first()
-    if row is None or row.m is None:
-        return None, None
-    return row.m.mark, row.m.version
-
-
 def _add(old: DataFrame | None, new: DataFrame, columns: list[str]) -> DataFrame:
     """Per-year sums of the stored partials and the new ones."""
     if old is None:
@@ -55,19 +47,15 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
     """
     marks_path = f"{root}/_marks"
     table_path = f"{root}/annual"
-    last, version = _last_mark(spark, marks_path)
+    last, version = last_mark(spark, marks_path)
     if upto is None:
-        upto = cases.select(F.max("landed_at").alias("m")).unionByName(
-            weather.select(F.max("landed_at").alias("m"))).agg(F.max("m")).first()[0]
+        upto = latest_landing(cases, weather)
     if upto is None or (last is not None and upto <= last):
         log.info("nothing landed after %s", last)
         return spark.read.parquet(table_path) if table_exists(spark, table_path) else None
 
     def landed(df: DataFrame) -> DataFrame:
-        cond = F.col("landed_at") <= F.lit(upto)
-        if last is not None:
-            cond = cond & (F.col("landed_at") > F.lit(last))
-        return df.where(cond)
+        return landed_between(df, last, upto)
 
     new_cases = outcome_counts(case_side(landed(cases)), ["year"], ANNUAL_RULES)
     readings = reading_side(landed(weather)).where(F.col("year").isNotNull())
@@ -97,16 +85,6 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
     return stored
 
 
-def commit_mark(spark: SparkSession, marks_path: str, upto, version: str) -> None:
-    """Records that all rows landed up to ``upto`` are in state ``version``.
-
-    This one-row append is the run's commit: until it lands, the next run
-    starts again from the previous mark and state.
-    """
-    spark.createDataFrame([(upto, version)], "mark timestamp, version string").write.mode(
-        "append").parquet(marks_path)
-
-
 def incremental_annual_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One incremental run over the raw tables; returns the stored annual table.
 

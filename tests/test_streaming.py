@@ -241,3 +241,25 @@ def test_stream_batch_that_fails_after_writing_is_replayed_once(spark, paths, mo
         cases, year_temperature_pairs(yearly_outcomes(cases, weather, MULTIYEAR_RULES)))
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_upsert_in_landing_steps_equals_one_pass(spark, tmp_path, monkeypatch):
+    """Upserting in steps of landing time (and repeating one) gives the one-pass table."""
+    from epiclime.operators import marks
+    from epiclime.plans import trusted
+
+    rows = spark.createDataFrame([r for b in WEATHER_BATCHES for r in b], WEATHER_SCHEMA)
+    path = str(tmp_path / "readings")
+    real_latest = marks.latest_landing
+    for cut in ("2022-01-01 12:00:00", "2022-01-15 00:00:00"):
+        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: ts(cut))
+        trusted.upsert_new_rows(spark, rows, path, trusted.reading_versions,
+                                trusted.upsert_readings, trusted.READING_COLUMNS)
+    monkeypatch.setattr(trusted, "latest_landing", real_latest)
+    trusted.upsert_new_rows(spark, rows, path, trusted.reading_versions,
+                            trusted.upsert_readings, trusted.READING_COLUMNS)
+    got = trusted.upsert_new_rows(spark, rows, path, trusted.reading_versions,
+                                  trusted.upsert_readings, trusted.READING_COLUMNS)
+    expected = latest_readings(reading_versions(rows))
+    ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+    assert ok, why
