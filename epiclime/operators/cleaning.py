@@ -19,6 +19,10 @@ from epiclime.functions import (
 
 WEATHER_READINGS = ("tavg", "tmin", "tmax", "prcp", "snow", "wdir", "wspd", "wpgt", "pres", "tsun")
 SEVERITY_LEVELS = ("Low", "Moderate", "High", "Severe")
+# The case columns the outcome counts read; selecting them first keeps every
+# other column out of the scan.
+COUNTED_CASE_COLUMNS = ("Patient_ID", "Region", "Date_of_Infection", "Severity", "Hospitalized",
+                        "ICU_Admission")
 
 
 def with_infection_date(cases: DataFrame, date_col: str = "Date_of_Infection") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.functions import flag_equals, read_number
-from epiclime.operators.cleaning import dated_cases, with_reading_date
+from epiclime.operators.cleaning import COUNTED_CASE_COLUMNS, dated_cases, with_reading_date
 from epiclime.operators.outcomes import (
     ANNUAL_RULES,
     MULTIYEAR_RULES,
@@ -45,13 +45,10 @@ REGIONAL_TABLE = "covid_weather_summary"
 
 ANNUAL_COLUMNS = ("year", *OUTCOME_COLUMNS, "avg_temp")
 
-CASE_COLUMNS = ("Patient_ID", "Region", "Date_of_Infection", "Severity", "Hospitalized",
-                "ICU_Admission")
-
 
 def case_side(cases: DataFrame) -> DataFrame:
     """Dated case rows with only the columns the outcome counts use."""
-    return dated_cases(cases.select(*CASE_COLUMNS))
+    return dated_cases(cases.select(*COUNTED_CASE_COLUMNS))
 
 
 def reading_side(weather: DataFrame) -> DataFrame:

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiclime.functions import band_label, flag_equals, safe_correlation
-from epiclime.operators.cleaning import dated_cases, dated_readings, patient_key, region_key
+from epiclime.operators.cleaning import (
+    COUNTED_CASE_COLUMNS,
+    dated_cases,
+    dated_readings,
+    patient_key,
+    region_key,
+)
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.sources.tables import read_cases, read_points, read_weather
 
-CASE_COLUMNS = ("Patient_ID", "Region", "Date_of_Infection", "Severity", "Hospitalized",
-                "ICU_Admission")
-
 
 def region_names(points: DataFrame) -> DataFrame:
     """``rkey, region``: one row per canonical region name of the points."""
@@ -34,7 +37,7 @@ def point_regions(points: DataFrame) -> DataFrame:
 
 def keyed_cases(cases: DataFrame) -> DataFrame:
     """Dated case rows with the region match key ``rkey``."""
-    return dated_cases(cases.select(*CASE_COLUMNS)).withColumn("rkey", region_key("Region"))
+    return dated_cases(cases.select(*COUNTED_CASE_COLUMNS)).withColumn("rkey", region_key("Region"))
 
 
 def regional_mean_temperature(weather: DataFrame, points: DataFrame,
