@@ -34,11 +34,22 @@ def land_case_files(cases: DataFrame, path: str) -> DataFrame:
     """Copies every row of every uploaded file into one flat raw dataset.
 
     Each row keeps its full ``source_path`` as lineage, so files sharing a
-    base name in different folders never overwrite each other.  Returns a
-    per-file summary of the landed dataset.
+    base name in different folders never overwrite each other.  A run copies
+    only the rows landed since the previous run, into a folder named after
+    that previous mark: a run repeated before its mark was committed rewrites
+    the same folder, so no row is ever copied twice.  Returns a per-file
+    summary of the whole landed dataset.
     """
-    sink_parquet(cases, path)
-    return file_summary(cases.sparkSession.read.parquet(path))
+    spark = cases.sparkSession
+    marks_path = f"{path}_marks"
+    last, _ = last_mark(spark, marks_path)
+    upto = latest_landing(cases)
+    if upto is not None and (last is None or upto > last):
+        after = "start" if last is None else str(int(last.timestamp() * 1_000_000))
+        landed_between(cases, last, upto).write.mode("overwrite").parquet(
+            f"{path}/after={after}")
+        commit_mark(spark, marks_path, upto)
+    return file_summary(spark.read.parquet(path))
 
 
 def file_summary(landed: DataFrame) -> DataFrame:

@@ -263,3 +263,36 @@ def test_upsert_in_landing_steps_equals_one_pass(spark, tmp_path, monkeypatch):
     expected = latest_readings(reading_versions(rows))
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_landing_in_steps_copies_each_row_once(spark, tmp_path, monkeypatch):
+    from epiclime.plans import trusted
+
+    cases = all_cases(spark)
+    path = str(tmp_path / "landed")
+    real_latest = trusted.latest_landing
+    monkeypatch.setattr(trusted, "latest_landing", lambda *t: ts("2021-02-03 00:00:00"))
+    trusted.land_case_files(cases, path)
+    trusted.land_case_files(cases, path)  # nothing new: nothing copied
+    monkeypatch.setattr(trusted, "latest_landing", real_latest)
+    summary = trusted.land_case_files(cases, path)
+    assert spark.read.parquet(path).count() == cases.count()
+    got = sorted((r.source_path, r.row_count) for r in summary.collect())
+    assert got == [("a.csv", 4), ("b.csv", 3), ("c.csv", 3)]
+
+
+def test_landing_stopped_before_its_commit_copies_nothing_twice(spark, tmp_path, monkeypatch):
+    from epiclime.plans import trusted
+
+    cases = all_cases(spark)
+    path = str(tmp_path / "landed")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the commit")
+
+    monkeypatch.setattr(trusted, "commit_mark", stop)
+    with pytest.raises(RuntimeError):
+        trusted.land_case_files(cases, path)
+    monkeypatch.undo()
+    trusted.land_case_files(cases, path)
+    assert spark.read.parquet(path).count() == cases.count()
