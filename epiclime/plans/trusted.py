@@ -30,26 +30,39 @@ TRUSTED_WEATHER_COLUMNS = ("point_id", "date", "year", "tavg", "tmin", "tmax", "
                            "pres", "source_path", "landed_at")
 
 
-def land_case_files(cases: DataFrame, path: str) -> DataFrame:
-    """Copies every row of every uploaded file into one flat raw dataset.
-
-    Each row keeps its full ``source_path`` as lineage, so files sharing a
-    base name in different folders never overwrite each other.  A run copies
-    only the rows landed since the previous run, into a folder named after
-    that previous mark: a run repeated before its mark was committed rewrites
-    the same folder, so no row is ever copied twice.  Returns a per-file
-    summary of the whole landed dataset.
+def append_new_rows(raw: DataFrame, path: str, transform=lambda df: df,
+                    partition_by: list[str] | None = None) -> DataFrame:
+    """Appends ``transform`` of the raw rows landed since the previous run to ``path``.
+
+    A run takes the rows landed after the last committed mark, writes their
+    transformed form into a folder named after that mark, then commits its own
+    mark.  A run repeated before its commit rewrites the same folder, so no
+    row is ever written twice; the first run takes every row.  Returns the
+    whole stored table (the ``after`` folder level reads as a column).
     """
-    spark = cases.sparkSession
+    spark = raw.sparkSession
     marks_path = f"{path}_marks"
     last, _ = last_mark(spark, marks_path)
-    upto = latest_landing(cases)
+    upto = latest_landing(raw)
     if upto is not None and (last is None or upto > last):
         after = "start" if last is None else str(int(last.timestamp() * 1_000_000))
-        landed_between(cases, last, upto).write.mode("overwrite").parquet(
-            f"{path}/after={after}")
+        sink_parquet(transform(landed_between(raw, last, upto)), f"{path}/after={after}",
+                     partition_by=partition_by)
         commit_mark(spark, marks_path, upto)
-    return file_summary(spark.read.parquet(path))
+    if not table_exists(spark, path):  # nothing has landed yet
+        return transform(raw)
+    return spark.read.parquet(path)
+
+
+def land_case_files(cases: DataFrame, path: str) -> DataFrame:
+    """Copies every row of every uploaded file into one flat raw dataset.
+
+    Each row keeps its full ``source_path`` as lineage, so files sharing a
+    base name in different folders never overwrite each other.  Runs copy only
+    newly landed rows (see :func:`append_new_rows`).  Returns a per-file
+    summary of the whole landed dataset.
+    """
+    return file_summary(append_new_rows(cases, path))
 
 
 def file_summary(landed: DataFrame) -> DataFrame:
@@ -72,24 +85,24 @@ def case_file_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trusted_cases_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the typed case table partitioned by infection year and returns it."""
+    """Adds newly landed case rows to the typed case table, partitioned by infection year."""
     path = zone_path(zone_root(spark, tables_dir), "trusted", "cases")
-    sink_parquet(trusted_cases(read_cases(spark, tables_dir)), path, partition_by=["year"])
-    return spark.read.parquet(path).select(*TRUSTED_CASE_COLUMNS)
+    stored = append_new_rows(read_cases(spark, tables_dir), path, trusted_cases, ["year"])
+    return stored.select(*TRUSTED_CASE_COLUMNS)
 
 
 def trusted_weather_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the typed daily weather table partitioned by year and returns it."""
+    """Adds newly landed daily readings to the typed weather table, partitioned by year."""
     path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_daily")
-    sink_parquet(trusted_weather(read_weather(spark, tables_dir)), path, partition_by=["year"])
-    return spark.read.parquet(path).select(*TRUSTED_WEATHER_COLUMNS)
+    stored = append_new_rows(read_weather(spark, tables_dir), path, trusted_weather, ["year"])
+    return stored.select(*TRUSTED_WEATHER_COLUMNS)
 
 
 def case_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes rejected case rows, with the first failed check, beside the trusted zone."""
+    """Adds newly landed rejected case rows, with the first failed check, to the quarantine."""
     path = zone_path(zone_root(spark, tables_dir), "quarantine", "cases")
-    sink_parquet(quarantined_cases(read_cases(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    stored = append_new_rows(read_cases(spark, tables_dir), path, quarantined_cases)
+    return stored.select("Patient_ID", "Date_of_Infection", "source_path", "landed_at", "reason")
 
 
 PATIENT_KEYS = ["patient_id", "infection_date"]

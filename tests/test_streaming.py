@@ -296,3 +296,21 @@ def test_landing_stopped_before_its_commit_copies_nothing_twice(spark, tmp_path,
     monkeypatch.undo()
     trusted.land_case_files(cases, path)
     assert spark.read.parquet(path).count() == cases.count()
+
+
+def test_trusted_table_in_landing_steps_equals_one_pass(spark, tmp_path, monkeypatch):
+    from epiclime.operators.cleaning import trusted_cases
+    from epiclime.plans import trusted
+
+    cases = all_cases(spark)
+    path = str(tmp_path / "trusted_cases")
+    real_latest = trusted.latest_landing
+    for cut in ("2021-01-03 00:00:00", "2021-03-01 00:00:00"):
+        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: ts(cut))
+        trusted.append_new_rows(cases, path, trusted_cases, ["year"])
+    monkeypatch.setattr(trusted, "latest_landing", real_latest)
+    stored = trusted.append_new_rows(cases, path, trusted_cases, ["year"])
+    got = stored.select(*trusted.TRUSTED_CASE_COLUMNS)
+    ok, why = same_rows([tuple(r) for r in got.collect()],
+                        [tuple(r) for r in trusted_cases(cases).collect()])
+    assert ok, why
