@@ -1,21 +1,34 @@
 """Landing marks: how far a repeated batch job has processed its input.
 
 A mark table is a small append-only Parquet table of ``(mark, version)``
-rows; the greatest mark is the last committed run.  A run reads only rows
-landed after that mark and up to its own, does its work, and commits by
-appending its mark.  A run stopped before its commit leaves the old mark in
-place, so the next run takes the same rows again.
+rows, the mark being a landing time in epoch microseconds; the greatest mark
+is the last committed run.  A run reads only rows landed after that mark and
+up to its own, does its work, and commits by appending its mark.  A run
+stopped before its commit leaves the old mark in place, so the next run takes
+the same rows again.  Marks are computed and compared inside Spark as epoch
+microseconds, so they never depend on a time zone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.sources.storage import table_exists
 
 
-def last_mark(spark: SparkSession, marks_path: str):
+def to_micros(value) -> int | None:
+    """A mark as epoch microseconds; a ``datetime`` is read the way Spark reads it."""
+    if value is None or isinstance(value, int):
+        return value
+    if isinstance(value, dt.datetime):
+        return int(round(value.timestamp() * 1_000_000))
+    raise TypeError(f"not a landing mark: {value!r}")
+
+
+def last_mark(spark: SparkSession, marks_path: str) -> tuple[int | None, str | None]:
     """``(mark, version)`` of the last committed run, or ``(None, None)``."""
     if not table_exists(spark, marks_path):
         return None, None
@@ -26,24 +39,26 @@ def last_mark(spark: SparkSession, marks_path: str):
     return row.m.mark, row.m.version
 
 
-def commit_mark(spark: SparkSession, marks_path: str, mark, version: str = "") -> None:
-    """Records that every row landed up to ``mark`` has been processed."""
-    spark.createDataFrame([(mark, version)], "mark timestamp, version string").write.mode(
+def commit_mark(spark: SparkSession, marks_path: str, mark: int, version: str = "") -> None:
+    """Records that every row landed up to ``mark`` (epoch microseconds) is processed."""
+    spark.createDataFrame([(mark, version)], "mark long, version string").write.mode(
         "append").parquet(marks_path)
 
 
-def latest_landing(*tables: DataFrame, column: str = "landed_at"):
-    """The greatest landing time over the given tables (one small aggregate)."""
-    parts = [t.select(F.max(column).alias("m")) for t in tables]
+def latest_landing(*tables: DataFrame, column: str = "landed_at") -> int | None:
+    """The greatest landing time over the given tables, in epoch microseconds."""
+    parts = [t.select(F.max(F.unix_micros(column)).alias("m")) for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.agg(F.max("m")).first()[0]
 
 
-def landed_between(df: DataFrame, after, upto, column: str = "landed_at") -> DataFrame:
+def landed_between(df: DataFrame, after: int | None, upto: int,
+                   column: str = "landed_at") -> DataFrame:
     """Rows landed after ``after`` (all rows when it is None) and up to ``upto``."""
-    cond = F.col(column) <= F.lit(upto)
+    landed = F.unix_micros(column)
+    cond = landed <= F.lit(upto)
     if after is not None:
-        cond = cond & (F.col(column) > F.lit(after))
+        cond = cond & (landed > F.lit(after))
     return df.where(cond)

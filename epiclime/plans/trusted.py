@@ -41,11 +41,11 @@ def append_new_rows(raw: DataFrame, path: str, transform=lambda df: df,
     whole stored table (the ``after`` folder level reads as a column).
     """
     spark = raw.sparkSession
-    marks_path = f"{path}_marks"
+    marks_path = f"{path}_landing_marks"
     last, _ = last_mark(spark, marks_path)
     upto = latest_landing(raw)
     if upto is not None and (last is None or upto > last):
-        after = "start" if last is None else str(int(last.timestamp() * 1_000_000))
+        after = "start" if last is None else str(last)
         sink_parquet(transform(landed_between(raw, last, upto)), f"{path}/after={after}",
                      partition_by=partition_by)
         commit_mark(spark, marks_path, upto)
@@ -146,7 +146,7 @@ def upsert_new_rows(spark: SparkSession, raw: DataFrame, path: str, versions, up
     the merge; the merge is idempotent, so a run stopped before its commit is
     simply repeated by the next one.  Returns the stored table.
     """
-    marks_path = f"{path}_marks"
+    marks_path = f"{path}_landing_marks"
     last, _ = last_mark(spark, marks_path)
     upto = latest_landing(raw)
     if upto is None or (last is not None and upto <= last):

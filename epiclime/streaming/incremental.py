@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.operators.latest import replace_rows
-from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
+from epiclime.operators.marks import (
+    commit_mark,
+    landed_between,
+    last_mark,
+    latest_landing,
+    to_micros,
+)
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.plans.annual import ANNUAL_COLUMNS, case_side, reading_side
 from epiclime.sources.storage import table_exists, zone_path, zone_root
@@ -42,14 +48,14 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
                    upto=None) -> DataFrame:
     """One incremental run; returns the stored annual table.
 
-    ``upto`` caps the landing times this run takes (a timestamp); by default
-    it is the latest landing time present when the run starts.
+    ``upto`` caps the landing times this run takes (a ``datetime`` or epoch
+    microseconds); by default it is the latest landing time present when the
+    run starts.
     """
-    marks_path = f"{root}/_marks"
+    marks_path = f"{root}/_landing_marks"
     table_path = f"{root}/annual"
     last, version = last_mark(spark, marks_path)
-    if upto is None:
-        upto = latest_landing(cases, weather)
+    upto = to_micros(upto) if upto is not None else latest_landing(cases, weather)
     if upto is None or (last is not None and upto <= last):
         log.info("nothing landed after %s", last)
         return spark.read.parquet(table_path) if table_exists(spark, table_path) else None
@@ -67,7 +73,7 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
     if version is not None:
         old_cases = spark.read.parquet(f"{root}/state/{version}/cases")
         old_weather = spark.read.parquet(f"{root}/state/{version}/weather")
-    new_version = f"v{int(upto.timestamp() * 1_000_000)}"
+    new_version = f"v{upto}"
     case_state = _add(old_cases, new_cases, _CASE_STATE)
     weather_state = _add(old_weather, new_weather, _WEATHER_STATE)
     case_state.write.mode("overwrite").parquet(f"{root}/state/{new_version}/cases")

@@ -31,6 +31,13 @@ def ts(s):
     return dt.datetime.fromisoformat(s)
 
 
+def micros(s):
+    """A landing mark for the text timestamp ``s``, as the jobs compute it."""
+    from epiclime.operators.marks import to_micros
+
+    return to_micros(ts(s))
+
+
 # Invented case rows in landing order; the last rows land late for their day.
 CASE_BATCHES = [
     [("1", "North", "2021-01-01", "High", "Yes", "Yes", "a.csv", ts("2021-01-02 00:00:00")),
@@ -252,7 +259,7 @@ def test_upsert_in_landing_steps_equals_one_pass(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "readings")
     real_latest = marks.latest_landing
     for cut in ("2022-01-01 12:00:00", "2022-01-15 00:00:00"):
-        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: ts(cut))
+        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: micros(cut))
         trusted.upsert_new_rows(spark, rows, path, trusted.reading_versions,
                                 trusted.upsert_readings, trusted.READING_COLUMNS)
     monkeypatch.setattr(trusted, "latest_landing", real_latest)
@@ -271,7 +278,7 @@ def test_landing_in_steps_copies_each_row_once(spark, tmp_path, monkeypatch):
     cases = all_cases(spark)
     path = str(tmp_path / "landed")
     real_latest = trusted.latest_landing
-    monkeypatch.setattr(trusted, "latest_landing", lambda *t: ts("2021-02-03 00:00:00"))
+    monkeypatch.setattr(trusted, "latest_landing", lambda *t: micros("2021-02-03 00:00:00"))
     trusted.land_case_files(cases, path)
     trusted.land_case_files(cases, path)  # nothing new: nothing copied
     monkeypatch.setattr(trusted, "latest_landing", real_latest)
@@ -306,7 +313,7 @@ def test_trusted_table_in_landing_steps_equals_one_pass(spark, tmp_path, monkeyp
     path = str(tmp_path / "trusted_cases")
     real_latest = trusted.latest_landing
     for cut in ("2021-01-03 00:00:00", "2021-03-01 00:00:00"):
-        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: ts(cut))
+        monkeypatch.setattr(trusted, "latest_landing", lambda *t, cut=cut: micros(cut))
         trusted.append_new_rows(cases, path, trusted_cases, ["year"])
     monkeypatch.setattr(trusted, "latest_landing", real_latest)
     stored = trusted.append_new_rows(cases, path, trusted_cases, ["year"])
