@@ -11,7 +11,6 @@ lose them.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -71,7 +70,9 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = N
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
-                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                # An aware UTC time, so the stored instant does not depend on
+                # the session time zone.
+                started = pd.Timestamp.now(tz="UTC")
                 try:
                     status, body, error = fetch(r.lat, r.lon, r.start, r.end)
                 except Exception as exc:  # a failed request is recorded, not raised
