@@ -53,26 +53,31 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         cols.append(partition_by)
     if partition_by and partition_by not in group_keys:
         group_keys.append(partition_by)
-    updates = updates.select(*cols)
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*cols)
-        if partition_by:
-            touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-            affected = stored.where(F.col(partition_by).isin(touched))
-            merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
+    # The updates are read twice (touched partitions, then the merge): keep
+    # them for the length of the merge instead of recomputing them.
+    updates = updates.select(*cols).persist()
+    try:
+        if table_exists(spark, path):
+            stored = spark.read.parquet(path).select(*cols)
+            if partition_by:
+                touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+                affected = stored.where(F.col(partition_by).isin(touched))
+                merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
+            else:
+                touched_keys = updates.select(*keys).distinct()
+                untouched = stored.join(touched_keys, keys, "left_anti")
+                affected = stored.join(touched_keys, keys, "left_semi")
+                merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
+                merged = untouched.unionByName(merged.select(*cols))
+            merged = merged.select(*cols).checkpoint(eager=True)
         else:
-            touched_keys = updates.select(*keys).distinct()
-            untouched = stored.join(touched_keys, keys, "left_anti")
-            affected = stored.join(touched_keys, keys, "left_semi")
-            merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
-            merged = untouched.unionByName(merged.select(*cols))
-        merged = merged.select(*cols).checkpoint(eager=True)
-    else:
-        merged = latest_per_key(updates, group_keys, order, payload).select(*cols)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+            merged = latest_per_key(updates, group_keys, order, payload).select(*cols)
+        writer = merged.write.mode("overwrite")
+        if partition_by:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        writer.parquet(path)
+    finally:
+        updates.unpersist()
     return spark.read.parquet(path).select(*cols)
 
 
