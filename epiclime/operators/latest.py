@@ -40,7 +40,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     reads and rewrites only the partitions that ``updates`` touches; the
     others are never read.  The list of touched partitions is collected to the
     driver, so the partition column must have a bounded number of values
-    (a year has at most 10,000).  Without it the whole table is merged.
+    (such as calendar months).  Without it the whole table is merged.
 
     The merged rows are checkpointed to the shared checkpoint folder before
     the table (or its touched partitions) is replaced, so the write never reads

@@ -105,6 +105,16 @@ def case_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("Patient_ID", "Date_of_Infection", "source_path", "landed_at", "reason")
 
 
+def month_key(date_col: str):
+    """``yyyymm`` of a date as an int: the partition of the upserted tables.
+
+    It is a function of the key's date, so all versions of a key share it,
+    and its number of values is bounded by the calendar.
+    """
+    d = F.col(date_col)
+    return (F.year(d) * F.lit(100) + F.month(d)).alias("month")
+
+
 PATIENT_KEYS = ["patient_id", "infection_date"]
 PATIENT_COLUMNS = ["patient_id", "infection_date", "Region", "Severity", "Hospitalized",
                    "ICU_Admission", "source_path", "landed_at"]
@@ -116,7 +126,7 @@ def patient_versions(cases: DataFrame) -> DataFrame:
                                      "Hospitalized", "ICU_Admission", "source_path", "landed_at"))
     return dated.select(patient_key().alias("patient_id"), "infection_date", "Region",
                         "Severity", "Hospitalized", "ICU_Admission", "source_path",
-                        "landed_at", F.col("year").cast("int").alias("year")).where(
+                        "landed_at", month_key("infection_date")).where(
         F.col("patient_id").isNotNull())
 
 
@@ -128,13 +138,14 @@ def latest_patients(versions: DataFrame) -> DataFrame:
 
 
 def upsert_patients(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    """Merges patient versions into the patient table, stored by infection year.
+    """Merges patient versions into the patient table, stored by infection month.
 
-    A merge rewrites only the infection years present in ``updates``.
+    A merge rewrites only the infection months present in ``updates``: new
+    files mostly hold recent months, so most of the table is never rewritten.
     """
     stored = merge_latest(spark, updates, path, PATIENT_KEYS, ["landed_at", "source_path"],
                           ["Region", "Severity", "Hospitalized", "ICU_Admission"],
-                          PATIENT_COLUMNS, partition_by="year")
+                          PATIENT_COLUMNS, partition_by="month")
     return stored.select(*PATIENT_COLUMNS)
 
 
@@ -165,7 +176,7 @@ def case_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run merges only the rows landed since the previous run; rerunning on
     the same input leaves the table unchanged.
     """
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients_by_year")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients_by_month")
     return upsert_new_rows(spark, read_cases(spark, tables_dir), path, patient_versions,
                            upsert_patients, PATIENT_COLUMNS)
 
@@ -181,17 +192,16 @@ def reading_versions(weather: DataFrame) -> DataFrame:
                                           "source_path", "landed_at"),
                            ("tavg", "tmin", "tmax", "prcp"))
     return dated.select("point_id", F.col("reading_date").alias("date"), "tavg", "tmin",
-                        "tmax", "prcp", "source_path", "landed_at",
-                        F.col("year").cast("int").alias("year"))
+                        "tmax", "prcp", "source_path", "landed_at", month_key("reading_date"))
 
 
 def upsert_readings(spark: SparkSession, updates: DataFrame, path: str) -> DataFrame:
-    """Merges reading versions into the daily table, stored by year.
+    """Merges reading versions into the daily table, stored by month.
 
-    A merge rewrites only the years present in ``updates``.
+    A merge rewrites only the months present in ``updates``.
     """
     stored = merge_latest(spark, updates, path, READING_KEYS, ["landed_at", "source_path"],
-                          ["tavg", "tmin", "tmax", "prcp"], READING_COLUMNS, partition_by="year")
+                          ["tavg", "tmin", "tmax", "prcp"], READING_COLUMNS, partition_by="month")
     return stored.select(*READING_COLUMNS)
 
 
@@ -206,7 +216,7 @@ def weather_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each run merges only the rows landed since the previous run.
     """
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest_by_year")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest_by_month")
     return upsert_new_rows(spark, read_weather(spark, tables_dir), path, reading_versions,
                            upsert_readings, READING_COLUMNS)
 
