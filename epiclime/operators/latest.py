@@ -53,11 +53,14 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
         cols.append(partition_by)
     if partition_by and partition_by not in group_keys:
         group_keys.append(partition_by)
-    # The updates are read twice (touched partitions, then the merge): keep
-    # them for the length of the merge instead of recomputing them.
-    updates = updates.select(*cols).persist()
+    updates = updates.select(*cols)
+    exists = table_exists(spark, path)
+    if exists:
+        # Merging reads the updates twice (the touched keys or partitions,
+        # then the rows): keep them for the length of the merge.
+        updates = updates.persist()
     try:
-        if table_exists(spark, path):
+        if exists:
             stored = spark.read.parquet(path).select(*cols)
             if partition_by:
                 touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
@@ -77,7 +80,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
         writer.parquet(path)
     finally:
-        updates.unpersist()
+        if exists:
+            updates.unpersist()
     return spark.read.parquet(path).select(*cols)
 
 
