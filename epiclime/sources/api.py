@@ -11,6 +11,7 @@ lose them.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -55,10 +56,13 @@ def request_table(points: DataFrame, first_year: int, last_year: int) -> DataFra
     )
 
 
-def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = None,
+                   pause_seconds: float = 0.0) -> DataFrame:
     """Runs ``fetch`` for every request on the executors.
 
-    ``partitions`` bounds how many tasks call the API at once.  Each output row
+    ``partitions`` bounds how many tasks call the API at once, and each task
+    waits ``pause_seconds`` between its requests, so the request rate stays
+    under ``partitions / pause_seconds`` per second.  Each output row
     has exactly one of ``payload`` and ``error`` set, and the ``request_id``
     is a hash of the point, the year and the request time, so the output has
     the shape of the stored ``weather_payloads`` table.
@@ -67,9 +71,13 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = N
         requests = requests.repartition(partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = True
         for batch in batches:
             rows = []
             for r in batch.itertuples(index=False):
+                if pause_seconds and not first:
+                    time.sleep(pause_seconds)
+                first = False
                 # An aware UTC time, so the stored instant does not depend on
                 # the session time zone.
                 started = pd.Timestamp.now(tz="UTC")
@@ -90,14 +98,14 @@ def fetch_payloads(requests: DataFrame, fetch: Fetch, partitions: int | None = N
 
 
 def fetch_and_store(requests: DataFrame, fetch: Fetch, path: str,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, pause_seconds: float = 0.0) -> DataFrame:
     """Runs the requests and appends their responses to the payload log at ``path``.
 
     The responses are stored before anything reads them: a fetch is not
     repeatable (the request time, and the service, change between runs), so
     parsing must work from the stored rows.  Returns the whole stored log.
     """
-    fetch_payloads(requests, fetch, partitions).write.mode("append").parquet(path)
+    fetch_payloads(requests, fetch, partitions, pause_seconds).write.mode("append").parquet(path)
     return requests.sparkSession.read.parquet(path)
 
 

@@ -85,7 +85,8 @@ def test_fetch_records_failures_and_keeps_going(spark, sf001, tmp_path):
 
     assert fetch_payloads(requests, fake_fetch).columns == spark.read.parquet(
         f"{sf001}/weather_payloads.parquet").columns
-    fetched = fetch_and_store(requests, fake_fetch, str(tmp_path / "payloads"), partitions=2)
+    fetched = fetch_and_store(requests, fake_fetch, str(tmp_path / "payloads"), partitions=2,
+                              pause_seconds=0.01)
     rows = {r.year: r for r in fetched.collect()}
     assert rows[2022].payload is None and "TimeoutError" in rows[2022].error
     assert rows[2021].error is None and rows[2023].http_status == 200
