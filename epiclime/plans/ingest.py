@@ -26,7 +26,11 @@ def write_weather_rows(rows: DataFrame, path: str) -> DataFrame:
     """
     sink_csv_by_year(rows, path)
     spark = rows.sparkSession
-    stored = spark.read.schema(CSV_SCHEMA).option("header", True).csv(path)
+    try:
+        stored = spark.read.schema(CSV_SCHEMA).option("header", True).csv(path)
+        stored.inputFiles()
+    except Exception:  # no successful response yet, so nothing was written
+        return rows.select(*INGEST_COLUMNS)
     return stored.select(*INGEST_COLUMNS)
 
 

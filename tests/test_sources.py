@@ -108,3 +108,16 @@ def test_sql_over_view(spark):
     df = spark.createDataFrame([(2020, 3), (2021, 5)], "year int, n long")
     got = sql_over_view(df, "yearly_counts", "SELECT sum(n) AS total FROM yearly_counts")
     assert got.first().total == 8
+
+
+def test_ingest_without_any_successful_response_is_empty(spark, tmp_path):
+    from epiclime.plans.ingest import INGEST_COLUMNS, write_weather_rows
+
+    # Made up for the test: one failed request and nothing else.
+    payloads = spark.createDataFrame(
+        [(1, "P1", 2021, None, 500, None, "500 Server Error")],
+        "request_id bigint, point_id string, year int, requested_at timestamp, "
+        "http_status int, payload string, error string")
+    out = write_weather_rows(ingest_latest_payloads(payloads).select(*INGEST_COLUMNS),
+                             str(tmp_path / "weather"))
+    assert out.count() == 0 and out.columns == list(INGEST_COLUMNS)
