@@ -29,7 +29,7 @@ from epiclime.operators.outcomes import (
     regional_rates,
 )
 from epiclime.plans.annual import valid_year_temperatures
-from epiclime.sources.storage import sink_parquet
+from epiclime.sources.storage import sink_parquet, table_exists
 from epiclime.streaming.common import read_landing, run_until_caught_up
 
 
@@ -44,6 +44,9 @@ def stream_annual_counts(spark: SparkSession, landing_dir: str, schema: StructTy
         sink_parquet(batch.select("year", *OUTCOME_COLUMNS), out_path)
 
     run_until_caught_up(counts, checkpoint_dir, store, output_mode="complete", every=every)
+    if not table_exists(spark, out_path):  # nothing has landed yet
+        empty = spark.createDataFrame([], schema)
+        return outcome_counts(dated_cases(empty), ["year"], ANNUAL_RULES)
     return spark.read.parquet(out_path)
 
 
@@ -103,6 +106,8 @@ def stream_daily_counts(spark: SparkSession, landing_dir: str, schema: StructTyp
         replace_rows(session, closed, closed_path, ["date"], DAILY_COLUMNS)
 
     run_until_caught_up(daily, checkpoint_dir, store, output_mode="update", every=every)
+    if not table_exists(spark, out_path):  # nothing has landed yet
+        return spark.createDataFrame([], "date date, cases bigint, hospitalized bigint")
     return spark.read.parquet(out_path).select("date", "cases", "hospitalized")
 
 
@@ -133,4 +138,8 @@ def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: Struc
         run_until_caught_up(counts, checkpoint_dir, store, output_mode="update", every=every)
     finally:
         lookup.unpersist()
+    if not table_exists(spark, out_path):  # nothing has landed yet
+        return spark.createDataFrame([], "year int, Region string, total_cases bigint, "
+                                         "hospitalized bigint, icu bigint, pct_hospitalized "
+                                         "double, pct_icu double, avg_temp double")
     return spark.read.parquet(out_path).select(*SUMMARY_COLUMNS)

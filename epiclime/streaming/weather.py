@@ -31,6 +31,8 @@ def stream_latest_readings(spark: SparkSession, landing_dir: str, schema: Struct
         upsert_readings(batch.sparkSession, reading_versions(batch), out_path)
 
     run_until_caught_up(weather, checkpoint_dir, store, output_mode="append", every=every)
+    if not table_exists(spark, out_path):  # nothing has landed yet
+        return reading_versions(spark.createDataFrame([], schema)).select(*READING_COLUMNS)
     return spark.read.parquet(out_path).select(*READING_COLUMNS)
 
 

@@ -321,3 +321,22 @@ def test_trusted_table_in_landing_steps_equals_one_pass(spark, tmp_path, monkeyp
     ok, why = same_rows([tuple(r) for r in got.collect()],
                         [tuple(r) for r in trusted_cases(cases).collect()])
     assert ok, why
+
+
+def test_streams_over_an_empty_landing_return_empty_tables(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    case_schema = spark.createDataFrame([], CASE_SCHEMA).schema
+    weather_schema = spark.createDataFrame([], WEATHER_SCHEMA).schema
+    weather = spark.createDataFrame([], "date string, tavg string")
+    runs = [
+        case_streams.stream_annual_counts(spark, str(landing), case_schema,
+                                          str(tmp_path / "a"), str(tmp_path / "ca")),
+        case_streams.stream_daily_counts(spark, str(landing), case_schema,
+                                         str(tmp_path / "d"), str(tmp_path / "cd")),
+        case_streams.stream_regional_summary(spark, str(landing), case_schema, weather,
+                                             str(tmp_path / "r"), str(tmp_path / "cr")),
+        weather_streams.stream_latest_readings(spark, str(landing), weather_schema,
+                                               str(tmp_path / "w"), str(tmp_path / "cw")),
+    ]
+    assert [df.count() for df in runs] == [0, 0, 0, 0]
