@@ -11,7 +11,7 @@ from epiclime.plans.annual import (
     annual_table,
     multiyear_outcomes,
 )
-from epiclime.sources.storage import register_table, zone_path, zone_root
+from epiclime.sources.storage import register_table, table_exists, zone_path, zone_root
 
 
 def annual_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -25,6 +25,8 @@ def validate_table(spark: SparkSession, path: str) -> DataFrame:
     The schema comes from the files' footers and the count from one scan; the
     result is a handful of rows built on the driver from those two facts.
     """
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no stored table to validate at {path}")
     stored = spark.read.parquet(path)
     n = stored.count()
     rows = [(i + 1, f.name, f.dataType.simpleString(), n)

@@ -77,3 +77,12 @@ def test_stored_reports_round_trip_exactly(spark, sf001):
         assert stored.dtypes == df.dtypes, name
         ok, why = same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in df.collect()])
         assert ok, (name, why)
+
+
+def test_validation_names_a_missing_table(spark, tmp_path):
+    import pytest
+
+    from epiclime.plans.serving import validate_table
+
+    with pytest.raises(FileNotFoundError):
+        validate_table(spark, str(tmp_path / "nothing_here"))
