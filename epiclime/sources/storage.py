@@ -125,10 +125,19 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Make stored Parquet queryable by name in the session catalog.
 
     The table is external: the files stay where they are and nothing is
-    rewritten.  ``recoverPartitions`` picks up partition folders, which a
-    partitioned external table would otherwise hide.
+    rewritten.  An existing external table of that name is replaced (only its
+    catalog entry goes); a managed one is left alone and reported, because
+    dropping it would delete its files.  ``recoverPartitions`` picks up
+    partition folders, which a partitioned external table would otherwise hide.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        existing = spark.catalog.getTable(name)
+        if existing.tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; register the files under another name")
+        if existing.tableType == "TEMPORARY":
+            spark.catalog.dropTempView(name)
+        else:
+            spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)

@@ -121,3 +121,14 @@ def test_ingest_without_any_successful_response_is_empty(spark, tmp_path):
     out = write_weather_rows(ingest_latest_payloads(payloads).select(*INGEST_COLUMNS),
                              str(tmp_path / "weather"))
     assert out.count() == 0 and out.columns == list(INGEST_COLUMNS)
+
+
+def test_catalog_registration_never_drops_a_managed_table(spark, tmp_path):
+    spark.sql("DROP TABLE IF EXISTS managed_keep")
+    spark.range(2).write.saveAsTable("managed_keep")
+    path = str(tmp_path / "t")
+    sink_parquet(spark.range(1), path)
+    with pytest.raises(ValueError):
+        register_table(spark, "managed_keep", path)
+    assert spark.table("managed_keep").count() == 2
+    spark.sql("DROP TABLE managed_keep")
