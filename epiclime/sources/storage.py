@@ -75,8 +75,24 @@ def zone_path(root: str, zone: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), zone, *parts])
 
 
+def replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` may be overwritten: absent, empty, or a Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        text = str(exc)
+        return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``, even with an empty one."""
+    """Replace the table at ``path``, even with an empty one.
+
+    Only a table can be replaced: a path holding other files is refused
+    rather than overwritten.
+    """
+    if not replaceable(df.sparkSession, path):
+        raise ValueError(f"{path} holds files that are not a Parquet table; not replacing it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

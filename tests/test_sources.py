@@ -132,3 +132,14 @@ def test_catalog_registration_never_drops_a_managed_table(spark, tmp_path):
         register_table(spark, "managed_keep", path)
     assert spark.table("managed_keep").count() == 2
     spark.sql("DROP TABLE managed_keep")
+
+
+def test_sink_refuses_to_overwrite_other_files(spark, tmp_path):
+    # Made up for the test: a folder of notes that is not a table.
+    write_text(tmp_path / "notes" / "readme.txt", "keep me\n")
+    with pytest.raises(ValueError):
+        sink_parquet(spark.range(1), str(tmp_path / "notes"))
+    assert (tmp_path / "notes" / "readme.txt").read_text() == "keep me\n"
+    sink_parquet(spark.range(2), str(tmp_path / "fresh"))
+    sink_parquet(spark.range(3), str(tmp_path / "fresh"))
+    assert spark.read.parquet(str(tmp_path / "fresh")).count() == 3
