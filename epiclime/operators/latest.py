@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.sources.storage import shared_dir, table_exists
+from epiclime.sources.storage import replaceable, shared_dir, table_exists
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
@@ -47,6 +47,8 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     the files it overwrites.  Returns the stored table.
     """
     shared_dir(spark)
+    if not replaceable(spark, path):
+        raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
     cols = list(columns)
     group_keys = list(keys)
     if partition_by and partition_by not in cols:
@@ -95,6 +97,8 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     ``foreachBatch`` that Spark may run again after a failure.
     """
     shared_dir(spark)  # the merge is checkpointed to the shared folder
+    if not replaceable(spark, path):
+        raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
     updates = updates.select(*columns)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*columns)

@@ -78,8 +78,15 @@ def land_csv_uploads(spark: SparkSession, src: str, dst: str, glob: str = "*.csv
     Every row of every file is kept, with the full path of its file as
     ``source_path``, so files sharing a base name in different folders never
     overwrite each other.  The dataset is written as headed CSV under ``dst``
-    (replacing it) and returned as read back.
+    (replacing an earlier landing there, never other files) and returned as
+    read back.
     """
+    try:
+        existing = read_csv_dir(spark, dst).columns
+    except Exception:  # nothing there yet
+        existing = None
+    if existing is not None and "source_path" not in existing:
+        raise ValueError(f"{dst} holds files that are not a landed dataset; not replacing it")
     rows = read_csv_dir(spark, src, glob=glob, recursive=True).withColumn(
         "source_path", F.col("_metadata.file_path"))
     (rows.write.mode("overwrite").option("header", True)

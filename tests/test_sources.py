@@ -143,3 +143,15 @@ def test_sink_refuses_to_overwrite_other_files(spark, tmp_path):
     sink_parquet(spark.range(2), str(tmp_path / "fresh"))
     sink_parquet(spark.range(3), str(tmp_path / "fresh"))
     assert spark.read.parquet(str(tmp_path / "fresh")).count() == 3
+
+
+def test_landing_refuses_to_replace_other_files(spark, tmp_path):
+    write_text(tmp_path / "up" / "a" / "cases.csv", "Patient_ID\n1\n")
+    # Made up for the test: a folder of notes where the landing should go.
+    write_text(tmp_path / "dst" / "notes.csv", "note\nkeep me\n")
+    with pytest.raises(ValueError):
+        land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "dst"))
+    assert (tmp_path / "dst" / "notes.csv").exists()
+    first = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "landed")).count()
+    again = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "landed")).count()
+    assert first == again == 1
