@@ -21,7 +21,13 @@ from epiclime.operators.cleaning import (
 )
 from epiclime.operators.latest import latest_per_key, merge_latest
 from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
-from epiclime.sources.storage import sink_parquet, table_exists, zone_path, zone_root
+from epiclime.sources.storage import (
+    replaceable,
+    sink_parquet,
+    table_exists,
+    zone_path,
+    zone_root,
+)
 from epiclime.sources.tables import read_cases, read_weather
 
 TRUSTED_CASE_COLUMNS = ("Patient_ID", "Region", "infection_date", "year", "Severity",
@@ -41,6 +47,8 @@ def append_new_rows(raw: DataFrame, path: str, transform=lambda df: df,
     whole stored table (the ``after`` folder level reads as a column).
     """
     spark = raw.sparkSession
+    if not replaceable(spark, path):
+        raise ValueError(f"{path} holds files that are not a Parquet table; not appending to it")
     marks_path = f"{path}_landing_marks"
     last, _ = last_mark(spark, marks_path)
     upto = latest_landing(raw)
