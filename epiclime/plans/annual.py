@@ -1,4 +1,4 @@
-"""Raw-to-trusted and refined jobs over cases and weather.
+"""The yearly tables: annual and multi-year outcomes with temperature.
 
 ``yearly_outcomes`` is the core plan: yearly outcome counts of the case rows
 joined with the yearly mean temperature.  Both sides are aggregated before the
@@ -6,9 +6,10 @@ join, so the join sees one row per year on each side and is broadcast by
 adaptive execution at run time; the fact rows are shuffled only as partial
 aggregates.
 
-Each ``(spark, tables_dir)`` function below is a runnable job: it reads the
-raw tables from ``tables_dir``, writes its table into the zones and returns
-the stored result.
+Each ``(spark, tables_dir)`` function reads the raw tables from
+``tables_dir``.  The jobs named for a stored table (``annual_outcomes``,
+``multiyear_outcomes``, ``write_yearly_tables``) write it into the zones and
+return what was stored; the others return a lazy plan.
 """
 
 from __future__ import annotations
