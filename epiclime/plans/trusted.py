@@ -1,9 +1,11 @@
 """Raw-to-trusted jobs: landing, typed tables, quarantine and upserts.
 
-The trusted tables are partitioned by year so that a query for one year reads
-only that year's folder.  Rows that fail validation are not dropped silently:
-they are written to a quarantine table beside the trusted zone with the
-reason they failed.
+The typed trusted tables are partitioned by year so that a query for one year
+reads only that year's folder.  Rows that fail validation are not dropped
+silently: they are written to a quarantine table beside the trusted zone with
+the reason they failed.  Every job here is meant to run repeatedly as files
+land: it keeps a landing mark and takes only the rows landed since its last
+run (see :mod:`epiclime.operators.marks`).
 """
 
 from __future__ import annotations
