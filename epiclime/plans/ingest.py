@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiclime.operators.cleaning import WEATHER_READINGS
-from epiclime.sources.api import fetch_failures, ingest_latest_payloads
+from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
+from epiclime.sources.api import fetch_failures, ingest_latest_payloads, latest_successful_requests
 from epiclime.sources.storage import sink_csv_by_year, sink_parquet, zone_path, zone_root
 from epiclime.sources.tables import read_payloads
 
@@ -25,26 +27,50 @@ def write_weather_rows(rows: DataFrame, path: str) -> DataFrame:
     Returns what is stored under ``path``, read back with its types.
     """
     sink_csv_by_year(rows, path)
-    spark = rows.sparkSession
+    return read_weather_rows(rows.sparkSession, path, rows)
+
+
+def read_weather_rows(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The daily rows stored as CSV under ``path``, or ``empty`` when none are."""
     try:
         stored = spark.read.schema(CSV_SCHEMA).option("header", True).csv(path)
         stored.inputFiles()
     except Exception:  # no successful response yet, so nothing was written
-        return rows.select(*INGEST_COLUMNS)
+        return empty.select(*INGEST_COLUMNS)
     return stored.select(*INGEST_COLUMNS)
 
 
 def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turns the latest successful API response per point and year into daily rows.
 
-    Writes the rows as CSV per year under ``raw/weather_api`` and the failed
-    requests under ``raw/weather_api_failures``; returns the stored rows.
+    A run looks at the requests made since its last run: only the years they
+    asked for are rebuilt, from the latest successful response of each point
+    in those years, and written as CSV per year under ``raw/weather_api``
+    (other years' files stay as they are).  The failed requests go to
+    ``raw/weather_api_failures``.  Returns the stored rows of the chosen
+    responses.
     """
     payloads = read_payloads(spark, tables_dir)
     root = zone_root(spark, tables_dir)
+    path = zone_path(root, "raw", "weather_api")
     sink_parquet(fetch_failures(payloads), zone_path(root, "raw", "weather_api_failures"))
-    rows = ingest_latest_payloads(payloads)
-    return write_weather_rows(rows, zone_path(root, "raw", "weather_api"))
+    marks_path = f"{path}_request_marks"
+    last, _ = last_mark(spark, marks_path)
+    upto = latest_landing(payloads, column="requested_at")
+    if upto is not None and (last is None or upto > last):
+        asked = landed_between(payloads, last, upto, column="requested_at")
+        # One value per calendar year asked for: a bounded list.
+        years = [r.year for r in asked.select("year").distinct().collect()]
+        rows = ingest_latest_payloads(payloads.where(F.col("year").isin(years)))
+        stored = write_weather_rows(rows, path)
+        commit_mark(spark, marks_path, upto)
+    else:
+        stored = read_weather_rows(spark, path, ingest_latest_payloads(payloads.limit(0)))
+    # A year whose newest responses hold no day keeps its old files (a
+    # partition overwrite cannot empty it); serving only the chosen
+    # responses' rows keeps those out.
+    chosen = latest_successful_requests(payloads)
+    return stored.join(chosen, "request_id", "left_semi").select(*INGEST_COLUMNS)
 
 
 def weather_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

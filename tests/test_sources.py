@@ -155,3 +155,34 @@ def test_landing_refuses_to_replace_other_files(spark, tmp_path):
     first = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "landed")).count()
     again = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "landed")).count()
     assert first == again == 1
+
+
+def test_ingest_rerun_rebuilds_only_the_years_asked_for(spark, tmp_path):
+    from epiclime.operators.marks import latest_landing
+    from epiclime.plans import ingest
+
+    # Made up for the test: two years fetched once, then 2022 fetched again.
+    def body(day, t):
+        return json.dumps({"data": [{"date": day, "tavg": t}]})
+
+    schema = ("request_id bigint, point_id string, year int, requested_at timestamp, "
+              "http_status int, payload string, error string")
+    import datetime as dt
+    first = [(1, "P1", 2021, dt.datetime(2022, 1, 1), 200, body("2021-01-01", 1.0), None),
+             (2, "P1", 2022, dt.datetime(2023, 1, 1), 200, body("2022-01-01", 2.0), None)]
+    again = first + [(3, "P1", 2022, dt.datetime(2023, 2, 1), 200, body("2022-01-01", 5.0), None)]
+    assert latest_landing(spark.createDataFrame(again, schema), column="requested_at") > 0
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(first, schema).write.parquet(str(folder / "weather_payloads.parquet"))
+    spark.conf.set("epiclime.zone.root", str(tmp_path / "zones"))
+    try:
+        one = ingest.weather_fetch_ingest(spark, str(folder))
+        assert sorted((r.year, r.tavg) for r in one.collect()) == [(2021, 1.0), (2022, 2.0)]
+        spark.createDataFrame(again, schema).write.mode("overwrite").parquet(
+            str(folder / "weather_payloads.parquet"))
+        two = ingest.weather_fetch_ingest(spark, str(folder))
+        assert sorted((r.year, r.tavg, r.request_id) for r in two.collect()) == [
+            (2021, 1.0, 1), (2022, 5.0, 3)]
+    finally:
+        spark.conf.unset("epiclime.zone.root")
