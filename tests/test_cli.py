@@ -29,3 +29,19 @@ def test_stream_cli_processes_landed_files(spark, sf001, tmp_path, capsys):
                  "--schema-from", f"{sf001}/weather_daily.parquet"])
     assert spark.read.parquet(out).count() == first > 0
     assert "point_id" in capsys.readouterr().out
+
+
+def test_stream_cli_regional_summary_needs_weather(spark, sf001, tmp_path, capsys):
+    import pytest
+
+    from epiclime.streaming.__main__ import main as stream_main
+
+    landing = tmp_path / "landing"
+    spark.read.parquet(f"{sf001}/case_records.parquet").write.parquet(str(landing / "a"))
+    args = ["regional_summary", str(landing), str(tmp_path / "out"), str(tmp_path / "ck"),
+            "--schema-from", f"{sf001}/case_records.parquet"]
+    with pytest.raises(SystemExit):
+        stream_main(args)
+    stream_main(args + ["--weather", f"{sf001}/weather_daily.parquet"])
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    assert "pct_hospitalized" in capsys.readouterr().out
