@@ -26,8 +26,12 @@ from epiclime.sources.tables import read_cases, read_points, read_weather
 
 
 def region_names(points: DataFrame) -> DataFrame:
-    """``rkey, region``: one row per canonical region name of the points."""
-    return points.select(region_key("region").alias("rkey"), "region").dropDuplicates(["rkey"])
+    """``rkey, region``: one row per canonical region name of the points.
+
+    Should two point names differ only in case or edge spaces, the smallest
+    spelling names the region, so the choice is deterministic.
+    """
+    return points.groupBy(region_key("region").alias("rkey")).agg(F.min("region").alias("region"))
 
 
 def point_regions(points: DataFrame) -> DataFrame:
