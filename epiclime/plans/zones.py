@@ -3,6 +3,7 @@
 ::
 
     weather_payloads -> weather ingest -> raw weather CSV (per year)
+    case_records, weather_daily -> typed trusted tables, quarantine, upserts
     case_records + weather_daily -> annual job -> trusted/joined_weather_covid
                                  -> multi-year job -> trusted/joined_weather_covid_multiyear
     multi-year table + cases -> refined/covid_weather_summary
@@ -44,6 +45,8 @@ FIRST_WAVE = (
     ("trusted_cases_by_year", trusted.trusted_cases_by_year),
     ("trusted_weather_daily", trusted.trusted_weather_daily),
     ("case_quarantine", trusted.case_quarantine),
+    ("case_latest_version", trusted.case_latest_version),
+    ("weather_latest_reading", trusted.weather_latest_reading),
     # Both yearly tables from one pass over the raw inputs.
     (("annual_outcomes", "multiyear_outcomes"), annual.write_yearly_tables),
 )
