@@ -14,9 +14,14 @@ intercept the mean of ``y``.  R² is null when ``y`` is constant.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from pyspark.ml import PipelineModel
+
 # The four models of the yearly outcome tables: model name and target column.
 OUTCOME_MODELS = (
     ("total_cases_model", "total_cases"),
@@ -112,7 +117,7 @@ def assemble_features(df: DataFrame, features: list[str], out: str = "features")
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="skip").transform(df)
 
 
-def fit_with_mllib(df: DataFrame, features: list[str], target: str):
+def fit_with_mllib(df: DataFrame, features: list[str], target: str) -> PipelineModel:
     """The same fit as an MLlib pipeline, for feature vectors of any width.
 
     Returns the fitted ``PipelineModel``; its last stage holds the

@@ -9,7 +9,7 @@ measured on the rows the models were fitted on.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.operators.regression import (
@@ -149,7 +149,7 @@ def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scenario_column():
+def scenario_column() -> Column:
     """The scenario table as an array literal, to expand next to each model."""
     return F.array(*[
         F.struct(F.lit(t).alias("temperature"), F.lit(name).alias("scenario_name"))

@@ -10,7 +10,7 @@ run (see :mod:`epiclime.operators.marks`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.operators.cleaning import (
@@ -115,7 +115,7 @@ def case_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("Patient_ID", "Date_of_Infection", "source_path", "landed_at", "reason")
 
 
-def month_key(date_col: str):
+def month_key(date_col: str) -> Column:
     """``yyyymm`` of a date as an int: the partition of the upserted tables.
 
     It is a function of the key's date, so all versions of a key share it,
