@@ -78,3 +78,12 @@ def test_outcome_counts_aggregate_before_the_join(spark, sf001):
 def test_latest_version_has_no_window(spark, sf001):
     plan = plan_text(trusted.latest_patients(trusted.patient_versions(read_cases(spark, sf001))))
     assert "Window" not in plan
+
+
+def test_trusted_cases_for_one_year_read_one_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    stored = trusted.trusted_cases_by_year(spark, sf001)
+    plan = plan_text(stored.where(F.col("year") == 2022))
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "(year#" in filters[0] and "= 2022)" in filters[0]
