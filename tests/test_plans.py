@@ -87,3 +87,15 @@ def test_trusted_cases_for_one_year_read_one_partition(spark, sf001):
     plan = plan_text(stored.where(F.col("year") == 2022))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and "(year#" in filters[0] and "= 2022)" in filters[0]
+
+
+def test_patient_table_for_one_month_reads_one_partition(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from epiclime.sources.storage import zone_path, zone_root
+
+    trusted.case_latest_version(spark, sf001)
+    path = zone_path(zone_root(spark, sf001), "trusted", "patients_by_month")
+    plan = plan_text(spark.read.parquet(path).where(F.col("month") == 202201))
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "= 202201)" in filters[0]
