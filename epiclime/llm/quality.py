@@ -1,0 +1,147 @@
+"""Document quality: a text classifier combined with what its host and path are like.
+
+A logistic regression on features of the whole text gives each document's own
+evidence.  Hosts and their paths have a share of good documents, estimated by
+empirical Bayes: a path is drawn towards its host and a host towards the whole
+corpus, the more so the fewer documents it has and the less such groups differ.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epiclime.llm.stored import stored
+from epiclime.llm.text import WORD
+
+#: Most labelled documents that the classifier is fitted on.
+MOST_LABELLED = 20_000
+#: Documents less likely to be good are rejected.
+THRESHOLD = 0.5
+#: The columns that stand for host and path.
+HOST, PATH = "source", "lang"
+FEATURES = ("words", "distinct", "variety", "word_length", "symbols", "capitals", "digits", "stops")
+
+
+def text_features(text: Column) -> Column:
+    """Numbers that tell prose from lists, markup debris, shouting and repetition."""
+    text = F.coalesce(text, F.lit(""))
+    length = F.greatest(F.length(text), F.lit(1))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    count, distinct = F.greatest(F.size(words), F.lit(1)), F.size(F.array_distinct(words))
+    share = lambda pattern: F.sqrt(F.regexp_count(text, F.lit(pattern)) / length)
+    return F.struct(
+        F.log1p(count).alias("words"),
+        (distinct / count).alias("distinct"),
+        (F.log1p(distinct) / F.log1p(count)).alias("variety"),
+        F.log(length / count).alias("word_length"),
+        share(r"[^\p{L}\p{N}\s.,;:'\"()?-]").alias("symbols"),
+        share(r"\p{Lu}").alias("capitals"),
+        share(r"\p{N}").alias("digits"),
+        share(r"[.!?]").alias("stops"))
+
+
+def with_features(documents: DataFrame) -> DataFrame:
+    """``documents`` with their text features in ``__features``."""
+    return documents.withColumn("__features", text_features(F.col("text")))
+
+
+def fitted_evidence(featured: DataFrame, labels: DataFrame, most: int) -> Column:
+    """The log-odds that a document is good, as an expression over its features.
+
+    Fitted on at most ``most`` labelled documents, picked by a hash of their id.
+    Without labels of both kinds every document has even odds.
+    """
+    marks = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("double").alias("label"))
+    sample = stored(
+        featured.select("doc_id", "__features.*").join(marks, "doc_id")
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "quality-sample")
+    if sample.select("label").distinct().count() < 2:
+        return F.lit(0.0)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample)
+    model = LogisticRegression(regParam=1e-4, maxIter=100).fit(vectors)
+    return sum((F.col("__features")[name] * float(w)
+                for name, w in zip(FEATURES, model.coefficients, strict=True)), F.lit(float(model.intercept)))
+
+
+def prior_strength(groups: DataFrame) -> tuple[float, float]:
+    """Overall mean of ``good / n``, and how many documents the prior of a group weighs.
+
+    By the method of moments: groups that differ little beyond chance have a strong prior.
+    """
+    good, n, number = groups.agg(F.sum("good"), F.sum("n"), F.count("*")).first()
+    if not n:
+        return 0.5, 1.0
+    mean = min(max(good / n, 1e-6), 1 - 1e-6)
+    spread = groups.agg(F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2))).first()[0] / n
+    between = max(spread - mean * (1 - mean) * number / n, 1e-6)
+    return mean, max(mean * (1 - mean) / between - 1, 1.0)
+
+
+@dataclass
+class Grading:
+    """A fitted classifier with the group shares of one corpus."""
+
+    evidence: Column
+    groups: DataFrame
+    mean: float
+    host_strength: float
+    path_strength: float
+
+    def grade(self, featured: DataFrame) -> DataFrame:
+        """Adds ``__grade``: ``evidence`` (log-odds), ``prior`` and ``quality`` (probabilities).
+
+        A document's prior comes from the other documents of its path and host.
+        """
+        group, own = F.col("__group"), 1 / (1 + F.exp(-self.evidence))
+        host = (group.host_good - own + self.host_strength * self.mean) / (group.host_n - 1 + self.host_strength)
+        prior = (group.good - own + self.path_strength * host) / (group.n - 1 + self.path_strength)
+        prior = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), prior))
+        odds = self.evidence + F.log(prior / (1 - prior)) - math.log(self.mean / (1 - self.mean))
+        same = F.col(HOST).eqNullSafe(F.col("__host")) & F.col(PATH).eqNullSafe(F.col("__path"))
+        return (featured.join(self.groups, same)
+                .withColumn("__grade", F.struct(
+                    self.evidence.alias("evidence"), prior.alias("prior"), (1 / (1 + F.exp(-odds))).alias("quality")))
+                .drop("__host", "__path", "__group"))
+
+
+def fit(featured: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Grading:
+    """Fits the classifier and sums up its results over all documents by host and path."""
+    evidence = fitted_evidence(featured, labels, most)
+    good = F.sum(1 / (1 + F.exp(-evidence))).alias("good")
+    paths = stored(featured.groupBy(F.col(HOST).alias("__host"), F.col(PATH).alias("__path"))
+                   .agg(good, F.count("*").alias("n")), "paths")
+    hosts = stored(paths.groupBy("__host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n")), "hosts")
+    mean, host_strength = prior_strength(hosts.select(F.col("host_good").alias("good"), F.col("host_n").alias("n")))
+    groups = stored(
+        paths.join(hosts.withColumnRenamed("__host", "__of"), F.col("__host").eqNullSafe(F.col("__of")))
+        .select("__host", "__path", F.struct("good", "n", "host_good", "host_n").alias("__group")), "groups")
+    return Grading(evidence, groups, mean, host_strength, prior_strength(paths)[1])
+
+
+def measured(documents: DataFrame) -> DataFrame:
+    """Ids, groups and features of the documents, written once."""
+    return stored(with_features(documents).select("doc_id", HOST, PATH, "__features"), "features")
+
+
+def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that are at least ``threshold`` likely to be good.
+
+    Null and empty texts are judged like any other text, by features of nothing.
+    """
+    grading = fit(measured(documents), labels)
+    return (grading.grade(with_features(documents)).where(F.col("__grade").quality >= threshold)
+            .drop("__features", "__grade"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its evidence, prior and quality, and whether it is kept."""
+    documents = measured(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return fit(documents, labels).grade(documents).select(
+        "doc_id", "__grade.*", (F.col("__grade").quality >= THRESHOLD).alias("kept"))
