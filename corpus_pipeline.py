@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiclime.llm import mixing, near_duplicates, private_data, quality, subwords
+from epiclime.llm import document_quality, mixing, near_duplicates, private_data, subwords
 from epiclime.llm.stored import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
-    return quality.good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return document_quality.good_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
