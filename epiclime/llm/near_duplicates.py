@@ -31,6 +31,8 @@ RATE = 20.0
 TOP = 65534
 #: A candidate is ruled out when the threshold is e^12 times less likely than its best estimate.
 LEAST_LOG_LIKELIHOOD = -12.0
+#: Sets of a group that one task compares with as many others.
+BLOCK = 4000
 
 _random = np.random.default_rng(20240607)
 _MULTIPLIERS = (_random.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -148,6 +150,50 @@ def confirmed_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent:
         rows, "u long, v long")
 
 
+def links_between(loose: DataFrame, members: DataFrame, documents: DataFrame, width: int,
+                  percent: int) -> DataFrame:
+    """Links from the ``loose`` nodes of each group to its ``members`` in other components.
+
+    Both have ``main, node, component``.  A task holds one block of each side; an
+    index of the members' shingles gives every overlap without listing pairs, and
+    one link for each component reached is enough.
+    """
+    def find(asked: pa.Table, held: pa.Table) -> pa.Table:
+        out = [[], []]
+        if len(asked) and len(held):
+            sets = [shingle_hashes(x.as_py(), width) for x in held["text"]]
+            sizes = np.array([len(x) for x in sets])
+            shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owners = shingles[order], owners[order]
+            nodes, components = held["node"].to_numpy(), held["component"].to_numpy()
+            for node, component, text in zip(*(asked[c].to_pylist() for c in ("node", "component", "text")),
+                                             strict=True):
+                own = shingle_hashes(text, width)
+                starts, ends = (np.searchsorted(shingles, own, side) for side in ("left", "right"))
+                met = [owners[i:j] for i, j in zip(starts, ends, strict=True) if i < j]
+                both = np.bincount(np.concatenate(met), minlength=len(sets)) if met else np.zeros(len(sets), int)
+                linked = (100 * both >= percent * (len(own) + sizes - both)) & (components != component)
+                for at in np.unique(components[linked], return_index=True)[1]:
+                    out[0].append(node), out[1].append(nodes[linked][at])
+        return pa.table({"u": pa.array(out[0], pa.int64()), "v": pa.array(out[1], pa.int64())})
+
+    # Both sides come from the same tables: new names for their columns keep them apart.
+    members = members.select(*[F.col(c).alias(c) for c in members.columns])
+    texts = lambda: documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
+    many = lambda rows: rows.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    sizes = many(loose).withColumnRenamed("n", "loose_blocks").join(
+        many(members).withColumnRenamed("n", "member_blocks"), "main")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    asked = (loose.join(sizes, "main").select("*", own("loose_blocks").alias("a"))
+             .select("main", "node", "component", "a", each("member_blocks").alias("b")).join(texts(), "node"))
+    held = (members.join(sizes, "main").select("*", own("member_blocks").alias("b"))
+            .select("main", "node", "component", "b", each("loose_blocks").alias("a")).join(texts(), "node"))
+    return (asked.groupBy("main", "a", "b").cogroup(held.groupBy("main", "a", "b"))
+            .applyInArrow(find, "u long, v long"))
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each document (``doc_id, text``; ids are distinct).
 
@@ -155,41 +201,34 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     union; a component is named by its least ``doc_id``.  Documents without
     words (null, empty or blank texts) are linked with nothing.
 
-    Texts with equal sets count once from the start.  In each band bucket every
-    set is first compared with the bucket's least one only, which joins large
-    groups of near copies at a cost that grows with their size.  Then all pairs
-    of a bucket that are still in different components are compared, so that
-    no candidate link is lost however large a bucket is.
+    Texts with equal sets count once from the start.  Each set is first compared
+    with one other only, the least set of a bucket, picked for the most buckets
+    in common; this joins large groups of near copies at a cost that grows with
+    their size.  Sets that share a bucket with a component they don't belong to
+    are then compared with all of it, so that no candidate link is lost however
+    large a bucket is.
     """
     known = stored(sketches(documents, width), "sketches")
-    first_of = known.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    first_of = stored(first_of, "distinct-sets")
+    first_of = stored(known.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node")),
+                      "distinct-sets")
     sets = stored(known.join(first_of.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                   .select(F.col("doc_id").alias("node"), "n_shingles", "registers"), "sets")
     entries = band_entries(sets)
-
     leaders = entries.groupBy("band").agg(F.min("node").alias("u"), F.max("node").alias("last")).where("u < last")
-    shared = (entries.join(leaders, "band").where("node != u")
-              .groupBy("node", "u").agg(F.count("*").alias("bands")))
-    closest = shared.groupBy(F.col("node").alias("v")).agg(
-        F.max_by("u", F.struct("bands", -F.col("u"))).alias("u"))
-    links = stored(confirmed_pairs(closest, documents, width, percent), "near-links")
+    buckets = stored(entries.join(leaders.select("band", "u"), "band"), "buckets")
+
+    closest = (buckets.where("node != u").groupBy("node", "u").agg(F.count("*").alias("bands"))
+               .groupBy(F.col("node").alias("v")).agg(F.max_by("u", F.struct("bands", -F.col("u"))).alias("u")))
+    links = stored(confirmed_pairs(plausible_pairs(closest, sets, percent), documents, width, percent), "near-links")
     grouped = stored(connected_components(links), "near-groups")
 
-    placed = entries.join(grouped, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    held = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = held.groupBy("band").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1").select("band", "main")
-    open_ = stored(placed.join(main, "band"), "open-buckets")
-    others = open_.where("component != main").select(
-        "band", F.col("node").alias("u"), F.col("component").alias("component_u"))
-    across = (others.join(open_, "band")
-              .where("component != component_u AND (component = main OR node > u)")
-              .select(F.least("u", "node").alias("u"), F.greatest("u", "node").alias("v")).distinct())
-    more = confirmed_pairs(stored(plausible_pairs(across, sets, percent), "candidates"),
-                           documents, width, percent)
+    placed = stored(buckets.join(grouped, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component")), "placed")
+    main = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+            .groupBy("band").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("main"),
+                                 F.count("*").alias("parts")).where("parts > 1").select("band", "main"))
+    members = stored(placed.join(main, "band").select("main", "node", "component").distinct(), "open-groups")
+    more = stored(links_between(members.where("component != main"), members, documents, width, percent), "near-links")
     final = stored(connected_components(links.union(more)), "near-groups")
 
     return (known.select("doc_id", "n_shingles", "digest").join(first_of, "digest", "left")
