@@ -71,7 +71,7 @@ def with_successor(documents: DataFrame, blocks: int) -> DataFrame:
     return own.select("block", F.lit(0).alias("guest"), "doc_id", "text").union(guests)
 
 
-def edited_fingerprints(documents: DataFrame, blocks: int) -> DataFrame:
+def edited_fingerprints(documents: DataFrame, tasks: int) -> DataFrame:
     """Each document's fingerprint beside that of an edited copy and of the next document.
 
     The edit puts the start of the next document, by ascending ``doc_id``, in
@@ -104,7 +104,8 @@ def edited_fingerprints(documents: DataFrame, blocks: int) -> DataFrame:
                 [pa.array(values, kind) for values, kind in zip(zip(*out, strict=True), types, strict=True)]
                 if out else [pa.array([], kind) for kind in types], names)
 
-    return (with_successor(documents, blocks).repartition(blocks, "block")
+    # Several small blocks for each task even out what hashing deals it.
+    return (with_successor(documents, 4 * tasks).repartition(tasks, "block")
             .sortWithinPartitions("block", "guest", "doc_id")
             .mapInArrow(rows, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                               "edited_fingerprint string, near_edited double, near_next double"))
