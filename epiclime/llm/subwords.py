@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from math import inf
 
@@ -25,10 +26,23 @@ MODEL = "piece_bpe_32k.model"
 #: The character that stands for a space in pieces.
 SPACE = "▁"
 #: Words whose pieces a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]*")
 
 
+class _Units(dict):
+    """The ids of units of text, as bytes; the first ``REMEMBERED`` short ones stay."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = array("i", self.encode(unit)).tobytes()
+        if len(self) < REMEMBERED and len(unit) < 64:
+            self[unit] = ids
+        return ids
+
+
 class Subwords:
     """The pieces of one SentencePiece model file.
 
@@ -41,16 +55,16 @@ class Subwords:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.pieces, self.bytes = {}, {}
         scores = {}
-        self.text_of = [""] * model.get_piece_size()
+        self.text_of = [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
+                value = int(piece[3:5], 16)
+                self.bytes[value], self.text_of[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.pieces[piece], scores[piece] = i, model.get_score(i)
-                self.text_of[i] = piece.replace(SPACE, " ")
+                self.text_of[i] = piece.replace(SPACE, " ").encode()
         self.unknown = model.unk_id()
-        self.byte_of = {i: value for value, i in self.bytes.items()}
         ranks = all(s <= 0 and s == int(s) for s in scores.values())
         weights = {p: -float(np.log(10.0 - x)) - 2.5 if ranks else x for p, x in scores.items()}
         self.characters = frozenset("".join(weights))
@@ -61,7 +75,7 @@ class Subwords:
         self.automaton.make_automaton()
         # Between such units no piece lies across, so each can be encoded alone.
         self.units = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.known: dict[str, bytes] = {}
+        self.known = _Units(self.viterbi)
 
     def _in_bytes(self, text: str) -> list[int]:
         return [self.bytes.get(x, self.unknown) for x in text.encode()]
@@ -96,25 +110,15 @@ class Subwords:
         out = []
         for i, part in enumerate(text.split(SPACE)):
             if i:
-                out.append(np.array(self._in_bytes(SPACE), np.int32).tobytes())
+                out.append(array("i", self._in_bytes(SPACE)).tobytes())
             part = (" " if not i else "") + part
             part = part.replace(" ", SPACE)
-            for unit in _UNIT.findall(part) if self.units else [part]:
-                ids = self.known.get(unit)
-                if ids is None:
-                    ids = np.array(self.viterbi(unit), np.int32).tobytes()
-                    if len(self.known) < REMEMBERED and len(unit) < 64:
-                        self.known[unit] = ids
-                out.append(ids)
+            out.extend(map(self.known.__getitem__, _UNIT.findall(part) if self.units else [part]))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``encode``'s ids."""
-        ids = ids.tolist()
-        if self.byte_of.keys().isdisjoint(ids):
-            return "".join(map(self.text_of.__getitem__, ids))[1:]
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.text_of[i].encode() for i in ids]
-        return b"".join(parts).decode(errors="replace")[1:]
+        return b"".join(map(self.text_of.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
 def encoded(documents: DataFrame, model_path: str) -> DataFrame:
