@@ -12,7 +12,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.sources.storage import replaceable, shared_dir, table_exists
+from epiclime.sources.storage import replaceable, table_exists
+
+
+def _swap_in(spark: SparkSession, path: str, partition_by: str | None, number: int) -> DataFrame:
+    """Writes the prepared rows of merge ``number`` over the table, or its partitions, and records it."""
+    prepared = spark.read.parquet(f"{path}_next/{number % 2}")
+    writer = prepared.write.mode("overwrite")
+    if partition_by:
+        writer = (prepared.hint("rebalance", partition_by).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by))
+    writer.parquet(path)
+    _record(spark, path, number, done=True)
+    return prepared
+
+
+def _record(spark: SparkSession, path: str, number: int, done: bool) -> None:
+    spark.createDataFrame([(number, done)], "number long, done boolean").repartition(1).write.mode(
+        "append").parquet(f"{path}_merges")
+
+
+def finish_merge(spark: SparkSession, path: str, partition_by: str | None = None) -> int:
+    """Completes a merge that was stopped while it replaced stored rows; returns the number of merges so far.
+
+    A merge first writes its rows beside the table and records them as ready, so
+    whatever the stop left of the old rows can be replaced again.
+    """
+    if not table_exists(spark, f"{path}_merges"):
+        return 0
+    last = spark.read.parquet(f"{path}_merges").agg(F.max(F.struct("number", "done")).alias("m")).first().m
+    if not last.done:
+        _swap_in(spark, path, partition_by, last.number)
+    return last.number
+
+
+def replace_safely(merged: DataFrame, path: str, number: int, partition_by: str | None = None) -> DataFrame:
+    """Replaces the table at ``path`` (with ``partition_by``, the partitions in ``merged``) as merge ``number``.
+
+    ``merged`` may read the table.  Returns the stored table.
+    """
+    spark = merged.sparkSession
+    merged.write.mode("overwrite").parquet(f"{path}_next/{number % 2}")
+    _record(spark, path, number, done=False)
+    prepared = _swap_in(spark, path, partition_by, number)
+    return spark.read.schema(prepared.schema).parquet(path)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
@@ -42,11 +85,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     driver, so the partition column must have a bounded number of values
     (such as calendar months).  Without it the whole table is merged.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the table (or its touched partitions) is replaced, so the write never reads
-    the files it overwrites.  Returns the stored table.
+    The merged rows are written beside the table before it (or its touched
+    partitions) is replaced, so the write never reads the files it overwrites
+    and a merge stopped midway is completed by the next.  Returns the stored table.
     """
-    shared_dir(spark)
     if not replaceable(spark, path):
         raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
     cols = list(columns)
@@ -56,6 +98,7 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     if partition_by and partition_by not in group_keys:
         group_keys.append(partition_by)
     updates = updates.select(*cols)
+    merges = finish_merge(spark, path, partition_by)
     exists = table_exists(spark, path)
     if exists:
         # Merging reads the updates twice (the touched keys or partitions,
@@ -74,17 +117,13 @@ def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[
                 affected = stored.join(touched_keys, keys, "left_semi")
                 merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
                 merged = untouched.unionByName(merged.select(*cols))
-            merged = merged.select(*cols).checkpoint(eager=True)
         else:
-            merged = latest_per_key(updates, group_keys, order, payload).select(*cols)
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-        writer.parquet(path)
+            merged = latest_per_key(updates, group_keys, order, payload)
+        stored = replace_safely(merged.select(*cols), path, merges + 1, partition_by)
     finally:
         if exists:
             updates.unpersist()
-    return spark.read.parquet(path).select(*cols)
+    return stored.select(*cols)
 
 
 def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
@@ -96,15 +135,13 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     updates leaves the table unchanged, which makes this safe inside a
     ``foreachBatch`` that Spark may run again after a failure.
     """
-    shared_dir(spark)  # the merge is checkpointed to the shared folder
     if not replaceable(spark, path):
         raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
     updates = updates.select(*columns)
+    merges = finish_merge(spark, path)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*columns)
         merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     else:
         merged = updates
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_safely(merged, path, merges + 1)

@@ -1,12 +1,10 @@
-"""Landing marks: how far a repeated batch job has processed its input.
-
-A mark table is a small append-only Parquet table of ``(mark, version)``
-rows, the mark being a landing time in epoch microseconds; the greatest mark
-is the last committed run.  A run reads only rows landed after that mark and
-up to its own, does its work, and commits by appending its mark.  A run
-stopped before its commit leaves the old mark in place, so the next run takes
-the same rows again.  Marks are computed and compared inside Spark as epoch
-microseconds, so they never depend on a time zone.
+"""Landing marks: which files a repeated batch job has processed.
+
+A mark table lists the files taken so far, each by its path and landing time,
+with the number of the run that took them.  A run takes the files that are not
+listed, whenever they landed, does its work, and commits by appending its files
+as one more part of the table.  A run stopped before its commit leaves the table
+as it was, so the next run takes the same files again.
 """
 
 from __future__ import annotations
@@ -16,49 +14,63 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.sources.storage import table_exists
+from epiclime.sources.storage import shared_dir, table_exists
 
 
 def to_micros(value) -> int | None:
-    """A mark as epoch microseconds; a ``datetime`` is read the way Spark reads it."""
+    """A landing time as epoch microseconds; a ``datetime`` is read the way Spark reads it."""
     if value is None or isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):
         return int(round(value.timestamp() * 1_000_000))
-    raise TypeError(f"not a landing mark: {value!r}")
+    raise TypeError(f"not a landing time: {value!r}")
 
 
-def last_mark(spark: SparkSession, marks_path: str) -> tuple[int | None, str | None]:
-    """``(mark, version)`` of the last committed run, or ``(None, None)``."""
+def last_run(spark: SparkSession, marks_path: str) -> int:
+    """Number of the last committed run, 0 before the first."""
     if not table_exists(spark, marks_path):
-        return None, None
-    row = spark.read.parquet(marks_path).agg(
-        F.max(F.struct("mark", "version")).alias("m")).first()
-    if row is None or row.m is None:
-        return None, None
-    return row.m.mark, row.m.version
+        return 0
+    return spark.read.parquet(marks_path).agg(F.max("run")).first()[0] or 0
 
 
-def commit_mark(spark: SparkSession, marks_path: str, mark: int, version: str = "") -> None:
-    """Records that every row landed up to ``mark`` (epoch microseconds) is processed."""
-    spark.createDataFrame([(mark, version)], "mark long, version string").write.mode(
-        "append").parquet(marks_path)
+def latest_landing(*tables: DataFrame) -> int | None:
+    """The greatest landing time over the given tables, in epoch microseconds."""
+    latest = [t.agg(F.unix_micros(F.max("landed_at"))).first()[0] for t in tables]
+    return max((m for m in latest if m is not None), default=None)
 
 
-def latest_landing(*tables: DataFrame, column: str = "landed_at") -> int | None:
-    """The greatest landing time over the given tables, in epoch microseconds."""
-    parts = [t.select(F.max(F.unix_micros(column)).alias("m")) for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.agg(F.max("m")).first()[0]
-
-
-def landed_between(df: DataFrame, after: int | None, upto: int,
-                   column: str = "landed_at") -> DataFrame:
-    """Rows landed after ``after`` (all rows when it is None) and up to ``upto``."""
-    landed = F.unix_micros(column)
-    cond = landed <= F.lit(upto)
-    if after is not None:
-        cond = cond & (landed > F.lit(after))
-    return df.where(cond)
+def new_files(df: DataFrame, marks_path: str, upto: int, table: str = "rows") -> DataFrame:
+    """``table, source_path, landed_at`` of the files landed up to ``upto`` that no committed run took.
+
+    The list is checkpointed, so the rows read and the files committed are the
+    same even if more files land meanwhile.  Rows without a ``source_path``
+    column are told apart by landing time alone.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    path = F.col("source_path") if "source_path" in df.columns else F.lit("")
+    files = (df.where(F.col("landed_at") <= F.timestamp_micros(F.lit(upto)))
+             .select(F.lit(table).alias("table"), path.alias("source_path"), "landed_at").distinct())
+    if table_exists(spark, marks_path):
+        taken = spark.read.parquet(marks_path).drop("run")
+        files = files.join(taken, ["table", "source_path", "landed_at"], "left_anti")
+    return files.checkpoint(eager=True)
+
+
+def rows_of(df: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``df`` that came in ``files``.
+
+    The oldest landing time among them is compared with the bare column, so the
+    scan skips row groups that landed before.
+    """
+    oldest = files.agg(F.unix_micros(F.min("landed_at"))).first()[0]
+    if oldest is None:
+        return df.where(F.lit(False))
+    keys = [c for c in ("source_path", "landed_at") if c in df.columns]
+    recent = df.where(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
+    return recent.join(files.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
+
+
+def commit_mark(spark: SparkSession, marks_path: str, files: DataFrame, run: int) -> None:
+    """Records that ``run`` processed ``files``; they are written as one file, so all or none count."""
+    files.withColumn("run", F.lit(run).cast("long")).repartition(1).write.mode("append").parquet(marks_path)

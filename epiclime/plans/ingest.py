@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiclime.operators.cleaning import WEATHER_READINGS
-from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
 from epiclime.sources.api import fetch_failures, ingest_latest_payloads, latest_successful_requests
-from epiclime.sources.storage import sink_csv_by_year, sink_parquet, zone_path, zone_root
+from epiclime.sources.storage import (
+    shared_dir,
+    sink_csv_by_year,
+    sink_parquet,
+    table_exists,
+    zone_path,
+    zone_root,
+)
 from epiclime.sources.tables import read_payloads
 
 INGEST_COLUMNS = ("point_id", "year", "date", *WEATHER_READINGS, "request_id")
@@ -43,9 +49,8 @@ def read_weather_rows(spark: SparkSession, path: str, empty: DataFrame) -> DataF
 def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turns the latest successful API response per point and year into daily rows.
 
-    A run looks at the requests made since its last run: only the years they
-    asked for are rebuilt, from the latest successful response of each point
-    in those years, and written as CSV per year under ``raw/weather_api``
+    A run rebuilds only the years in which some point's latest successful
+    response is one that no earlier run stored, whenever it was requested, and written as CSV per year under ``raw/weather_api``
     (other years' files stay as they are).  The failed requests go to
     ``raw/weather_api_failures``.  Returns the stored rows of the chosen
     responses.
@@ -55,21 +60,22 @@ def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = zone_path(root, "raw", "weather_api")
     sink_parquet(fetch_failures(payloads), zone_path(root, "raw", "weather_api_failures"))
     marks_path = f"{path}_request_marks"
-    last, _ = last_mark(spark, marks_path)
-    upto = latest_landing(payloads, column="requested_at")
-    if upto is not None and (last is None or upto > last):
-        asked = landed_between(payloads, last, upto, column="requested_at")
-        # One value per calendar year asked for: a bounded list.
-        years = [r.year for r in asked.select("year").distinct().collect()]
-        rows = ingest_latest_payloads(payloads.where(F.col("year").isin(years)))
-        stored = write_weather_rows(rows, path)
-        commit_mark(spark, marks_path, upto)
+    chosen = latest_successful_requests(payloads)
+    fresh = payloads.select("request_id", "year").join(chosen, "request_id", "left_semi")
+    shared_dir(spark)  # the list of new responses is checkpointed there
+    if table_exists(spark, marks_path):
+        fresh = fresh.join(spark.read.parquet(marks_path), "request_id", "left_anti")
+    fresh = fresh.checkpoint(eager=True)
+    # One value per calendar year asked for: a bounded list.
+    years = [r.year for r in fresh.select("year").distinct().collect()]
+    if years:
+        stored = write_weather_rows(ingest_latest_payloads(payloads.where(F.col("year").isin(years))), path)
+        fresh.select("request_id").repartition(1).write.mode("append").parquet(marks_path)
     else:
         stored = read_weather_rows(spark, path, ingest_latest_payloads(payloads.limit(0)))
     # A year whose newest responses hold no day keeps its old files (a
     # partition overwrite cannot empty it); serving only the chosen
     # responses' rows keeps those out.
-    chosen = latest_successful_requests(payloads)
     return stored.join(chosen, "request_id", "left_semi").select(*INGEST_COLUMNS)
 
 

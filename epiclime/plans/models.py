@@ -131,7 +131,7 @@ def regression_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = predictions(annual_table(spark, tables_dir))
     path = zone_path(zone_root(spark, tables_dir), "refined", ML_FOLDER, "predictions")
     sink_parquet(result.repartition(1, "model_name"), path, partition_by=["model_name"])
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(result.schema).parquet(path)
     return stored.select("model_name", "year", "temperature", "actual", "predicted",
                          "predicted_rounded", "rmse", "r2")
 
@@ -199,7 +199,7 @@ def regression_reports(spark: SparkSession, tables_dir: str,
     finally:
         annual.unpersist()
     return as_long_form({
-        "predictions": spark.read.parquet(pred_path),
+        "predictions": spark.read.schema(preds.schema).parquet(pred_path),
         "temperature_scenarios": spark.read.parquet(scen_path),
         "model_summary": spark.read.parquet(summary_path),
     })

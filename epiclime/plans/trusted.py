@@ -22,7 +22,7 @@ from epiclime.operators.cleaning import (
     trusted_weather,
 )
 from epiclime.operators.latest import latest_per_key, merge_latest
-from epiclime.operators.marks import commit_mark, landed_between, last_mark, latest_landing
+from epiclime.operators.marks import commit_mark, last_run, latest_landing, new_files, rows_of
 from epiclime.sources.storage import (
     replaceable,
     sink_parquet,
@@ -40,25 +40,26 @@ TRUSTED_WEATHER_COLUMNS = ("point_id", "date", "year", "tavg", "tmin", "tmax", "
 
 def append_new_rows(raw: DataFrame, path: str, transform=lambda df: df,
                     partition_by: list[str] | None = None) -> DataFrame:
-    """Appends ``transform`` of the raw rows landed since the previous run to ``path``.
+    """Appends ``transform`` of the raw rows in files that no earlier run took to ``path``.
 
-    A run takes the rows landed after the last committed mark, writes their
-    transformed form into a folder named after that mark, then commits its own
-    mark.  A run repeated before its commit rewrites the same folder, so no
-    row is ever written twice; the first run takes every row.  Returns the
-    whole stored table (the ``after`` folder level reads as a column).
+    A run writes the transformed rows into a folder named after its number, then
+    commits its files.  A run repeated before its commit rewrites the same
+    folder, so no row is ever written twice.  Returns the whole stored table
+    (the ``run`` folder level reads as a column).
     """
     spark = raw.sparkSession
     if not replaceable(spark, path):
         raise ValueError(f"{path} holds files that are not a Parquet table; not appending to it")
     marks_path = f"{path}_landing_marks"
-    last, _ = last_mark(spark, marks_path)
     upto = latest_landing(raw)
-    if upto is not None and (last is None or upto > last):
-        after = "start" if last is None else str(last)
-        sink_parquet(transform(landed_between(raw, last, upto)), f"{path}/after={after}",
-                     partition_by=partition_by)
-        commit_mark(spark, marks_path, upto)
+    files = None if upto is None else new_files(raw, marks_path, upto)
+    if files is not None and not files.isEmpty():
+        run = last_run(spark, marks_path) + 1
+        rows = transform(rows_of(raw, files))
+        if partition_by:  # few files for each partition, and large partitions split
+            rows = rows.hint("rebalance", *partition_by)
+        sink_parquet(rows, f"{path}/run={run}", partition_by=partition_by)
+        commit_mark(spark, marks_path, files, run)
     if not table_exists(spark, path):  # nothing has landed yet
         return transform(raw)
     return spark.read.parquet(path)
@@ -161,21 +162,21 @@ def upsert_patients(spark: SparkSession, updates: DataFrame, path: str) -> DataF
 
 def upsert_new_rows(spark: SparkSession, raw: DataFrame, path: str, versions, upsert,
                     columns: list[str]) -> DataFrame:
-    """Merges the raw rows landed since the last run into the table at ``path``.
+    """Merges the raw rows in files that no earlier run took into the table at ``path``.
 
-    The first run takes every row.  Each run commits its landing mark after
-    the merge; the merge is idempotent, so a run stopped before its commit is
-    simply repeated by the next one.  Returns the stored table.
+    Each run commits its files after the merge; the merge is idempotent, so a
+    run stopped before its commit is simply repeated by the next one.  Returns
+    the stored table.
     """
     marks_path = f"{path}_landing_marks"
-    last, _ = last_mark(spark, marks_path)
     upto = latest_landing(raw)
-    if upto is None or (last is not None and upto <= last):
+    files = None if upto is None else new_files(raw, marks_path, upto)
+    if files is None or files.isEmpty():
         if table_exists(spark, path):
             return spark.read.parquet(path).select(*columns)
         return versions(raw).select(*columns)
-    stored = upsert(spark, versions(landed_between(raw, last, upto)), path)
-    commit_mark(spark, marks_path, upto)
+    stored = upsert(spark, versions(rows_of(raw, files)), path)
+    commit_mark(spark, marks_path, files, last_run(spark, marks_path) + 1)
     return stored
 
 

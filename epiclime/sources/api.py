@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiclime.functions import parse_lenient_date
 from epiclime.operators.cleaning import WEATHER_READINGS
 
 PAYLOAD_SCHEMA = T.StructType([
@@ -130,7 +131,7 @@ def payload_rows(responses: DataFrame) -> DataFrame:
     return exploded.select(
         "point_id",
         F.col("year").cast("int").alias("year"),
-        F.col("date").try_cast("date").alias("date"),
+        parse_lenient_date(F.col("date")).alias("date"),
         *WEATHER_READINGS,
         F.col("request_id").cast("bigint").alias("request_id"),
     )

@@ -46,15 +46,11 @@ def shared_dir(spark: SparkSession) -> str:
 def zone_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     """Root of the raw, trusted and refined zones.
 
-    ``epiclime.zone.root`` names it when set, and is used as given.
-    Otherwise the zones sit in the shared folder, in a sub-folder named after
-    the input folder, so that runs over different inputs never overwrite each
-    other's tables.
+    The zones sit under ``epiclime.zone.root`` when that is set, else in the
+    shared folder.  Each input folder has a sub-folder of its own there, so that
+    runs over different inputs never share tables or landing marks.
     """
-    root = spark.conf.get(ZONE_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    root = f"{shared_dir(spark)}/zones"
+    root = (spark.conf.get(ZONE_ROOT_CONF, None) or f"{shared_dir(spark)}/zones").rstrip("/")
     if tables_dir is not None:
         tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
         root = f"{root}/{tag}"
@@ -132,6 +128,7 @@ def sink_csv_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("escape", '"')
         .partitionBy(year_col)
         .csv(path)
     )

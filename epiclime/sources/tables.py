@@ -48,20 +48,24 @@ def read_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_csv_dir(spark: SparkSession, path: str, glob: str | None = None,
-                 recursive: bool = False) -> DataFrame:
+                 recursive: bool = False, multi_line: bool = False) -> DataFrame:
     """Headed CSV files of a folder as one all-string table.
 
     Column names come from each file's header and are checked against it
     (``enforceSchema=False``), so a file with reordered headers fails instead of
     being misread by position.  Edge spaces in fields are kept: `` High`` is
     not ``High``.  ``glob`` keeps only matching file names, for
-    example ``*.csv``; ``recursive`` also reads nested folders.
+    example ``*.csv``; ``recursive`` also reads nested folders.  Quotes inside a
+    field are doubled.  ``multi_line`` allows line breaks inside quoted fields,
+    at the price of one task per file.
     """
     reader = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -89,7 +93,7 @@ def land_csv_uploads(spark: SparkSession, src: str, dst: str, glob: str = "*.csv
         raise ValueError(f"{dst} holds files that are not a landed dataset; not replacing it")
     rows = read_csv_dir(spark, src, glob=glob, recursive=True).withColumn(
         "source_path", F.col("_metadata.file_path"))
-    (rows.write.mode("overwrite").option("header", True)
+    (rows.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(dst))
     return read_csv_dir(spark, dst)

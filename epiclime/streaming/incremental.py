@@ -1,13 +1,13 @@
 """Incremental refresh of the annual table from newly landed rows.
 
-Each run reads only the case and weather rows that landed after the previous
-run's mark, reduces them to per-year partial sums, adds those to the stored
-per-year state and merges the changed years into the stored annual table.
+Each run reads only the case and weather rows of files that no earlier run took,
+reduces them to per-year partial sums, adds those to the stored per-year state
+and writes the whole annual table, one row per year, from that state.
 Means are kept as a sum and a count, so adding new readings is exact.
 
-A run commits by appending one row to a small mark table *after* its state
-and table are written.  A run stopped midway leaves the old mark in place, so
-the next run starts from the same rows again and never counts a row twice.
+A run commits its files *after* its state and table are written.  A run stopped
+midway leaves the old state in force, so the next run takes the same files
+again, never counts a row twice and writes every year.
 """
 
 from __future__ import annotations
@@ -17,17 +17,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.operators.latest import replace_rows
 from epiclime.operators.marks import (
     commit_mark,
-    landed_between,
-    last_mark,
+    last_run,
     latest_landing,
+    new_files,
+    rows_of,
     to_micros,
 )
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.plans.annual import ANNUAL_COLUMNS, case_side, reading_side
-from epiclime.sources.storage import table_exists, zone_path, zone_root
+from epiclime.sources.storage import sink_parquet, table_exists, zone_path, zone_root
 from epiclime.sources.tables import read_cases, read_weather
 
 log = logging.getLogger(__name__)
@@ -54,26 +54,26 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
     """
     marks_path = f"{root}/_landing_marks"
     table_path = f"{root}/annual"
-    last, version = last_mark(spark, marks_path)
+    last = last_run(spark, marks_path)
     upto = to_micros(upto) if upto is not None else latest_landing(cases, weather)
-    if upto is None or (last is not None and upto <= last):
-        log.info("nothing landed after %s", last)
+    files = None
+    if upto is not None:
+        files = {name: new_files(df, marks_path, upto, name) for name, df in (("cases", cases), ("weather", weather))}
+    if files is None or all(f.isEmpty() for f in files.values()):
+        log.info("nothing new after run %s", last)
         return spark.read.parquet(table_path) if table_exists(spark, table_path) else None
 
-    def landed(df: DataFrame) -> DataFrame:
-        return landed_between(df, last, upto)
-
-    new_cases = outcome_counts(case_side(landed(cases)), ["year"], ANNUAL_RULES)
-    readings = reading_side(landed(weather)).where(F.col("year").isNotNull())
+    new_cases = outcome_counts(case_side(rows_of(cases, files["cases"])), ["year"], ANNUAL_RULES)
+    readings = reading_side(rows_of(weather, files["weather"])).where(F.col("year").isNotNull())
     new_weather = readings.groupBy("year").agg(
         F.sum("tavg").alias("tavg_sum"), F.count("tavg").alias("tavg_count"),
         F.count(F.lit(1)).alias("rows"))
 
     old_cases = old_weather = None
-    if version is not None:
-        old_cases = spark.read.parquet(f"{root}/state/{version}/cases")
-        old_weather = spark.read.parquet(f"{root}/state/{version}/weather")
-    new_version = f"v{upto}"
+    if last:
+        old_cases = spark.read.parquet(f"{root}/state/v{last}/cases")
+        old_weather = spark.read.parquet(f"{root}/state/v{last}/weather")
+    new_version = f"v{last + 1}"
     case_state = _add(old_cases, new_cases, _CASE_STATE)
     weather_state = _add(old_weather, new_weather, _WEATHER_STATE)
     case_state.write.mode("overwrite").parquet(f"{root}/state/{new_version}/cases")
@@ -81,14 +81,13 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
 
     case_state = spark.read.parquet(f"{root}/state/{new_version}/cases")
     weather_state = spark.read.parquet(f"{root}/state/{new_version}/weather")
-    changed = new_cases.select("year").unionByName(new_weather.select("year")).distinct()
-    annual = case_state.join(weather_state, "year", "inner").join(changed, "year", "left_semi")
+    annual = case_state.join(weather_state, "year", "inner")
     annual = annual.select(
         "year", *OUTCOME_COLUMNS,
         F.try_divide(F.col("tavg_sum"), F.col("tavg_count").cast("double")).alias("avg_temp"))
-    stored = replace_rows(spark, annual, table_path, ["year"], list(ANNUAL_COLUMNS))
-    commit_mark(spark, marks_path, upto, new_version)
-    return stored
+    sink_parquet(annual.select(*ANNUAL_COLUMNS), table_path)
+    commit_mark(spark, marks_path, files["cases"].unionByName(files["weather"]), last + 1)
+    return spark.read.schema(annual.schema).parquet(table_path)
 
 
 def incremental_annual_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,7 +158,6 @@ def test_landing_refuses_to_replace_other_files(spark, tmp_path):
 
 
 def test_ingest_rerun_rebuilds_only_the_years_asked_for(spark, tmp_path):
-    from epiclime.operators.marks import latest_landing
     from epiclime.plans import ingest
 
     # Made up for the test: two years fetched once, then 2022 fetched again.
@@ -171,7 +170,6 @@ def test_ingest_rerun_rebuilds_only_the_years_asked_for(spark, tmp_path):
     first = [(1, "P1", 2021, dt.datetime(2022, 1, 1), 200, body("2021-01-01", 1.0), None),
              (2, "P1", 2022, dt.datetime(2023, 1, 1), 200, body("2022-01-01", 2.0), None)]
     again = first + [(3, "P1", 2022, dt.datetime(2023, 2, 1), 200, body("2022-01-01", 5.0), None)]
-    assert latest_landing(spark.createDataFrame(again, schema), column="requested_at") > 0
     folder = tmp_path / "tables"
     folder.mkdir()
     spark.createDataFrame(first, schema).write.parquet(str(folder / "weather_payloads.parquet"))
