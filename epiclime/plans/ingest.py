@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiclime.operators.cleaning import WEATHER_READINGS
+from epiclime.operators.outcomes import ANNUAL_RULES
+from epiclime.plans.annual import yearly_outcomes
 from epiclime.sources.api import fetch_failures, ingest_latest_payloads, latest_successful_requests
 from epiclime.sources.storage import (
     shared_dir,
@@ -16,7 +18,7 @@ from epiclime.sources.storage import (
     zone_path,
     zone_root,
 )
-from epiclime.sources.tables import read_payloads
+from epiclime.sources.tables import read_cases, read_payloads
 
 INGEST_COLUMNS = ("point_id", "year", "date", *WEATHER_READINGS, "request_id")
 
@@ -50,14 +52,14 @@ def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turns the latest successful API response per point and year into daily rows.
 
     A run rebuilds only the years in which some point's latest successful
-    response is one that no earlier run stored, whenever it was requested, and written as CSV per year under ``raw/weather_api``
+    response is one that no earlier run stored, whenever it was requested, and written as CSV per year under ``raw/weather``
     (other years' files stay as they are).  The failed requests go to
     ``raw/weather_api_failures``.  Returns the stored rows of the chosen
     responses.
     """
     payloads = read_payloads(spark, tables_dir)
     root = zone_root(spark, tables_dir)
-    path = zone_path(root, "raw", "weather_api")
+    path = zone_path(root, "raw", "weather")
     sink_parquet(fetch_failures(payloads), zone_path(root, "raw", "weather_api_failures"))
     marks_path = f"{path}_request_marks"
     chosen = latest_successful_requests(payloads)
@@ -79,6 +81,19 @@ def weather_fetch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(chosen, "request_id", "left_semi").select(*INGEST_COLUMNS)
 
 
+def ingested_weather_annual_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The annual table from start to end: API responses to raw files, joined with the case rows.
+
+    The weather side is read from the files that ``weather_fetch_ingest`` keeps.
+    """
+    weather = weather_fetch_ingest(spark, tables_dir).select(
+        F.col("date").cast("string").alias("date"), F.col("tavg").cast("string").alias("tavg"))
+    annual = yearly_outcomes(read_cases(spark, tables_dir), weather, ANNUAL_RULES)
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "annual_from_api")
+    sink_parquet(annual, path)
+    return spark.read.schema(annual.schema).parquet(path)
+
+
 def weather_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points and years whose requests never returned a successful response."""
     return fetch_failures(read_payloads(spark, tables_dir))
@@ -89,4 +104,4 @@ def ingested_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_latest_payloads(read_payloads(spark, tables_dir)).select(*INGEST_COLUMNS)
 
 
-__all__ = ["weather_fetch_ingest", "weather_fetch_failures", "ingested_rows"]
+__all__ = ["ingested_rows", "ingested_weather_annual_outcomes", "weather_fetch_failures", "weather_fetch_ingest"]

@@ -176,21 +176,15 @@ def region_name_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(cases: DataFrame) -> DataFrame:
     """Groups of case rows identical in every column, with their number of copies.
 
-    A first pass counts a 64-bit hash of each whole row, shuffling only the
-    hash; only rows whose hash occurs more than once are then grouped exactly on
-    all columns.  A hash collision can only add candidates, never hide a
-    duplicate, and the exact grouping removes false ones.
+    Rows are told apart by the four columns returned and a SHA-256 digest of the
+    whole row as JSON, where a null column is missing and so differs from any
+    text.  One scan; repeats collapse before the shuffle, which is narrow.
     """
-    cols = cases.columns
-    # Identical rows always share a hash; rows that merely collide are
-    # separated by the exact grouping below.
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    hashed = cases.withColumn("_h", row_hash)
-    repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") > 1).select(
-        "Patient_ID", "Date_of_Infection", "source_path", "landed_at", "copies")
+    whole = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c)
+                       for c, kind in cases.dtypes])
+    shown = ["Patient_ID", "Date_of_Infection", "source_path", "landed_at"]
+    return (cases.groupBy(*shown, F.sha2(F.to_json(whole), 256).alias("row_digest"))
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select(*shown, "copies"))
 
 
 def case_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

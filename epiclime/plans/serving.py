@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from epiclime.plans.annual import (
     ANNUAL_COLUMNS,
     MULTIYEAR_TABLE,
+    annual_outcomes,
     annual_table,
     multiyear_outcomes,
 )
 from epiclime.sources.storage import register_table, table_exists, zone_path, zone_root
+from epiclime.sources.tables import sql_over_view
 
 
 def annual_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -76,3 +78,19 @@ def predictions_by_year(spark: SparkSession, tables_dir: str,
                         year: int | None = None) -> DataFrame:
     """Lookup of annual rows by an optional year, each as a JSON object."""
     return rows_as_json(annual_table(spark, tables_dir), year)
+
+
+YEARLY_CHANGES = """
+SELECT year, lag(year) OVER w AS previous_year, total_cases,
+       total_cases - lag(total_cases) OVER w AS cases_change,
+       hospitalized_cases - lag(hospitalized_cases) OVER w AS hospitalized_change,
+       severe_cases - lag(severe_cases) OVER w AS severe_change,
+       icu_cases - lag(icu_cases) OVER w AS icu_change,
+       avg_temp, avg_temp - lag(avg_temp) OVER w AS temp_change
+FROM covid_climate WINDOW w AS (ORDER BY year)
+"""
+
+
+def year_over_year_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How counts and mean temperature changed since the year before, in SQL over the stored annual table."""
+    return sql_over_view(annual_outcomes(spark, tables_dir), "covid_climate", YEARLY_CHANGES)

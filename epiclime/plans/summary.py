@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.functions import percent_double
+from epiclime.operators.cleaning import dated_cases
 from epiclime.operators.outcomes import regional_counts, regional_rates
 from epiclime.plans.annual import (
     REGIONAL_TABLE,
@@ -98,3 +100,15 @@ def region_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_year.join(weather_years, "year", "left_semi").select(
         "year", "total_cases", "regional_cases",
         (F.col("total_cases") - F.col("regional_cases")).alias("unassigned"))
+
+
+def vaccination_outcomes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hospitalization and ICU rates per infection year, vaccination status and doses, as written in the rows."""
+    dated = dated_cases(read_cases(spark, tables_dir).select(
+        "Patient_ID", "Date_of_Infection", "Vaccination_Status", "Doses_Received", "Hospitalized", "ICU_Admission"))
+    counts = dated.groupBy(F.year("infection_date").alias("year"), "Vaccination_Status", "Doses_Received").agg(
+        F.count("Patient_ID").alias("total_cases"),
+        F.count_if(F.col("Hospitalized") == "Yes").alias("hospitalized"),
+        F.count_if(F.col("ICU_Admission") == "Yes").alias("icu"))
+    return counts.withColumns({"pct_hospitalized": percent_double("hospitalized", "total_cases"),
+                               "pct_icu": percent_double("icu", "total_cases")})

@@ -40,7 +40,8 @@ def test_zone_refresh_runs_every_step_in_order(spark, sf001):
     log = zones.zone_refresh_run(spark, sf001).orderBy("ordinal").collect()
     assert [r.step for r in log] == list(zones.STEP_NAMES)
     assert "annual_outcomes" in zones.STEP_NAMES and "multiyear_outcomes" in zones.STEP_NAMES
-    assert all(r.row_count >= 0 for r in log)
+    empty = {r.step for r in log if not r.row_count}
+    assert empty <= {"weather_fetch_failures"}
 
 
 def test_one_pass_yearly_tables_equal_the_separate_jobs(spark, odd):
