@@ -110,12 +110,22 @@ def band_entries(sets: DataFrame) -> DataFrame:
 
 def _joined(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """``pairs`` (``u, v``) with the columns of both sets, as ``<column>_u`` and ``<column>_v``."""
-    for side in "uv":
+    for side in "vu":  # the pairs come grouped by v
         pairs = pairs.join(sets.select(
             F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
     return pairs
 
 
+def _with_texts(rows: DataFrame, node: str, documents: DataFrame) -> DataFrame:
+    """``rows`` with the ``text``, in UTF-8, of the document that column ``node`` names.
+
+    ``rows`` are stored ones: the planner knows their size, and where they are few
+    it sends them to the texts instead of moving all texts.
+    """
+    texts = documents.select(F.col("doc_id").alias(node), F.col("text").cast("binary").alias("text"))
+    return rows.join(texts, node)
+
+
 def plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose registers leave room for the threshold."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +145,10 @@ def plausible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def confirmed_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+    """The pairs whose full shingle sets reach the threshold.
+
+    Only texts of the pairs meet, at their ``u``, which many pairs may share.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -145,9 +158,11 @@ def confirmed_pairs(pairs: DataFrame, documents: DataFrame, width: int, percent:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
-    return _joined(pairs, texts, "text").select("u", "v", "text_u", "text_v").mapInArrow(
-        rows, "u long, v long")
+    pairs = stored(pairs, "pairs")
+    leaders = stored(pairs.select("u").distinct(), "leaders")
+    first = _with_texts(leaders, "u", documents).withColumnRenamed("text", "text_u")
+    second = _with_texts(pairs, "v", documents).withColumnRenamed("text", "text_v")
+    return second.join(first, "u").select("u", "v", "text_u", "text_v").mapInArrow(rows, "u long, v long")
 
 
 def links_between(loose: DataFrame, members: DataFrame, documents: DataFrame, width: int,
@@ -180,16 +195,18 @@ def links_between(loose: DataFrame, members: DataFrame, documents: DataFrame, wi
 
     # Both sides come from the same tables: new names for their columns keep them apart.
     members = members.select(*[F.col(c).alias(c) for c in members.columns])
-    texts = lambda: documents.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
     many = lambda rows: rows.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
     sizes = many(loose).withColumnRenamed("n", "loose_blocks").join(
         many(members).withColumnRenamed("n", "member_blocks"), "main")
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
     each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    asked = (loose.join(sizes, "main").select("*", own("loose_blocks").alias("a"))
-             .select("main", "node", "component", "a", each("member_blocks").alias("b")).join(texts(), "node"))
-    held = (members.join(sizes, "main").select("*", own("member_blocks").alias("b"))
-            .select("main", "node", "component", "b", each("loose_blocks").alias("a")).join(texts(), "node"))
+    asked = stored(
+        loose.join(sizes, "main").select("*", own("loose_blocks").alias("a"))
+        .select("main", "node", "component", "a", each("member_blocks").alias("b")), "asked")
+    held = stored(
+        members.join(sizes, "main").select("*", own("member_blocks").alias("b"))
+        .select("main", "node", "component", "b", each("loose_blocks").alias("a")), "held")
+    asked, held = (_with_texts(side, "node", documents) for side in (asked, held))
     return (asked.groupBy("main", "a", "b").cogroup(held.groupBy("main", "a", "b"))
             .applyInArrow(find, "u long, v long"))
 
