@@ -39,7 +39,9 @@ def shuffle_into_shards(records: DataFrame, shards: int, key: str = "doc_id", se
         scattered.groupBy("bucket").count().select(
             "bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("start")),
         "bucket-starts")
-    full = (scattered.repartition(buckets, "bucket")
+    # In a fixed order, a task that is run again after a lost executor deals its buckets as before.
+    order = F.xxhash64(*[F.col("record")[c] for c, kind in records.dtypes if c in names and "map<" not in kind])
+    full = (scattered.repartition(buckets, "bucket").sortWithinPartitions("bucket", order)
             .groupBy("bucket").agg(F.collect_list("record").alias("records"))
             .join(starts, "bucket")
             .select("start", F.shuffle("records", seed).alias("records")))

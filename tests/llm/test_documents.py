@@ -22,6 +22,16 @@ def test_shards_hold_every_row_once_and_differ_by_one(spark):
     assert [r.doc_id for r in placed] != sorted(r.doc_id for r in placed)
 
 
+def test_shards_do_not_depend_on_the_order_of_rows(spark):
+    docs = spark.createDataFrame([row(i, prose(i, 30)) for i in range(200)], DOCUMENTS)
+
+    def placed(rows):
+        return {r.doc_id: (r.shard, r.slot)
+                for r in sharding.shuffle_into_shards(rows, 4, bucket_bytes=5000).collect()}
+
+    assert placed(docs) == placed(docs.orderBy("text").repartition(7))
+
+
 def test_targets_share_out_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes, (5.0, 2.0, 1.0), 1.5, 2.0).collect()}
