@@ -51,10 +51,13 @@ def validate_multiyear_table_only(spark: SparkSession, tables_dir: str) -> DataF
 
 def catalog_annual_table(spark: SparkSession, tables_dir: str,
                          name: str = "joined_weather_covid_multiyear") -> DataFrame:
-    """Registers the stored multi-year table under ``name`` and reads it by name."""
-    multiyear_outcomes(spark, tables_dir)
+    """Registers the stored multi-year table under ``name`` and reads it by name.
+
+    The table has no rows when no year was ever stored.
+    """
+    schema = multiyear_outcomes(spark, tables_dir).schema
     path = zone_path(zone_root(spark, tables_dir), "trusted", MULTIYEAR_TABLE)
-    return register_table(spark, name, path)
+    return register_table(spark, name, path, schema)
 
 
 def rows_as_json(annual: DataFrame, year: int | None = None) -> DataFrame:

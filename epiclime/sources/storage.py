@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 ZONE_ROOT_CONF = "epiclime.zone.root"
 
@@ -112,10 +113,11 @@ def sink_parquet_if_nonempty(df: DataFrame, path: str) -> bool:
 def sink_parquet_single_file(df: DataFrame, path: str) -> None:
     """Write a small report as one part file.
 
-    ``coalesce(1)`` narrows the last stage to a single task, so this is only for
-    outputs whose size is bounded by a handful of groups, never for fact data.
+    One task writes all rows, so this is only for outputs whose size is bounded
+    by a handful of groups, never for fact data.  The stages before it keep
+    their tasks.
     """
-    sink_parquet(df.coalesce(1), path)
+    sink_parquet(df.repartition(1), path)
 
 
 def sink_csv_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
@@ -134,24 +136,26 @@ def sink_csv_by_year(df: DataFrame, path: str, year_col: str = "year") -> None:
     )
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+def register_table(spark: SparkSession, name: str, path: str,
+                   schema: StructType | None = None) -> DataFrame:
     """Make stored Parquet queryable by name in the session catalog.
 
     The table is external: the files stay where they are and nothing is
     rewritten.  An existing external table of that name is replaced (only its
     catalog entry goes); a managed one is left alone and reported, because
-    dropping it would delete its files.  ``recoverPartitions`` picks up
-    partition folders, which a partitioned external table would otherwise hide.
+    dropping it would delete its files, and so is a temporary view.  With a
+    ``schema`` the files may be missing yet: the table is then empty.
+    ``recoverPartitions`` picks up partition folders, which a partitioned
+    external table would otherwise hide.
     """
     if spark.catalog.tableExists(name):
         existing = spark.catalog.getTable(name)
         if existing.tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; register the files under another name")
         if existing.tableType == "TEMPORARY":
-            spark.catalog.dropTempView(name)
-        else:
-            spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+            raise ValueError(f"{name} is a temporary view; register the files under another name")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -134,6 +134,16 @@ def test_catalog_registration_never_drops_a_managed_table(spark, tmp_path):
     spark.sql("DROP TABLE managed_keep")
 
 
+def test_catalog_registration_keeps_a_temporary_view(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sink_parquet(spark.range(1), path)
+    spark.range(2).createOrReplaceTempView("view_keep")
+    with pytest.raises(ValueError):
+        register_table(spark, "view_keep", path)
+    assert spark.table("view_keep").count() == 2
+    spark.catalog.dropTempView("view_keep")
+
+
 def test_sink_refuses_to_overwrite_other_files(spark, tmp_path):
     # Made up for the test: a folder of notes that is not a table.
     write_text(tmp_path / "notes" / "readme.txt", "keep me\n")

@@ -47,6 +47,17 @@ def test_annual_table_from_api_responses(spark, tables):
     assert [tuple(r) for r in got] == [(2021, 3, 2, 2, 1, 4.0)]
 
 
+def test_catalog_table_without_any_usable_year_is_empty(spark, tables):
+    none = spark.read.parquet(f"{tables}/weather_daily.parquet").withColumn("tavg", F.lit("n/a"))
+    none.write.parquet(f"{tables}/unusable/weather_daily.parquet")
+    spark.read.parquet(f"{tables}/case_records.parquet").write.parquet(f"{tables}/unusable/case_records.parquet")
+    got = serving.catalog_annual_table(spark, f"{tables}/unusable", "no_usable_year")
+    assert got.count() == 0 and "avg_temp" in got.columns
+    full = serving.catalog_annual_table(spark, tables, "no_usable_year")
+    assert sorted(r.year for r in full.collect()) == [2021, 2023]
+    spark.sql("DROP TABLE no_usable_year")
+
+
 def test_duplicates_tell_which_column_is_null(spark):
     landed = dt.datetime(2024, 1, 1, 0, 0, 0, 5)
     rows = [("1", "d", None, "x", None, None, None, "a", landed), ("1", "d", "x", None, None, None, None, "a", landed),
