@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,6 +50,8 @@ _ASIDE_NAMES = frozenset(
     "gdpr notice notices alert popup modal overlay newsletter subscribe signup nav navbar navigation menu "
     "breadcrumb breadcrumbs sidebar aside footer comment comments disqus respond replies social share sharing "
     "related recommended pagination pager login search complementary contentinfo".split())
+#: Words that such names are often joined with, as in "comment-list".
+_FILLERS = frozenset("area block box buttons entry item items links list post posts section site widget wrapper".split())
 #: The same, but only outside an article.
 _HEADS = frozenset("header masthead topbar".split())
 #: Elements that hold an article.
@@ -61,41 +64,67 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 
 
 class _Open(NamedTuple):
-    """An open element: its path as a hash, why its text is left out, whether it is in an article."""
+    """An open element: its path as a hash, why its text is left out, whether it is in an article.
+
+    ``doubts`` counts the articles around it that have, or stand in, an element named like an aside.
+    """
 
     tag: str
     path: int
     left_out: str
     inside: bool
+    doubts: int
+
+
+class Block(NamedTuple):
+    """A block of text with the path of its element; see ``_Open``."""
+
+    path: int
+    text: str
+    inside: bool
+    doubts: int
+
+
+@lru_cache(10_000)
+def _named(names: str, words: frozenset[str]) -> bool:
+    """Whether one of ``names`` is one of ``words``, or is joined from them and fillers only.
+
+    "no-sidebar" and "comments-open" say something about a page, not that an element is a sidebar or comments.
+    """
+    parts = [set(re.findall(r"[^\W\d_]+", name)) for name in names.split()]
+    return any(not p.isdisjoint(words) and p <= words | _FILLERS for p in parts)
 
 
 def _entered(tag: str, attributes: str, outer: _Open) -> _Open:
     """The element that ``tag`` opens within ``outer``."""
     names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower()
-    words = set(re.findall("[a-z]+", names))
-    content = tag in _CONTENT or "articlebody" in words
-    left_out = outer.left_out
+    content = tag in _CONTENT or "articlebody" in names.split()
+    left_out, doubts = outer.left_out, outer.doubts
+    if not left_out:
+        if tag in _ASIDE or not outer.inside and tag in _HEADS or _HIDDEN.search(attributes):
+            left_out = tag
+        elif tag not in ("html", "body") and (
+                _named(names, _ASIDE_NAMES) or not outer.inside and _named(names, _HEADS)):
+            left_out = "name"
     if content and left_out == "form":
         left_out = ""  # some sites put the whole page in a form
-    aside = tag in _ASIDE or tag not in ("html", "body") and not words.isdisjoint(_ASIDE_NAMES)
-    head = not outer.inside and (tag in _HEADS or not words.isdisjoint(_HEADS))
-    if not left_out and (aside or head or _HIDDEN.search(attributes)):
-        left_out = tag
+    elif content and left_out == "name":
+        left_out, doubts = "", doubts + 1
     path = outer.path if tag in _INLINE else xxhash.xxh3_64_intdigest(f"{outer.path} {tag} {names}")
-    return _Open(tag, path, left_out, outer.inside or content)
+    return _Open(tag, path, left_out, outer.inside or content, doubts)
 
 
-def blocks(page: str) -> list[tuple[int, str, bool]]:
-    """``path, text, in_article`` of each block outside menus, adverts and the like."""
-    out: list[tuple[int, str, bool]] = []
-    stack, number, parts = [_Open("", 0, "", False)], Counter(), []
+def blocks(page: str) -> list[Block]:
+    """The blocks of a page outside menus, adverts and the like."""
+    out: list[Block] = []
+    stack, number, parts = [_Open("", 0, "", False, 0)], Counter(), []
 
     def end_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                out.append((stack[-1].path, text, stack[-1].inside))
+                out.append(Block(stack[-1].path, text, stack[-1].inside, stack[-1].doubts))
 
     def leave(at: int) -> None:
         number.subtract(x.tag for x in stack[at:])
@@ -132,6 +161,24 @@ def blocks(page: str) -> list[tuple[int, str, bool]]:
     return out
 
 
+def chosen(found: list[Block]) -> list[Block]:
+    """The blocks of the article, or all blocks of a page without one.
+
+    An article that is named like an aside, or stands in an element that is,
+    may be a comment or a teaser, or the article in an oddly named frame.  It is
+    taken when no other article is there and it is longer than the text outside.
+    """
+    articles = [b for b in found if b.inside]
+    if not articles:
+        return found
+    least = min(b.doubts for b in articles)
+    articles = [b for b in articles if b.doubts == least]
+    others = [b for b in found if not b.inside]
+    if least and sum(len(b.text) for b in others) > sum(len(b.text) for b in articles):
+        return others
+    return articles
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
     """``host, token, is_text, times`` of each page's tokens, with the page's id."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +186,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             ids, hosts, tokens, texts, times = [], [], [], [], []
             for page_id, host, page in zip(*(batch[c].to_pylist() for c in ("page_id", "host", "html")), strict=True):
                 found = Counter()
-                for path, text, _ in blocks(page or ""):
+                for path, text, *_ in blocks(page or ""):
                     found[path, False] += 1
                     found[text_token(path, text), True] += 1
                 for (token, is_text), count in found.items():
@@ -196,13 +243,11 @@ def main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for page, template in zip(batch["html"], batch["template"], strict=True):
-                found = blocks(page.as_py() or "")
-                if any(inside for _, _, inside in found):
-                    found = [text for _, text, inside in found if inside]
-                else:
+                found = chosen(blocks(page.as_py() or ""))
+                if not any(b.inside for b in found):
                     fixed = set(template.as_py() or ())
-                    found = [text for path, text, _ in found if text_token(path, text) - (1 << 63) not in fixed]
-                texts.append(" ".join(found))
+                    found = [b for b in found if text_token(b.path, b.text) - (1 << 63) not in fixed]
+                texts.append(" ".join(b.text for b in found))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

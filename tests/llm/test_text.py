@@ -97,3 +97,15 @@ def test_main_text(spark):
     assert got[1] == "Head & line One bold word Two <3"
     assert (got[2], got[3], got[4]) == ("", "", "a < b")
     assert got[12] == "Text 2 of page and more 2"
+
+
+@pytest.mark.parametrize("frame", [
+    '<div class="content no-sidebar"><article>{}</article></div>',
+    '<div class="layout has-header"><p>{}</p></div>',
+    '<article class="post comments-open">{}</article>',
+    '<div class="sidebar"><article>{}<div class="comments"><article>Nice</article></div></article></div>',
+    '<main>{}</main><div id="comments"><article class="comment">A comment that is longer than the text</article></div>',
+    '<p>{}</p><div class="related-posts"><article>More</article></div>'])
+def test_names_do_not_hide_the_article(frame):
+    page = f"<body><nav>Menu</nav>{frame.format('Text of the page')}</body>"
+    assert [b.text for b in main_text.chosen(main_text.blocks(page))] == ["Text of the page"]
