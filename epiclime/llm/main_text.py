@@ -180,26 +180,31 @@ def chosen(found: list[Block]) -> list[Block]:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, token, is_text, times`` of each page's tokens, with the page's id."""
+    """``host, content, token, is_text, times`` of each page's tokens; ``content`` is a hash of the page's main text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hosts, tokens, texts, times = [], [], [], [], []
-            for page_id, host, page in zip(*(batch[c].to_pylist() for c in ("page_id", "host", "html")), strict=True):
-                found = Counter()
-                for path, text, *_ in blocks(page or ""):
+            contents, hosts, tokens, texts, times = [], [], [], [], []
+            for host, page in zip(*(batch[c].to_pylist() for c in ("host", "html")), strict=True):
+                found, parts = Counter(), blocks(page or "")
+                content = content_hash(parts)
+                for path, text, *_ in parts:
                     found[path, False] += 1
                     found[text_token(path, text), True] += 1
                 for (token, is_text), count in found.items():
-                    ids.append(page_id), hosts.append(host), times.append(count)
+                    contents.append(content), hosts.append(host), times.append(count)
                     tokens.append(token - (1 << 63)), texts.append(is_text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, batch["page_id"].type), pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()),
+                [pa.array(contents, pa.int64()), pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()),
                  pa.array(texts, pa.bool_()), pa.array(times, pa.int32())],
-                ["page_id", "host", "token", "is_text", "times"])
+                ["content", "host", "token", "is_text", "times"])
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "host", "html").mapInArrow(
-        rows, f"page_id {id_type}, host string, token long, is_text boolean, times int")
+    return pages.select("host", "html").mapInArrow(
+        rows, "content long, host string, token long, is_text boolean, times int")
+
+
+def content_hash(found: list[Block]) -> int:
+    """A hash that copies of a page share, whatever stands around their main text."""
+    return xxhash.xxh3_64_intdigest("\0".join(b.text for b in chosen(found))) - (1 << 63)
 
 
 def text_token(path: int, text: str) -> int:
@@ -213,11 +218,15 @@ def host_templates(pages: DataFrame) -> DataFrame:
     An occurrence vector is summed up as the exclusive or of a hash of page and
     count, so classes form without gathering the pages of a host.  A class
     counts when it has at least two tokens and enough pages; it can't have more
-    tokens than a page, which bounds a template.
+    tokens than a page, which bounds a template.  Copies of a page count once, or
+    their own text would be taken for template.
     """
-    vectors = page_tokens(pages).groupBy("host", "token", "is_text").agg(
-        F.bit_xor(F.xxhash64("page_id", "times")).alias("vector"), F.count("*").alias("pages"))
-    sizes = pages.groupBy(F.col("host").alias("of")).agg(F.count("*").alias("all_pages"))
+    tokens = stored(page_tokens(pages).groupBy("host", "content", "token", "is_text").agg(
+        F.max("times").alias("times")), "page-tokens")
+    vectors = tokens.groupBy("host", "token", "is_text").agg(
+        F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count("*").alias("pages"))
+    sizes = tokens.select(F.col("host").alias("of"), "content").distinct().groupBy("of").agg(
+        F.count("*").alias("all_pages"))
     frequent = (vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, F.col("host") == F.col("of"))
                 .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
     return (frequent.groupBy("host", "vector", "pages")

@@ -109,3 +109,14 @@ def test_main_text(spark):
 def test_names_do_not_hide_the_article(frame):
     page = f"<body><nav>Menu</nav>{frame.format('Text of the page')}</body>"
     assert [b.text for b in main_text.chosen(main_text.blocks(page))] == ["Text of the page"]
+
+
+def test_copies_of_a_page_are_not_its_template(spark):
+    page = "<body><div>Shop of things</div><div><p>Text {0} of page</p><p>and more {0}</p></div></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(max(i, 7))) for i in range(14)]
+    rows += [(20 + i, f"no host {i}", page.format(0)) for i in range(6)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(8)} == {"Text 7 of page and more 7"}
+    assert got[13] == "Text 13 of page and more 13"
+    assert got[20] == got[25] == "Shop of things Text 0 of page and more 0"
