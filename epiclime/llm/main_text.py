@@ -3,10 +3,11 @@
 A page is a sequence of blocks, each with the path of elements that it stands
 in.  Paths, and texts at their paths, are the tokens of a page.  Tokens of one
 host with the same occurrence vector (how often each page has them) form an
-equivalence class.  Large classes that most pages share are the template; a
-class nests in those of its enclosing paths.  What the template leaves open are
-slots, and the text of the slots outside menus, adverts and the like is the
-main text.
+equivalence class.  A class is sound when its tokens come in the same order on
+all pages and it nests: it always lies in the same gap of the class around it.
+Sound classes that many pages share are the template, and the blocks that it
+leaves open are the slots.  The names of elements only choose among the slots:
+those of the article, or else those outside menus, adverts and the like.
 """
 
 from __future__ import annotations
@@ -67,6 +68,7 @@ class _Open(NamedTuple):
     """An open element: its path as a hash, why its text is left out, whether it is in an article.
 
     ``doubts`` counts the articles around it that have, or stand in, an element named like an aside.
+    Text is ``dropped`` in an inline element that is left out of its block.
     """
 
     tag: str
@@ -74,6 +76,7 @@ class _Open(NamedTuple):
     left_out: str
     inside: bool
     doubts: int
+    dropped: bool
 
 
 class Block(NamedTuple):
@@ -81,6 +84,7 @@ class Block(NamedTuple):
 
     path: int
     text: str
+    left_out: bool
     inside: bool
     doubts: int
 
@@ -110,21 +114,23 @@ def _entered(tag: str, attributes: str, outer: _Open) -> _Open:
         left_out = ""  # some sites put the whole page in a form
     elif content and left_out == "name":
         left_out, doubts = "", doubts + 1
+    dropped = bool(left_out) and (outer.dropped or tag in _INLINE and not outer.left_out)
     path = outer.path if tag in _INLINE else xxhash.xxh3_64_intdigest(f"{outer.path} {tag} {names}")
-    return _Open(tag, path, left_out, outer.inside or content, doubts)
+    return _Open(tag, path, left_out, outer.inside or content, doubts, dropped)
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page outside menus, adverts and the like."""
+    """The blocks of a page."""
     out: list[Block] = []
-    stack, number, parts = [_Open("", 0, "", False, 0)], Counter(), []
+    stack, number, parts = [_Open("", 0, "", False, 0, False)], Counter(), []
 
     def end_block() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                out.append(Block(stack[-1].path, text, stack[-1].inside, stack[-1].doubts))
+                top = stack[-1]
+                out.append(Block(top.path, text, bool(top.left_out) and not top.dropped, top.inside, top.doubts))
 
     def leave(at: int) -> None:
         number.subtract(x.tag for x in stack[at:])
@@ -132,7 +138,7 @@ def blocks(page: str) -> list[Block]:
 
     for token in _TOKEN.finditer(page):
         if token["text"]:
-            if not stack[-1].left_out:
+            if not stack[-1].dropped:
                 parts.append(token["text"])
             continue
         if not token["tag"]:
@@ -162,12 +168,13 @@ def blocks(page: str) -> list[Block]:
 
 
 def chosen(found: list[Block]) -> list[Block]:
-    """The blocks of the article, or all blocks of a page without one.
+    """The blocks of the article, or on a page without one all blocks outside menus, adverts and the like.
 
     An article that is named like an aside, or stands in an element that is,
     may be a comment or a teaser, or the article in an oddly named frame.  It is
     taken when no other article is there and it is longer than the text outside.
     """
+    found = [b for b in found if not b.left_out]
     articles = [b for b in found if b.inside]
     if not articles:
         return found
@@ -179,91 +186,157 @@ def chosen(found: list[Block]) -> list[Block]:
     return articles
 
 
-def page_tokens(pages: DataFrame) -> DataFrame:
-    """``host, content, token, is_text, times`` of each page's tokens; ``content`` is a hash of the page's main text."""
+def text_token(path: int, text: str) -> int:
+    """The token of ``text`` at ``path``."""
+    return xxhash.xxh3_64_intdigest(text, seed=path)
+
+
+def parsed(pages: DataFrame) -> DataFrame:
+    """``pages`` with arrays of their blocks in place of ``html``.
+
+    ``paths`` and ``tokens`` name each block's path and text, ``words`` counts
+    its words, and ``texts`` has the text where names choose the block, else
+    null.  ``content`` is a hash of those texts, which copies of a page share.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, hosts, tokens, texts, times = [], [], [], [], []
-            for host, page in zip(*(batch[c].to_pylist() for c in ("host", "html")), strict=True):
-                found, parts = Counter(), blocks(page or "")
-                content = content_hash(parts)
-                for path, text, *_ in parts:
-                    found[path, False] += 1
-                    found[text_token(path, text), True] += 1
-                for (token, is_text), count in found.items():
-                    contents.append(content), hosts.append(host), times.append(count)
-                    tokens.append(token - (1 << 63)), texts.append(is_text)
+            contents, paths, tokens, words, texts = [], [], [], [], []
+            for page in batch["html"]:
+                found = blocks(page.as_py() or "")
+                taken = set(map(id, chosen(found)))
+                texts.append([b.text if id(b) in taken else None for b in found])
+                contents.append(xxhash.xxh3_64_intdigest("\0".join(filter(None, texts[-1]))) - (1 << 63))
+                paths.append([b.path - (1 << 63) for b in found])
+                tokens.append([text_token(b.path, b.text) - (1 << 63) for b in found])
+                words.append([b.text.count(" ") + 1 for b in found])
+            numbers = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(contents, pa.int64()), pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()),
-                 pa.array(texts, pa.bool_()), pa.array(times, pa.int32())],
-                ["content", "host", "token", "is_text", "times"])
+                [batch["page_id"], batch["url"], batch["host"], pa.array(contents, pa.int64()),
+                 pa.array(paths, numbers), pa.array(tokens, numbers), pa.array(words, pa.list_(pa.int32())),
+                 pa.array(texts, pa.list_(pa.string()))],
+                ["page_id", "url", "host", "content", "paths", "tokens", "words", "texts"])
 
-    return pages.select("host", "html").mapInArrow(
-        rows, "content long, host string, token long, is_text boolean, times int")
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return pages.select("page_id", "url", "host", "html").mapInArrow(
+        rows, f"page_id {id_type}, url string, host string, content long, paths array<long>, tokens array<long>, "
+              "words array<int>, texts array<string>")
 
 
-def content_hash(found: list[Block]) -> int:
-    """A hash that copies of a page share, whatever stands around their main text."""
-    return xxhash.xxh3_64_intdigest("\0".join(b.text for b in chosen(found))) - (1 << 63)
+def host_classes(pages: DataFrame) -> DataFrame:
+    """``host, classes``: the equivalence classes of each host that enough pages have.
 
+    A class has its ``vector`` and ``members``; a member has its ``token``, its
+    ``path`` and its number of ``words``, which is 0 for a path.  An occurrence
+    vector is summed up as the exclusive or of a hash of page and count, so
+    classes form without gathering the pages of a host.  Copies of a page count
+    once, or their own text would be taken for template.
+    """
+    once = pages.groupBy("host", "content").agg(F.min(F.struct("paths", "tokens", "words")).alias("page"))
+    as_paths = F.transform("page.paths", lambda p: F.struct(
+        p.alias("token"), p.alias("path"), F.lit(0).alias("words")))
+    as_texts = F.transform(F.arrays_zip("page.tokens", "page.paths", "page.words"), lambda b: F.struct(
+        b["tokens"].alias("token"), b["paths"].alias("path"), b["words"].alias("words")))
+    vectors = (once.select("host", "content", F.explode(F.concat(as_paths, as_texts)).alias("member"))
+               .groupBy("host", "content", "member").agg(F.count("*").alias("times"))
+               .groupBy("host", "member").agg(F.bit_xor(F.xxhash64("content", "times")).alias("vector"),
+                                              F.count("*").alias("pages")))
+    sizes = pages.select(F.col("host").alias("of"), "content").distinct().groupBy("of").agg(
+        F.count("*").alias("all_pages"))
+    return (vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, F.col("host") == F.col("of"))
+            .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+            .groupBy("host", "vector").agg(F.collect_list("member").alias("members"))
+            .groupBy("host").agg(F.collect_list(F.struct("vector", "members")).alias("classes")))
 
-def text_token(path: int, text: str) -> int:
-    """The token of ``text`` at ``path``."""
-    return xxhash.xxh3_64_intdigest(text, seed=path)
+
+def class_shapes(sequence: list[int], class_of: dict[int, int], sizes: dict[int, int]) -> dict[int, int | None]:
+    """Order and place of each class on a page with the tokens ``sequence``, as a hash; None if it has no one order.
+
+    A class that is still open when one around it goes on crosses that one and has no order either.
+    """
+    orders: dict[int, list[int]] = {}
+    places: dict[int, set[tuple[int, int]]] = {}
+    around: list[int] = []
+    crossing = set()
+    for token in sequence:
+        own = class_of.get(token)
+        if own is None:
+            continue
+        seen = orders.setdefault(own, [])
+        if own in around:
+            while around[-1] != own:
+                crossing.add(around.pop())
+        else:
+            outer = around[-1] if around else 0
+            places.setdefault(own, set()).add((outer, len(orders[outer]) % sizes[outer] if around else 0))
+            around.append(own)
+        seen.append(token)
+        if len(seen) % sizes[own] == 0:
+            around.pop()
+    shapes = {}
+    for own, seen in orders.items():
+        first = seen[:sizes[own]]
+        sound = (own not in crossing and len(places[own]) == 1 and len(set(first)) == sizes[own]
+                 and seen == first * (len(seen) // sizes[own]))
+        shapes[own] = xxhash.xxh3_64_intdigest(repr((first, places[own]))) - (1 << 63) if sound else None
+    return shapes
+
+
+def sound_classes(pages: DataFrame, classes: DataFrame) -> DataFrame:
+    """``of, vector`` of the classes that have the same order and place on all pages of their host."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hosts, vectors, shapes, known = [], [], [], {}
+            for at, host in enumerate(batch["host"].to_pylist()):
+                if host not in known:
+                    own = batch["classes"][at].as_py()
+                    known[host] = ({m["token"]: c["vector"] for c in own for m in c["members"]},
+                                   {c["vector"]: len(c["members"]) for c in own})
+                blocks_ = zip(batch["paths"][at].as_py(), batch["tokens"][at].as_py(), strict=True)
+                for vector, shape in class_shapes([t for b in blocks_ for t in b], *known[host]).items():
+                    hosts.append(host), vectors.append(vector), shapes.append(shape)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(vectors, pa.int64()), pa.array(shapes, pa.int64())],
+                ["of", "vector", "shape"])
+
+    return (pages.select("host", "paths", "tokens").join(classes, "host").select("host", "paths", "tokens", "classes")
+            .mapInArrow(rows, "of string, vector long, shape long")
+            .groupBy("of", "vector").agg(F.min("shape").alias("least"), F.max("shape").alias("most"),
+                                         F.count("shape").alias("sound"), F.count("*").alias("pages"))
+            .where("least = most AND sound = pages").select("of", "vector"))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the text tokens that belong to each host's template.
+    """``of, template``: the text tokens that belong to the template of each host ``of``.
 
-    An occurrence vector is summed up as the exclusive or of a hash of page and
-    count, so classes form without gathering the pages of a host.  A class
-    counts when it has at least two tokens and enough pages; it can't have more
-    tokens than a page, which bounds a template.  Copies of a page count once, or
-    their own text would be taken for template.
+    A class needs two tokens, and each word of a text is one.  A class that
+    isn't sound falls apart into its blocks, which count by themselves.
     """
-    tokens = stored(page_tokens(pages).groupBy("host", "content", "token", "is_text").agg(
-        F.max("times").alias("times")), "page-tokens")
-    vectors = tokens.groupBy("host", "token", "is_text").agg(
-        F.bit_xor(F.xxhash64("content", "times")).alias("vector"), F.count("*").alias("pages"))
-    sizes = tokens.select(F.col("host").alias("of"), "content").distinct().groupBy("of").agg(
-        F.count("*").alias("all_pages"))
-    frequent = (vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, F.col("host") == F.col("of"))
-                .where(F.col("pages") >= LEAST_SHARE * F.col("all_pages")))
-    return (frequent.groupBy("host", "vector", "pages")
-            .agg(F.count("*").alias("tokens"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
-            .where(F.col("tokens") > 1)
-            .groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
+    classes = stored(host_classes(pages), "page-classes")
+    sound = sound_classes(pages, classes).withColumn("sound", F.lit(True))
+    each = classes.select(F.col("host").alias("of"), F.inline("classes")).join(sound, ["of", "vector"], "left")
+    counts = lambda m: (m["words"] > 0) & (
+        (m["words"] > 1) | F.col("sound").isNotNull() & (F.size("members") > 1)
+        | F.exists("members", lambda other: other["token"] == m["path"]))
+    return (each.select("of", F.transform(F.filter("members", counts), lambda m: m["token"]).alias("texts"))
+            .groupBy("of").agg(F.flatten(F.collect_list("texts")).alias("template"))
             .where(F.size("template") > 0))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page (``page_id, url, html``).
 
-    On a page with an article the text is the article's blocks; on others it is
-    every block that the host's template leaves open.  Blocks are joined by a
-    space.  Null, empty and textless pages have an empty text; pages with no
-    host in their URL share one template.
+    The text is what the host's template leaves open of the article, or on a page
+    without one of every block outside menus, adverts and the like.  Blocks are
+    joined by a space.  Null, empty and textless pages have an empty text; pages
+    with no host in their URL share one template.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    pages = pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
-    templates = stored(host_templates(pages), "templates").withColumnRenamed("host", "of")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for page, template in zip(batch["html"], batch["template"], strict=True):
-                found = chosen(blocks(page.as_py() or ""))
-                if not any(b.inside for b in found):
-                    fixed = set(template.as_py() or ())
-                    found = [b for b in found if text_token(b.path, b.text) - (1 << 63) not in fixed]
-                texts.append(" ".join(b.text for b in found))
-            yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    id_type = pages.schema["page_id"].dataType.simpleString()
+    pages = stored(parsed(pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))), "blocks")
+    templates = stored(host_templates(pages), "templates")
+    slots = F.filter("texts", lambda text, at: text.isNotNull() & ~F.coalesce(
+        F.array_contains("template", F.col("tokens")[at]), F.lit(False)))
     return (pages.join(templates, F.col("host") == F.col("of"), "left")
-            .select("page_id", "url", "html", "template")
-            .mapInArrow(rows, f"page_id {id_type}, url string, text string"))
+            .select("page_id", "url", F.array_join(slots, " ").alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -120,3 +120,24 @@ def test_copies_of_a_page_are_not_its_template(spark):
     assert {got[i] for i in range(8)} == {"Text 7 of page and more 7"}
     assert got[13] == "Text 13 of page and more 13"
     assert got[20] == got[25] == "Shop of things Text 0 of page and more 0"
+
+
+def test_template_is_left_out_of_articles(spark):
+    page = ("<body><nav>Menu</nav><article><h1>Title {0}</h1><p>Text {0} of page</p><div class='box-x'>Offer</div>"
+            "<p>and more {0}</p><p>All rights are ours.</p></article></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    rows.append((9, "http://b.example/", page.format(9)))
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Title 3 Text 3 of page and more 3"
+    assert got[9] == "Title 9 Text 9 of page Offer and more 9 All rights are ours."
+
+
+def test_classes_need_one_order_and_must_nest():
+    class_of, sizes = {1: 10, 2: 10, 3: 20, 4: 20}, {10: 2, 20: 2}
+    shapes = lambda *tokens: main_text.class_shapes(list(tokens), class_of, sizes)
+    assert shapes(1, 3, 4, 2) == shapes(1, 7, 3, 4, 8, 2) and None not in shapes(1, 3, 4, 2).values()
+    assert shapes(1, 2, 3, 4)[10] != shapes(2, 1, 3, 4)[10]
+    assert shapes(1, 2, 2, 1)[10] is None
+    assert shapes(1, 3, 2, 4)[20] is None
+    assert shapes(1, 3, 4, 2)[20] != shapes(1, 2, 3, 4)[20]
