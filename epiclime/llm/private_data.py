@@ -3,10 +3,13 @@
 Four kinds are sought: email, ip, card and phone.  Strict patterns with their
 checks (octets, Luhn digits) settle the plain cases.  Generous patterns propose
 further spans, overlapping ones included.  Boosted trees that see only a
-candidate's format and context, never what the strict rules test, learn from the
-corpus what strict spans look like, and a threshold calibrated on held-out
-candidates selects those that look just alike.  All of it runs as expressions on
-the text column.
+candidate's format and context, never what the strict rules test, learn what
+personal data looks like in looser writing: every strict span of the corpus is
+rewritten in looser forms as an example, and as dates, amounts and phrases of
+like shape as counter-examples, all in its own context.  Candidates that may be
+personal data in yet unlabelled form are examples of neither sort.  A threshold
+calibrated on held-out examples selects what is taken.  All of it runs as
+expressions on the text column.
 """
 
 from __future__ import annotations
@@ -37,7 +40,9 @@ GENEROUS = {
              r"(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9.])",
     "card": r"(?<![0-9])[0-9]{3,6}(?:[\x20.-]?[0-9]{2,6}){2,5}(?![0-9])",
-    "phone": r"(?<![0-9+])(?:\+|00)?[0-9]{0,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])",
+    # Three groups or more; or a leading zero and one or two groups.
+    "phone": r"(?<![\p{L}0-9+])(?:(?:\+|00)?\(?[0-9]{1,5}+\)?(?:(?:[\x20./-]{1,2}|(?<=\))|(?=\())\(?[0-9]{2,5}+\)?){2,6}+"
+             r"|\(?0[0-9]{1,4}+\)?[\x20/-][0-9]{5,8}+|0[0-9]{8,11}+)(?![\p{L}0-9])",
 }
 SPANS = "array<struct<start:int,end:int,found:string>>"
 #: Characters of context on each side of a candidate.
@@ -90,31 +95,77 @@ def strict_spans(text: Column, kind: str) -> Column:
         F.array().cast(SPANS))
 
 
-def features(text: Column, kind: str, span: Column) -> Column:
+def possible(kind: str, found: Column) -> Column:
+    """Whether a generous match can be of ``kind`` at all."""
+    if kind == "email":
+        return F.regexp_like(found, F.lit(r"\p{L}{2}$"))
+    return passes(kind, F.replace(found, F.lit("[.]"), F.lit(".")))
+
+
+def around(text: Column, span: Column) -> tuple[Column, Column]:
+    """The text before and after a span."""
+    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
+    return before, F.substring(text, span["end"] + 1, F.lit(CONTEXT))
+
+
+def features(kind: str, found: Column, before: Column, after: Column) -> Column:
     """Format and context of a candidate, as numbers named in ``FEATURES``."""
-    found = span["found"]
-    before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)),
-                                 F.least(span["start"], F.lit(CONTEXT))))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
     count = lambda pattern: F.regexp_count(found, F.lit(pattern))
     flag = lambda where, pattern: F.regexp_like(where, F.lit(pattern)).cast("int")
     longest = F.array_max(F.transform(F.split(found, "[^0-9]+"), F.length))
     values = (F.length(found), count("[0-9]"), count("[0-9]+"), longest, count(r"[()\[\]]"), count(r"\x20"),
               count(r"\."), count("-"), flag(before, r"\p{L}[\s]?$"), flag(after, r"^[\s]?\p{L}"),
-              flag(before, r"[0-9][\s.]?$"), flag(before, r"[#$%&*=/]\s?$"), flag(before, _CUE[kind]))
+              flag(before, r"[0-9][\s.]?$"), flag(before, r"[#$%&*=/]\s?$"), flag(F.lower(before), _CUE[kind]))
     return F.struct(*[v.cast("double").alias(n) for n, v in zip(FEATURES, values, strict=True)])
 
 
-def candidates(text: Column, kind: str, strict: Column) -> Column:
-    """Generous matches of ``kind`` with their features and whether a strict span has the same place."""
+def candidates(text: Column, kind: str) -> Column:
+    """``start, end, found`` of the generous matches that can be of ``kind``, outside all strict spans."""
     hint = "[0-9]" if kind != "email" else r"@|\(at\)|\[at\]"
-    spans = F.transform(found_spans(text, GENEROUS[kind]), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["found"].alias("found"),
-        F.exists(strict, lambda t: (t["start"] < s["end"]) & (t["end"] > s["start"])).alias("known"),
-        features(text, kind, s).alias("features")))
-    kinds = ("array<struct<start:int,end:int,found:string,known:boolean,features:struct<"
-             + ",".join(f"{n}:double" for n in FEATURES) + ">>>")
-    return F.when(F.regexp_like(text, F.lit(hint)), spans).otherwise(F.array().cast(kinds))
+    free = lambda s: reduce(lambda a, b: a & b, (
+        ~F.exists(f"__{k}", lambda t: (t["start"] < s["end"]) & (t["end"] > s["start"])) for k in KINDS))
+    spans = F.filter(found_spans(text, GENEROUS[kind]), lambda s: possible(kind, s["found"]) & free(s))
+    return F.when(F.regexp_like(text, F.lit(hint)), spans).otherwise(F.array().cast(SPANS))
+
+
+def rewritten(kind: str, found: Column) -> tuple[list[Column], list[Column]]:
+    """A strict match in looser forms of its kind, and as text of like shape that isn't of its kind."""
+    swap = lambda text, pattern, by: F.regexp_replace(text, pattern, by)
+    digits = swap(found, "[^0-9]", "")
+    if kind == "email":
+        name, host = F.split_part(found, F.lit("@"), F.lit(1)), F.split_part(found, F.lit("@"), F.lit(2))
+        word = F.split_part(host, F.lit("."), F.lit(1))
+        return ([F.concat(name, F.lit(" (at) "), swap(host, r"\.", " (dot) ")), F.concat(name, F.lit("(at)"), host),
+                 F.concat(name, F.lit(" [at] "), swap(host, r"\.", " [dot] ")), F.concat(name, F.lit(" @ "), host),
+                 F.concat(name, F.lit(" (at) "), host), F.concat(name, F.lit("(at)"), swap(host, r"\.", "(dot)"))],
+                [F.concat(name, F.lit(at), word, F.lit(". "), word) for at in (" (at) ", " @ ", " [at] ")])
+    if kind == "ip":
+        return [swap(found, r"\.", "[.]"), swap(found, r"\.(?=[0-9]+$)", "[.]")], [swap(found, r"([0-9])[0-9]*", "$1")]
+    if kind == "card":
+        return [swap(digits, r"(.{4})(?=.)", "$1.")], [swap(digits, r"(.{3})(?=.)", "$1."), swap(digits, r"(.{3})(?=.)", "$1 ")]
+    national = F.concat(F.lit("0"), F.right(digits, F.lit(9)))
+    return ([F.substring(found, 2, 1000), swap(found, r"^\+[0-9]{1,3}[\x20.-]+", ""), national,
+             *[swap(national, "(..)(?=.)", f"$1{gap}") for gap in " .-"], swap(national, "^(....)", "$1 "),
+             *[swap(national, "^(...)(...)", f"$1{gap}$2{gap}") for gap in " .-"]],
+            [swap(digits, "^.*(..)(..)(..)$", date) for date in (
+                "20$1-$2-$3", "$1.$2.20$3", "$1/$2/20$3", "20$1-$2-$3 $1", "20$1 20$2 20$3", "19$1-20$2 20$3")]
+            + [swap(F.right(digits, F.lit(n)), "(?<=.)(?=(?:...)+$)", gap) for n in (8, 10) for gap in " ."])
+
+
+def examples(text: Column, kind: str) -> Column:
+    """``good, features, draw`` of each strict span of ``kind`` and of its rewritten forms, in its context."""
+    def each(span: Column) -> Column:
+        before, after = around(text, span)
+        good, bad = rewritten(kind, span["found"])
+        # An amount, or a part of a longer row of numbers.
+        misplaced = [(good[0], F.concat(before, F.lit(sign))) for sign in ("$ ", "12 ")] if kind == "phone" else []
+        rows = [(True, f, before) for f in (span["found"], *good)] + [(False, f, before) for f in bad] + [
+            (False, f, b) for f, b in misplaced]
+        return F.array(*[F.struct(
+            F.lit(is_good).alias("good"), features(kind, f, b, after).alias("features"),
+            F.xxhash64(f, b, after).alias("draw")) for is_good, f, b in rows])
+
+    return F.flatten(F.transform(F.col(f"__{kind}"), each))
 
 
 def tree_expression(description: list[str], features: Column) -> Column:
@@ -144,13 +195,13 @@ class Trees:
 
 
 def fitted_trees(sample: DataFrame) -> Trees | None:
-    """Trees fitted on ``known, features, held_out`` rows of one kind.
+    """Trees fitted on ``good, features, held_out`` rows of one kind.
 
     The threshold is the lowest score from which at least ``PRECISION`` of the
-    held-out candidates are strict spans.  None, when the sample has candidates
-    of one sort only or no score is precise enough: then strict spans stand alone.
+    held-out examples are good.  None, when there are no examples or no score is
+    precise enough: then strict spans stand alone.
     """
-    rows = sample.select(F.col("known").cast("double").alias("label"), "held_out", "features.*")
+    rows = sample.select(F.col("good").cast("double").alias("label"), "held_out", "features.*")
     if rows.where("NOT held_out").select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(rows.where("NOT held_out"))
@@ -181,18 +232,14 @@ def with_strict(documents: DataFrame) -> DataFrame:
 
 
 def fit(documents: DataFrame) -> dict[str, Trees]:
-    """Trees by kind, fitted on candidates from the documents.
+    """Trees by kind, fitted on the strict spans of the documents and their rewritten forms.
 
     At most ``MOST_CANDIDATES`` of each kind are used, picked by a hash of their context.
     """
-    each = with_strict(documents.select("text")).select(F.explode(F.concat(*[
-        F.transform(candidates(F.col("__text"), kind, F.col(f"__{kind}")), lambda c: F.struct(
-            F.lit(kind).alias("kind"), c["known"].alias("known"), c["features"].alias("features"),
-            F.xxhash64(c["found"], c["start"]).alias("draw"))) for kind in KINDS])).alias("c")).select("c.*")
-    sample = stored(each, "candidates")
+    strict = stored(with_strict(documents.select("text")).where(" OR ".join(f"size(__{k}) > 0" for k in KINDS)), "strict")
     trees = {}
     for kind in KINDS:
-        own = sample.where(F.col("kind") == kind).orderBy("draw").limit(MOST_CANDIDATES)
+        own = strict.select(F.inline(examples(F.col("__text"), kind))).orderBy("draw").limit(MOST_CANDIDATES)
         own = stored(own.withColumn("held_out", F.pmod("draw", F.lit(3)) == 0), "candidate-sample")
         if model := fitted_trees(own):
             trees[kind] = model
@@ -214,8 +261,8 @@ def personal_spans(documents: DataFrame, trees: dict[str, Trees] | None = None)
         strict.append(plain(kind, own))
         more.append(strict[-1])
         if kind in trees:
-            taken = F.filter(candidates(F.col("__text"), kind, own), lambda c: (
-                ~c["known"] & trees[kind].takes(c["features"])))
+            taken = F.filter(candidates(F.col("__text"), kind), lambda s: trees[kind].takes(
+                features(kind, s["found"], *around(F.col("__text"), s))))
             more[-1] = F.array_sort(F.concat(strict[-1], plain(kind, taken)))
     return (with_strict(documents).withColumns({"strict": F.concat(*strict), "spans": F.concat(*more)})
             .drop("__text", *[f"__{kind}" for kind in KINDS]))

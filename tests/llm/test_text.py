@@ -45,6 +45,24 @@ def test_trees_take_phones_that_only_lack_the_plus(spark):
     got = {r.doc_id: r for r in private_data.personal_spans(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert not got[1].strict
     assert all(len(got[i].strict) <= len(got[i].spans) for i in got)
+    assert [(s.kind, s.start) for s in got[1].spans] == [("phone", len(prose(1, 9)) + 6)]
+
+
+def test_looser_forms_are_found_however_common_they_are(spark):
+    # All addresses and numbers are made up.
+    loose = [("email", "name{} (at) host (dot) example"), ("phone", "06 12 34 5{} 78"), ("phone", "1 (044) 555-123{}"),
+             ("ip", "10[.]1[.]2[.]{}")]
+    plain = "{} ab{}@mail.example.org {} +1 (0{}) 555-{} {} 10.2.3.{} {}"
+    rows = [row(i, plain.format(prose(i, 5), i, prose(i, 4), i % 90 + 10, 1000 + i, prose(i, 3), i % 250, prose(i, 4)))
+            for i in range(100, 300)]
+    texts = {1000 + i: (kind, form.format(i % 10)) for i in range(1200) for kind, form in [loose[i % 4]]}
+    rows += [row(i, f"{prose(i, 6)} {found} {prose(i, 5)}") for i, (_, found) in texts.items()]
+    rows += [row(1, f"{prose(1, 5)} 2024-05-17 {prose(2, 5)} 12 345 678 {prose(3, 5)} 1998 2004 2011 {prose(4, 3)}")]
+    got = {r.doc_id: [(s.kind, r.text[s.start:s.end]) for s in r.spans]
+           for r in private_data.personal_spans(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    missed = {i: got[i] for i, t in texts.items() if got[i] != [t]}
+    assert not missed, list(missed.items())[:5]
+    assert got[1] == []
 
 
 def test_subwords_restore_every_text(spark):
