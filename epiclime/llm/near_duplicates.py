@@ -254,9 +254,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def deduplicated(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are near-duplicates of one with a lower id."""
-    kept = near_duplicates(documents.select("doc_id", "text"), width, percent).where("doc_id = component_id")
-    return documents.join(stored(kept.select("doc_id"), "kept"), "doc_id", "left_semi")
+    """The documents without those that are near-duplicates of one with a lower id.
+
+    Where ids are missing or repeated, rows are numbered in the order of their
+    ids first, so that each row counts by itself.
+    """
+    rows = documents.withColumn("__row", F.col("doc_id"))
+    if not documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        ordered = documents.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        rows = stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    kept = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent).where(
+        "doc_id = component_id")
+    return rows.join(stored(kept.select(F.col("doc_id").alias("__row")), "kept"), "__row", "left_semi").drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

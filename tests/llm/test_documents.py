@@ -82,6 +82,14 @@ def test_near_duplicates_equal_all_pairs(spark):
         i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_rows_without_an_id_of_their_own_are_deduplicated(spark):
+    rows = [row(None, prose(1, 80)), row(None, prose(2, 80)), row(3, prose(2, 80)), row(4, prose(4, 80)),
+            row(4, prose(4, 80)), row(4, prose(5, 80)), row(None, None)]
+    got = near_duplicates.deduplicated(spark.createDataFrame(rows, DOCUMENTS))
+    assert got.columns == [c.split()[0] for c in DOCUMENTS.split(", ")]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [rows[i] for i in (0, 2, 3, 5, 6)]))
+
+
 def test_components_of_a_chain_and_of_nothing(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 50), (None, 3)], "u long, v long")
     assert {tuple(r) for r in components.connected_components(chain).collect()} == {(i, 0) for i in range(21)}
