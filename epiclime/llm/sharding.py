@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiclime.llm.stored import stored
+from epiclime.sources.storage import shared_dir
 
 SHARDS = 40
 
@@ -60,10 +62,13 @@ def write_shards(placed: DataFrame, path: str) -> None:
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 40 evenly filled shards, with a checksum of each text placed."""
+    """Writes all documents in 40 evenly filled shards; a checksum of each text as written, with its place."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     raw = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return shuffle_into_shards(documents, SHARDS).select(
+    placed = shuffle_into_shards(documents, SHARDS)
+    path = f"{shared_dir(spark)}/llm/shards-{uuid.uuid4().hex}"
+    write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path).select(
         "doc_id",
         (F.octet_length(raw) + 16).cast("long").alias("size"),
         F.crc32(raw).alias("text_crc32"),

@@ -2,11 +2,13 @@
 
 import hashlib
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from corpus import DOCUMENTS, odd_rows, prose, row
 
 from epiclime.llm import components, fingerprints, mixing, near_duplicates, sharding
+from epiclime.sources.storage import shared_dir
 
 
 def test_shards_hold_every_row_once_and_differ_by_one(spark):
@@ -22,6 +24,22 @@ def test_shards_hold_every_row_once_and_differ_by_one(spark):
     assert [r.doc_id for r in placed] != sorted(r.doc_id for r in placed)
 
 
+def test_shards_are_written_in_slot_order(spark, tmp_path):
+    rows = odd_rows() + [row(i, prose(i, 30)) for i in range(10, 60)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    shared = Path(shared_dir(spark).removeprefix("file:"), "llm")
+    before = set(shared.glob("shards-*"))
+    got = {r.doc_id: (r.shard, r.slot) for r in sharding.sharded_documents(spark, str(tmp_path)).collect()}
+    [path] = set(shared.glob("shards-*")) - before
+    texts = {}
+    for shard in range(sharding.SHARDS):
+        written = spark.read.parquet(f"{path}/shard={shard}").coalesce(1).collect()
+        assert [r.slot for r in written] == list(range(len(written)))
+        texts |= {r.doc_id: r.text for r in written}
+        assert all(got[r.doc_id] == (shard, r.slot) for r in written)
+    assert texts == {r[0]: r[1] for r in rows}
+
+
 def test_shards_do_not_depend_on_the_order_of_rows(spark):
     docs = spark.createDataFrame([row(i, prose(i, 30)) for i in range(200)], DOCUMENTS)
 
