@@ -40,7 +40,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class Runs:
-    """Fingerprints of all runs of some words, and a second hash of each that tells collisions."""
+    """Fingerprints of all runs of some words."""
 
     def __init__(self, hashes: np.ndarray):
         self.breaks = np.concatenate([[0], np.cumsum(hashes[:, 0] == word_hashes([BREAK])[0, 0])])
@@ -57,6 +57,10 @@ class Runs:
         n = max(0, len(sums) - length)
         return (sums[length:] - sums[:n]) * self.inverse[:n]
 
+    def checks(self, length: int) -> np.ndarray:
+        """24 bits of another hash of each run; a sum of them never overflows."""
+        return (self.of(length, 1) >> np.uint64(40)).view(np.int64)
+
     def whole(self, length: int) -> np.ndarray:
         """Which of these runs have no break in them."""
         return self.breaks[length:] == self.breaks[:max(0, len(self.breaks) - length)]
@@ -90,10 +94,9 @@ def filter_of(prints: DataFrame) -> np.ndarray:
 
 
 def counted(texts: DataFrame, length: int, likely: np.ndarray | None, bits: int) -> DataFrame:
-    """``lang, print, n, low, high, doc``: counts of all likely runs, several rows for each.
+    """``lang, print, n, check, doc``: counts of all likely runs, several rows for each.
 
-    ``low`` and ``high`` bound the second hash; where they differ, different runs
-    share a fingerprint.
+    ``check`` sums up a second hash of each occurrence, ``doc`` points to a text that holds the run.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list] = {}
@@ -105,23 +108,23 @@ def counted(texts: DataFrame, length: int, likely: np.ndarray | None, bits: int)
             if likely is not None:
                 shorter = held(cut(runs.of(length - 1), bits), likely)
                 keep &= shorter[:-1] & shorter[1:]
-            prints, checks = cut(runs.of(length), bits)[keep], runs.of(length, 1)[keep].view(np.int64)
-            docs = docs[:len(keep)][keep]
+            keep = np.flatnonzero(keep)
+            prints = cut(runs.of(length), bits)[keep]
             order = np.argsort(prints)
-            prints = prints[order]
-            starts = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])[:len(prints)])
-            least = lambda x, f=np.minimum: f.reduceat(x[order], starts) if len(starts) else x
+            prints, keep = prints[order], keep[order]
+            starts = np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[:len(prints)])
+            grouped = lambda f, x: f.reduceat(x[keep], starts) if len(starts) else x[:0]
             return pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang] * len(starts), pa.string()), "print": prints[starts].view(np.int64),
-                "n": np.diff(np.append(starts, len(prints))), "low": least(checks), "high": least(checks, np.maximum),
-                "doc": least(docs)})
+                "n": np.diff(np.append(starts, len(prints))), "check": grouped(np.add, runs.checks(length)),
+                "doc": grouped(np.minimum, docs)})
 
         sizes: dict[str, int] = {}
         total = 0
         for batch in batches:
             for lang, doc, text in zip(*(batch[c].to_pylist() for c in ("lang", "doc", "text")), strict=True):
                 hashes = word_hashes(words_of(text))
-                waiting.setdefault(lang, []).append((hashes, np.full(len(hashes), doc)))
+                waiting.setdefault(lang, []).append((hashes, np.full(len(hashes), doc, np.int32)))
                 sizes[lang] = sizes.get(lang, 0) + len(hashes)
                 total += len(hashes)
                 if total > SLICE:
@@ -131,50 +134,77 @@ def counted(texts: DataFrame, length: int, likely: np.ndarray | None, bits: int)
         for lang in list(waiting):
             yield summed(lang)
 
-    return texts.mapInArrow(rows, "lang string, print long, n long, low long, high long, doc long")
+    return texts.mapInArrow(rows, "lang string, print long, n long, check long, doc int")
+
 
+def spelled(texts: DataFrame, bits: int) -> DataFrame:
+    """``lang, n_words, print, phrase, a, sole``: the runs that each text is asked for in ``wanted``.
 
-def spelled(texts: DataFrame, length: int, wanted: np.ndarray, bits: int) -> DataFrame:
-    """``lang, doc, print, phrase, n`` of the runs in each text whose fingerprint ``wanted`` may hold."""
+    Where not all occurrences of a fingerprint have the second hash of this text's run, ``sole`` is false.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, doc, text in zip(*(batch[c].to_pylist() for c in ("lang", "doc", "text")), strict=True):
+            for lang, text, wanted in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), batch["wanted"], strict=True):
+                words, fields = words_of(text), wanted.values.flatten()
+                runs = Runs(word_hashes(words))
+                lengths, prints, counts, checks = (x.to_numpy(zero_copy_only=False) for x in fields)
+                for length in np.unique(lengths):
+                    asked = np.flatnonzero(lengths == length)
+                    whole = np.flatnonzero(runs.whole(length))
+                    own, first = np.unique(cut(runs.of(length), bits)[whole].view(np.int64), return_index=True)
+                    _, at, among = np.intersect1d(own, prints[asked], return_indices=True)
+                    at, among = whole[first[at]], asked[among]
+                    yield pa.RecordBatch.from_pydict({
+                        "lang": pa.array([lang] * len(at), pa.string()), "n_words": lengths[among], "print": prints[among],
+                        "phrase": pa.array([b" ".join(words[i:i + length]).decode(errors="replace") for i in at], pa.string()),
+                        "a": counts[among], "sole": counts[among] * runs.checks(length)[at] == checks[among]})
+
+    return texts.select("lang", "text", "wanted").mapInArrow(
+        rows, "lang string, n_words int, print long, phrase string, a long, sole boolean")
+
+
+def counted_by_text(texts: DataFrame, length: int, shared: DataFrame, bits: int) -> DataFrame:
+    """``lang, phrase, a`` of all runs of ``length`` words with one of the ``shared`` fingerprints (``lang, print``)."""
+    wanted = filter_of(shared)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words = words_of(text)
                 runs = Runs(word_hashes(words))
-                prints, found = cut(runs.of(length), bits), {}
-                for at in np.flatnonzero(runs.whole(length) & held(prints, wanted)):
-                    run = int(prints[at].view(np.int64)), b" ".join(words[at:at + length])
-                    found[run] = found.get(run, 0) + 1
+                prints = cut(runs.of(length), bits)
+                at = np.flatnonzero(runs.whole(length) & held(prints, wanted))
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(found), pa.string()), "doc": pa.array([doc] * len(found), pa.int64()),
-                    "print": pa.array([p for p, _ in found], pa.int64()),
-                    "phrase": pa.array([w.decode(errors="replace") for _, w in found], pa.string()),
-                    "n": pa.array(list(found.values()), pa.int64())})
+                    "lang": pa.array([lang] * len(at), pa.string()), "print": prints[at].view(np.int64),
+                    "phrase": pa.array([b" ".join(words[i:i + length]).decode(errors="replace") for i in at], pa.string())})
 
-    return texts.mapInArrow(rows, "lang string, doc long, print long, phrase string, n long")
+    return (texts.select("lang", "text").mapInArrow(rows, "lang string, print long, phrase string")
+            .join(shared, ["lang", "print"], "left_semi").groupBy("lang", "phrase").agg(F.count("*").alias("a")))
 
 
 def frequent_phrases(texts: DataFrame, most_words: int, least: int, bits: int = 64) -> DataFrame:
     """``lang, phrase, n_words, a``: all runs of up to ``most_words`` words that occur ``least`` times or more.
 
-    ``texts`` has ``lang, doc, text``, the text in UTF-8.  Runs that share a
-    fingerprint are told apart by their text and counted by it.
+    ``texts`` has ``lang, doc, text``, the text in UTF-8.  Every frequent
+    fingerprint is checked against the text it points to; runs that turn out to
+    share one are counted anew by their text.
     """
-    found, likely = [], None
+    levels, likely = [], None
     for length in range(1, most_words + 1):
-        sums = stored(counted(texts, length, likely, bits).groupBy("lang", "print").agg(
-            F.sum("n").alias("a"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("doc").alias("doc"))
-            .where(F.col("a") >= least), "runs")
-        likely = filter_of(sums)
-        sole = sums.where("low = high").select("lang", "print", "a", "doc")
-        holders = texts.join(sole.select("doc").distinct(), "doc", "left_semi").select("lang", "doc", "text")
-        named = spelled(holders, length, likely, bits).select("doc", "print", "phrase", "lang").distinct()
-        found.append(sole.join(named, ["lang", "doc", "print"]).select("lang", "phrase", F.lit(length).alias("n_words"), "a"))
-        shared = sums.where("low != high").select("lang", "print")
-        if not shared.isEmpty():
-            apart = spelled(texts, length, filter_of(shared), bits).join(shared, ["lang", "print"], "left_semi")
-            found.append(apart.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-                         .select("lang", "phrase", F.lit(length).alias("n_words"), "a"))
+        sums = counted(texts, length, likely, bits).groupBy("lang", "print").agg(
+            F.sum("n").alias("a"), F.sum("check").alias("check"), F.min("doc").alias("doc")).where(F.col("a") >= least)
+        levels.append(stored(sums.withColumn("n_words", F.lit(length)), "runs"))
+        likely = filter_of(levels[-1])
+
+    wanted = functools.reduce(DataFrame.unionByName, levels).groupBy("lang", "doc").agg(
+        F.collect_list(F.struct("n_words", "print", "a", "check")).alias("wanted"))
+    named = stored(spelled(texts.join(wanted, ["lang", "doc"]), bits), "spelled")
+    # Several texts can answer to one pointer.
+    found = [named.where("sole").select("lang", "phrase", "n_words", "a").distinct()]
+    shared = named.where("NOT sole").select("n_words", "lang", "print").distinct()
+    for length in sorted(r.n_words for r in shared.select("n_words").distinct().collect()):
+        again = counted_by_text(texts, length, shared.where(F.col("n_words") == length).select("lang", "print"), bits)
+        found.append(again.where(F.col("a") >= least).select("lang", "phrase", F.lit(length).alias("n_words"), "a"))
     return stored(functools.reduce(DataFrame.unionByName, found), "phrases")
 
 
@@ -194,7 +224,7 @@ def collocations(documents: DataFrame, most_words: int = 3, least: int = 10, wit
     repeated rows count as often as they occur; equal scores rank by ``a`` and
     then by the phrase's bytes; without documents there are no rows.
     """
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.xxhash64("doc_id", "text").alias("doc"),
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.hash("doc_id", "text").alias("doc"),
                              F.col("text").cast("binary").alias("text"))
     words = F.coalesce(F.regexp_count(documents["text"], F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+")), F.lit(0))
     sizes = documents.groupBy(F.coalesce("lang", F.lit("und")).alias("lang")).agg(F.sum(words).cast("long").alias("n"))
