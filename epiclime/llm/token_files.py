@@ -10,6 +10,7 @@ reader of any stretch of tokens touches only its blocks.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,16 +27,21 @@ TOKENIZER = "word_bpe_49k.json"
 END = 2
 BLOCK = 1 << 16
 #: Bytes of known words that an encoder holds before it starts anew.
-KNOWN_BYTES = 100 << 20
+KNOWN_BYTES = 200 << 20
+
+#: Between a letter and the punctuation after it.
+WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[.,;:!?])")
 
 BLOCKS = ("part int, block int, n int, planes array<binary>, "
           "ended array<struct<doc_id: bigint, n_tokens: bigint>>")
 
 
 class Encoder:
-    """Ids of texts, as little-endian 32-bit integers, from a tokenizer whose tokens never span white space.
+    """Ids of texts, as little-endian 32-bit integers, from a tokenizer that lowers all letters.
 
-    Each word is encoded once and then looked up, which is what makes it fast.
+    Its tokens never span white space, nor a letter and the punctuation after it.
+    Each word is therefore encoded once and then looked up, which is what makes
+    this fast.
     """
 
     def __init__(self, definition: str):
@@ -45,7 +51,9 @@ class Encoder:
         self.held = 0
 
     def __call__(self, text: bytes) -> bytes:
-        words = text.split()  # at ASCII white space only
+        if b"<|" not in text:  # names of special tokens keep their case
+            text = text.lower()
+        words = WORD_END.sub(b" ", text).split()  # at ASCII white space only
         if self.held > KNOWN_BYTES:
             self.known, self.held = {}, 0
         if new := list({w for w in words if w not in self.known}):
@@ -76,8 +84,14 @@ def write_tokens(documents: DataFrame, path: str, definition: str, end: int = EN
     of ``doc_id``, null first; rows with equal ids are ordered by a hash of
     their text, and repeated rows all stay.  Other columns are ignored.
     """
+    spark = documents.sparkSession
+    # A Python worker keeps this value, and the encoder with the words it knows, for its next tasks.
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, close = Encoder(definition), np.array([end], "<u4").tobytes()
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(definition=shared.value["definition"])
+        encoder, close = shared.value["encoder"], np.array([end], "<u4").tobytes()
         part, block, waiting, ended = TaskContext.get().partitionId(), 0, bytearray(), []
 
         def row(ids: bytes) -> pa.RecordBatch:
@@ -108,7 +122,6 @@ def write_tokens(documents: DataFrame, path: str, definition: str, end: int = EN
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")))
     ordered.mapInArrow(encode, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
-    spark = documents.sparkSession
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").select("part", "block", "n")
     # One row for each task that wrote, in one ordered pass; blocks are summed up within their part.
     parts = blocks.groupBy("part").agg(F.sum("n").alias("ids")).select(

@@ -27,7 +27,8 @@ def definition():
 
 
 @pytest.mark.parametrize("text", [
-    "It's ΌΣΟΣ\x1c\x85x y z w é ́a  don't\r\n\v\f!", "a<|endoftext|>b <|startoftext|> c", "ﬁ İ ẞ 漢字 \U0001F600‍!!", "\x00 \t"])
+    "It's ΌΣΟΣ\x1c\x85x y z w é ́a  don't\r\n\v\f!", "a<|endoftext|>b <|startoftext|> c", "ﬁ İ ẞ 漢字 \U0001F600‍!!", "\x00 \t",
+    'Say ",a" or b.,c;! don\'t. É, I\u0307. A\u030a: 3.5 x.\u0308y', "<|EndOfText|> A, B"])
 def test_words_one_by_one_give_the_ids_of_the_whole_text(definition, text):
     ids = np.frombuffer(token_files.Encoder(definition)(text.encode()), "<u4")
     assert [*ids, token_files.END] == whole_text_ids(text)
