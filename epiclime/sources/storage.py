@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,12 +60,18 @@ def zone_root(spark: SparkSession, tables_dir: str | None = None) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet data can be read at ``path``."""
+    """Whether ``path`` holds a Parquet table; false only when nothing, or no data file, is there.
+
+    Any other failure to read it is raised: a stored table that can't be read
+    just now must not be taken for a missing one, and be started anew.
+    """
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def zone_path(root: str, zone: str, *parts: str) -> str:
@@ -75,11 +82,10 @@ def zone_path(root: str, zone: str, *parts: str) -> str:
 def replaceable(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` may be overwritten: absent, empty, or a Parquet table."""
     try:
-        spark.read.parquet(path).schema
+        table_exists(spark, path)
         return True
-    except Exception as exc:
-        text = str(exc)
-        return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text
+    except Exception:  # other files, or a table that can't be read just now
+        return False
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
