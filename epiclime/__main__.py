@@ -13,8 +13,10 @@ import logging
 
 from epiclime.plans import (
     annual,
+    hospital,
     ingest,
     models,
+    patient_risk,
     periods,
     quality,
     regional,
@@ -22,6 +24,7 @@ from epiclime.plans import (
     serving,
     summary,
     trusted,
+    weather_effects,
     zones,
 )
 from epiclime.session import build_session
@@ -69,6 +72,12 @@ JOBS = {
     "point_annual_temperature": regional.point_annual_temperature,
     "approx_distinct_patients_by_year": quality.approx_distinct_patients_by_year,
     "approx_tavg_quantiles_by_year": quality.approx_tavg_quantiles_by_year,
+    "hospitalization_risk_scores": patient_risk.hospitalization_risk_scores,
+    "hospital_census_daily": hospital.hospital_census_daily,
+    "hospital_stay_by_year": hospital.hospital_stay_by_year,
+    "outcome_risk_factors": hospital.outcome_risk_factors,
+    "temperature_lag_correlations": weather_effects.temperature_lag_correlations,
+    "weather_api_file_reconciliation": weather_effects.weather_api_file_reconciliation,
     "case_file_quality": quality.case_file_quality,
     "weather_point_year_quality": quality.weather_point_year_quality,
     "infection_date_values": quality.infection_date_values,

@@ -12,50 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiclime.sources.storage import replaceable, table_exists
-
-
-def _swap_in(spark: SparkSession, path: str, partition_by: str | None, number: int) -> DataFrame:
-    """Writes the prepared rows of merge ``number`` over the table, or its partitions, and records it."""
-    prepared = spark.read.parquet(f"{path}_next/{number % 2}")
-    writer = prepared.write.mode("overwrite")
-    if partition_by:
-        writer = (prepared.hint("rebalance", partition_by).write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by))
-    writer.parquet(path)
-    _record(spark, path, number, done=True)
-    return prepared
-
-
-def _record(spark: SparkSession, path: str, number: int, done: bool) -> None:
-    spark.createDataFrame([(number, done)], "number long, done boolean").repartition(1).write.mode(
-        "append").parquet(f"{path}_merges")
-
-
-def finish_merge(spark: SparkSession, path: str, partition_by: str | None = None) -> int:
-    """Completes a merge that was stopped while it replaced stored rows; returns the number of merges so far.
-
-    A merge first writes its rows beside the table and records them as ready, so
-    whatever the stop left of the old rows can be replaced again.
-    """
-    if not table_exists(spark, f"{path}_merges"):
-        return 0
-    last = spark.read.parquet(f"{path}_merges").agg(F.max(F.struct("number", "done")).alias("m")).first().m
-    if not last.done:
-        _swap_in(spark, path, partition_by, last.number)
-    return last.number
-
-
-def replace_safely(merged: DataFrame, path: str, number: int, partition_by: str | None = None) -> DataFrame:
-    """Replaces the table at ``path`` (with ``partition_by``, the partitions in ``merged``) as merge ``number``.
-
-    ``merged`` may read the table.  Returns the stored table.
-    """
-    spark = merged.sparkSession
-    merged.write.mode("overwrite").parquet(f"{path}_next/{number % 2}")
-    _record(spark, path, number, done=False)
-    prepared = _swap_in(spark, path, partition_by, number)
-    return spark.read.schema(prepared.schema).parquet(path)
+from epiclime.operators.versions import current_version, read_version, write_version
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
@@ -73,57 +30,37 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
 def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
                  order: list[str], payload: list[str], columns: list[str],
                  partition_by: str | None = None) -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``path``, keeping the latest row per key.
+    """Merge ``updates`` into the stored table at ``path``, keeping the latest row per key.
 
     New keys are inserted and older versions replaced; merging the same rows
     again changes nothing.
 
     With ``partition_by`` (a column that is a function of the key, such as the
-    year of a date key) the table is stored partitioned by it, and a merge
-    reads and rewrites only the partitions that ``updates`` touches; the
-    others are never read.  The list of touched partitions is collected to the
+    month of a date key) a merge reads and rewrites only the partitions that
+    ``updates`` touches.  The list of touched partitions is collected to the
     driver, so the partition column must have a bounded number of values
     (such as calendar months).  Without it the whole table is merged.
 
-    The merged rows are written beside the table before it (or its touched
-    partitions) is replaced, so the write never reads the files it overwrites
-    and a merge stopped midway is completed by the next.  Returns the stored table.
+    The merged rows become the table's next version (see
+    :mod:`epiclime.operators.versions`).  Returns the stored table.
     """
-    if not replaceable(spark, path):
-        raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
-    cols = list(columns)
-    group_keys = list(keys)
-    if partition_by and partition_by not in cols:
-        cols.append(partition_by)
-    if partition_by and partition_by not in group_keys:
-        group_keys.append(partition_by)
+    cols = list(dict.fromkeys([*columns, *([partition_by] if partition_by else [])]))
+    group_keys = list(dict.fromkeys([*keys, *([partition_by] if partition_by else [])]))
     updates = updates.select(*cols)
-    merges = finish_merge(spark, path, partition_by)
-    exists = table_exists(spark, path)
-    if exists:
-        # Merging reads the updates twice (the touched keys or partitions,
-        # then the rows): keep them for the length of the merge.
-        updates = updates.persist()
+    now = current_version(spark, path)
+    if not partition_by:
+        merged = read_version(spark, path, updates.schema, now).unionByName(updates)
+        merged = latest_per_key(merged, group_keys, order, payload)
+        return write_version(merged.select(*cols), path).select(*columns)
+    # The updates are read twice, for the touched partitions and for the rows.
+    updates = updates.persist()
     try:
-        if exists:
-            stored = spark.read.parquet(path).select(*cols)
-            if partition_by:
-                touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
-                affected = stored.where(F.col(partition_by).isin(touched))
-                merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
-            else:
-                touched_keys = updates.select(*keys).distinct()
-                untouched = stored.join(touched_keys, keys, "left_anti")
-                affected = stored.join(touched_keys, keys, "left_semi")
-                merged = latest_per_key(affected.unionByName(updates), group_keys, order, payload)
-                merged = untouched.unionByName(merged.select(*cols))
-        else:
-            merged = latest_per_key(updates, group_keys, order, payload)
-        stored = replace_safely(merged.select(*cols), path, merges + 1, partition_by)
+        touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
+        merged = read_version(spark, path, updates.schema, now, touched).unionByName(updates)
+        merged = latest_per_key(merged, group_keys, order, payload)
+        return write_version(merged.select(*cols), path, partition_by, touched).select(*columns)
     finally:
-        if exists:
-            updates.unpersist()
-    return stored.select(*cols)
+        updates.unpersist()
 
 
 def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
@@ -135,13 +72,7 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     updates leaves the table unchanged, which makes this safe inside a
     ``foreachBatch`` that Spark may run again after a failure.
     """
-    if not replaceable(spark, path):
-        raise ValueError(f"{path} holds files that are not a Parquet table; not merging into it")
     updates = updates.select(*columns)
-    merges = finish_merge(spark, path)
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*columns)
-        merged = stored.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    return replace_safely(merged, path, merges + 1)
+    stored = read_version(spark, path, updates.schema)
+    kept = stored.join(updates.select(*keys), keys, "left_anti").select(*columns)
+    return write_version(kept.unionByName(updates), path)

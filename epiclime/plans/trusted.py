@@ -23,6 +23,7 @@ from epiclime.operators.cleaning import (
 )
 from epiclime.operators.latest import latest_per_key, merge_latest
 from epiclime.operators.marks import commit_mark, last_run, latest_landing, new_files, rows_of
+from epiclime.operators.versions import read_version
 from epiclime.sources.storage import (
     replaceable,
     sink_parquet,
@@ -172,9 +173,7 @@ def upsert_new_rows(spark: SparkSession, raw: DataFrame, path: str, versions, up
     upto = latest_landing(raw)
     files = None if upto is None else new_files(raw, marks_path, upto)
     if files is None or files.isEmpty():
-        if table_exists(spark, path):
-            return spark.read.parquet(path).select(*columns)
-        return versions(raw).select(*columns)
+        return read_version(spark, path, versions(raw).select(*columns).schema)
     stored = upsert(spark, versions(rows_of(raw, files)), path)
     commit_mark(spark, marks_path, files, last_run(spark, marks_path) + 1)
     return stored
@@ -187,7 +186,7 @@ def case_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run merges only the rows landed since the previous run; rerunning on
     the same input leaves the table unchanged.
     """
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients_by_month")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "patients")
     return upsert_new_rows(spark, read_cases(spark, tables_dir), path, patient_versions,
                            upsert_patients, PATIENT_COLUMNS)
 
@@ -227,7 +226,7 @@ def weather_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each run merges only the rows landed since the previous run.
     """
-    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest_by_month")
+    path = zone_path(zone_root(spark, tables_dir), "trusted", "weather_latest")
     return upsert_new_rows(spark, read_weather(spark, tables_dir), path, reading_versions,
                            upsert_readings, READING_COLUMNS)
 

@@ -59,21 +59,25 @@ def zone_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     return root.rstrip("/")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a Parquet table; false only when nothing, or no data file, is there.
+def stored_files(spark: SparkSession, path: str, schema: str | None = None) -> list[str]:
+    """The Parquet files at ``path``; none only when nothing, or no data file, is there.
 
     Any other failure to read it is raised: a stored table that can't be read
     just now must not be taken for a missing one, and be started anew.
     """
     try:
-        spark.read.parquet(path).schema
-        return True
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path).inputFiles()
     except AnalysisException as exc:
         if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
+            return []
         raise
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; a failed read is raised (see ``stored_files``)."""
+    return bool(stored_files(spark, path))
+
+
 def zone_path(root: str, zone: str, *parts: str) -> str:
     """``<root>/<zone>/<parts...>``."""
     return "/".join([root.rstrip("/"), zone, *parts])

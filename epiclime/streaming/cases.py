@@ -28,6 +28,7 @@ from epiclime.operators.outcomes import (
     regional_counts,
     regional_rates,
 )
+from epiclime.operators.versions import read_version
 from epiclime.plans.annual import valid_year_temperatures
 from epiclime.sources.storage import sink_parquet, table_exists
 from epiclime.streaming.common import read_landing, run_until_caught_up
@@ -106,9 +107,8 @@ def stream_daily_counts(spark: SparkSession, landing_dir: str, schema: StructTyp
         replace_rows(session, closed, closed_path, ["date"], DAILY_COLUMNS)
 
     run_until_caught_up(daily, checkpoint_dir, store, output_mode="update", every=every)
-    if not table_exists(spark, out_path):  # nothing has landed yet
-        return spark.createDataFrame([], "date date, cases bigint, hospitalized bigint")
-    return spark.read.parquet(out_path).select("date", "cases", "hospitalized")
+    stored = "date date, cases bigint, hospitalized bigint, last_landed timestamp"
+    return read_version(spark, out_path, stored).select("date", "cases", "hospitalized")
 
 
 SUMMARY_COLUMNS = ["year", "Region", "total_cases", "hospitalized", "icu", "pct_hospitalized",
@@ -138,8 +138,6 @@ def stream_regional_summary(spark: SparkSession, landing_dir: str, schema: Struc
         run_until_caught_up(counts, checkpoint_dir, store, output_mode="update", every=every)
     finally:
         lookup.unpersist()
-    if not table_exists(spark, out_path):  # nothing has landed yet
-        return spark.createDataFrame([], "year int, Region string, total_cases bigint, "
-                                         "hospitalized bigint, icu bigint, pct_hospitalized "
-                                         "double, pct_icu double, avg_temp double")
-    return spark.read.parquet(out_path).select(*SUMMARY_COLUMNS)
+    stored = ("year int, Region string, total_cases bigint, hospitalized bigint, icu bigint, "
+              "pct_hospitalized double, pct_icu double, avg_temp double")
+    return read_version(spark, out_path, stored).select(*SUMMARY_COLUMNS)

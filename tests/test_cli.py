@@ -1,5 +1,7 @@
 """The command line entry point."""
 
+from epiclime.operators.versions import read_version
+
 from epiclime.__main__ import main
 from epiclime.sources.storage import ZONE_ROOT_CONF, zone_path, zone_root
 
@@ -24,10 +26,10 @@ def test_stream_cli_processes_landed_files(spark, sf001, tmp_path, capsys):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     stream_main(["latest_readings", str(landing), out, ck,
                  "--schema-from", f"{sf001}/weather_daily.parquet"])
-    first = spark.read.parquet(out).count()
+    first = read_version(spark, out, "point_id string").count()
     stream_main(["latest_readings", str(landing), out, ck,
                  "--schema-from", f"{sf001}/weather_daily.parquet"])
-    assert spark.read.parquet(out).count() == first > 0
+    assert read_version(spark, out, "point_id string").count() == first > 0
     assert "point_id" in capsys.readouterr().out
 
 
@@ -43,5 +45,5 @@ def test_stream_cli_regional_summary_needs_weather(spark, sf001, tmp_path, capsy
     with pytest.raises(SystemExit):
         stream_main(args)
     stream_main(args + ["--weather", f"{sf001}/weather_daily.parquet"])
-    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+    assert read_version(spark, str(tmp_path / "out"), "year int").count() > 0
     assert "pct_hospitalized" in capsys.readouterr().out

@@ -14,6 +14,7 @@ import pytest
 from compare import same_rows
 from epiclime.operators.outcomes import ANNUAL_RULES, OUTCOME_COLUMNS, outcome_counts
 from epiclime.operators.cleaning import dated_cases
+from epiclime.operators.versions import read_version
 from epiclime.plans.annual import year_temperature_pairs, yearly_outcomes
 from epiclime.plans.summary import regional_year_summary
 from epiclime.operators.outcomes import MULTIYEAR_RULES
@@ -92,7 +93,7 @@ def test_daily_counts_ignore_late_rows(spark, paths):
     # lands within 30 days of the end of 2022-01-01, row 8 one day too late.
     assert got == {"2021-01-01": (2, 3), "2021-01-05": (1, 0), "2021-02-01": (2, 1),
                    "2022-01-01": (1, 1)}
-    closed = {r.date.isoformat() for r in spark.read.parquet(paths["out"] + "_closed").collect()}
+    closed = {r.date.isoformat() for r in read_version(spark, paths["out"] + "_closed", "date date").collect()}
     assert closed == {"2021-01-01", "2021-01-05", "2021-02-01"}
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-from epiclime.operators import latest
 from epiclime.plans import trusted
 
 SCHEMA = ("Patient_ID string, Region string, Date_of_Infection string, Severity string, "
@@ -38,29 +37,6 @@ def test_two_inputs_on_one_root_keep_apart(spark, tmp_path):
         spark.conf.unset("epiclime.zone.root")
 
 
-@pytest.mark.parametrize("partition_by", [None, "month"])
-def test_a_merge_stopped_while_replacing_is_completed(spark, tmp_path, monkeypatch, partition_by):
-    path, schema = str(tmp_path / "table"), "id int, at int, month int"
-
-    def merge(values):
-        return latest.merge_latest(spark, spark.createDataFrame(values, schema), path, ["id"], ["at"],
-                                   [] if partition_by else ["month"],
-                                   ["id", "at", "month"], partition_by)
-
-    def stop(*args):
-        # As a stop between deleting the old rows and writing the new ones leaves the table.
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-        raise RuntimeError("stopped")
-
-    merge([(1, 1, 1), (2, 1, 1), (3, 1, 2)])
-    monkeypatch.setattr(latest, "_swap_in", stop)
-    with pytest.raises(RuntimeError):
-        merge([(1, 2, 1), (4, 1, 1), (3, 1, 2)])
-    monkeypatch.undo()
-    got = merge([(5, 1, 1)])
-    assert sorted((r.id, r.at) for r in got.collect()) == [(1, 2), (2, 1), (3, 1), (4, 1), (5, 1)]
-
-
 def test_no_valid_row_gives_an_empty_table(spark, tmp_path):
     bad = [("1", "North", "soon", "High", "Yes", "No", "a.csv", dt.datetime(2021, 2, 1))]
     got = trusted.upsert_new_rows(spark, spark.createDataFrame(bad, SCHEMA), str(tmp_path / "t"),
