@@ -218,8 +218,11 @@ def nearest(embeddings: DataFrame, is_query: str, k: int) -> DataFrame:
     found = (reads.groupBy(*keys).cogroup(held.groupBy(*keys))
              .applyInArrow(best, "query long, node long, score double")
              .groupBy("query", "node").agg(F.max("score").alias("score")))
+    # A node is the least id of its copies, so no id of a later node can be among the k + 1 nearest.
+    in_order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    leading = found.withColumn("at", F.row_number().over(in_order)).where(F.col("at") <= k + 1).drop("at")
     nearest_first = [F.desc("score"), F.col("vec_id")]
-    copies = (found.join(vectors.select("node", "ids"), "node")
+    copies = (leading.join(vectors.select("node", "ids"), "node")
               .select("query", "score", F.explode("ids").alias("vec_id"))
               .withColumn("at", F.row_number().over(Window.partitionBy("query").orderBy(*nearest_first)))
               .where(F.col("at") <= k + 1))

@@ -20,9 +20,10 @@ def shuffle_into_shards(records: DataFrame, shards: int, key: str = "doc_id", se
 
     The first pass scatters the records over buckets by a seeded hash of
     ``key``; a bucket holds about ``bucket_bytes`` of text, whatever the size of
-    the table.  The second pass shuffles each bucket in memory (``F.shuffle`` is
-    a Fisher-Yates shuffle) and deals the buckets, laid end to end, to the
-    shards in turn.  Shard sizes therefore differ by one record at most.
+    the table, and a task takes several buckets.  The second pass gives the
+    records of a bucket their places in it by a Fisher-Yates shuffle
+    (``F.shuffle``) of the numbers from 0, and lays the buckets end to end.  Each
+    shard is a stretch of them; shard sizes differ by one record at most.
 
     ``key`` should tell records apart: records with equal keys, nulls included,
     meet in one bucket.  Repeated rows all stay.  Columns of the input named
@@ -31,34 +32,38 @@ def shuffle_into_shards(records: DataFrame, shards: int, key: str = "doc_id", se
     names = [c for c in records.columns if c not in ("shard", "slot")]
     sized = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)).cast("long")
              for c, kind in records.dtypes if c in names and kind in ("string", "binary")]
-    total = records.agg(F.sum(sum(sized, F.lit(64).cast("long")))).first()[0] or 0
-    buckets = max(1, math.ceil(total / bucket_bytes))
+    rows, total = records.agg(F.count("*"), F.sum(sum(sized, F.lit(64).cast("long")))).first()
+    buckets = max(1, math.ceil((total or 0) / bucket_bytes))
 
     scattered = records.select(
         F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{key}`")), F.lit(buckets)).alias("bucket"),
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("record"))
+    counts = scattered.groupBy("bucket").count()
+    starts = counts.withColumn("start", F.sum("count").over(Window.orderBy("bucket")) - F.col("count"))
+    # Dealt out and ordered by bucket, so that a run with as many partitions shuffles alike; stored, so that a
+    # task that is run again after a lost executor finds the same places.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = stored(
-        scattered.groupBy("bucket").count().select(
-            "bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("start")),
+        starts.repartition(tasks, "bucket").sortWithinPartitions("bucket").select(
+            "bucket", "start", F.shuffle(F.sequence(F.lit(0), F.col("count").cast("int") - 1), seed).alias("places")),
         "bucket-starts")
-    # In a fixed order, a task that is run again after a lost executor deals its buckets as before.
-    order = F.xxhash64(*[F.col("record")[c] for c, kind in records.dtypes if c in names and "map<" not in kind])
-    full = (scattered.repartition(buckets, "bucket").sortWithinPartitions("bucket", order)
-            .groupBy("bucket").agg(F.collect_list("record").alias("records"))
-            .join(starts, "bucket")
-            .select("start", F.shuffle("records", seed).alias("records")))
-    placed = full.select("start", F.posexplode("records").alias("at", "record"))
-    place = F.col("start") + F.col("at")
-    return placed.select(
-        "record.*",
-        (place % shards).cast("int").alias("shard"),
-        F.floor(place / shards).cast("long").alias("slot"))
+    content = F.xxhash64(*[F.col("record")[c] for c, kind in records.dtypes if c in names and "map<" not in kind])
+    numbered = scattered.withColumn("at", F.row_number().over(Window.partitionBy("bucket").orderBy(content)))
+    placed = numbered.join(starts, "bucket").select(
+        "record", (F.col("start") + F.element_at("places", F.col("at"))).alias("place"))
+    shard = F.expr(f"place * {shards} DIV {max(rows, 1)}")
+    first = F.expr(f"(shard * {rows} + {shards - 1}) DIV {shards}")
+    return placed.withColumn("shard", shard).select(
+        "record.*", F.col("shard").cast("int").alias("shard"), (F.col("place") - first).cast("long").alias("slot"))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Writes each shard of ``shuffle_into_shards`` to its own folder, in slot order."""
-    (placed.repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Writes each shard of ``shuffle_into_shards`` to its own folder.
+
+    A bucket's task writes its records where they belong, without another
+    shuffle; the records of each file are in slot order.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,10 +33,14 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     [path] = set(shared.glob("shards-*")) - before
     texts = {}
     for shard in range(sharding.SHARDS):
-        written = spark.read.parquet(f"{path}/shard={shard}").coalesce(1).collect()
-        assert [r.slot for r in written] == list(range(len(written)))
-        texts |= {r.doc_id: r.text for r in written}
-        assert all(got[r.doc_id] == (shard, r.slot) for r in written)
+        slots = []
+        for file in Path(f"{path}/shard={shard}").glob("*.parquet"):
+            written = spark.read.parquet(str(file)).coalesce(1).collect()
+            assert [r.slot for r in written] == sorted(r.slot for r in written)
+            slots += [r.slot for r in written]
+            texts |= {r.doc_id: r.text for r in written}
+            assert all(got[r.doc_id] == (shard, r.slot) for r in written)
+        assert sorted(slots) == list(range(len(slots)))
     assert texts == {r[0]: r[1] for r in rows}
 
 
