@@ -263,9 +263,10 @@ def deduplicated(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     if not documents.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
         ordered = documents.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         rows = stored(ordered.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    kept = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent).where(
-        "doc_id = component_id")
-    return rows.join(stored(kept.select(F.col("doc_id").alias("__row")), "kept"), "__row", "left_semi").drop("__row")
+    # Copies are fewer than documents kept: where they are few, they are sent to the texts and no text moves.
+    copies = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent).where(
+        "doc_id != component_id")
+    return rows.join(stored(copies.select(F.col("doc_id").alias("__row")), "copies"), "__row", "left_anti").drop("__row")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,14 @@ def test_quality_on_held_out_documents(spark):
     assert document_quality.good_documents(docs, labels.where("false")).count() == docs.count()
 
 
+def test_paths_count_for_what_they_differ_from_their_host(spark):
+    schema = "good double, n long, around_good double, around_n long"
+    alike = [(90.0, 100, 900.0, 1000)] * 10 + [(10.0, 100, 100.0, 1000)] * 10  # only the hosts differ
+    apart = [(90.0, 100, 500.0, 1000), (10.0, 100, 500.0, 1000)] * 5
+    assert document_quality.prior_strength(spark.createDataFrame(alike, schema)) > 1000
+    assert document_quality.prior_strength(spark.createDataFrame(apart, schema)) < 2
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="no-menu">
 <header>Site</header><nav><ul><li>Menu</ul></nav><form action="/"><div class="cookie-notice">OK?</div>
 <main><article><h1>Head &amp; line</h1><p>One <b>bo</b>ld<br>word<p>Two&nbsp;&lt;3 <span class="ad">Buy</span>
