@@ -16,12 +16,11 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiclime.llm.stored import stored
@@ -54,6 +53,7 @@ _ASIDE_NAMES = frozenset(
 #: Words that such names are often joined with, as in "comment-list".
 _FILLERS = frozenset("area block box buttons entry item items links list post posts section site widget wrapper".split())
 #: The same, but only outside an article.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _HEADS = frozenset("header masthead topbar".split())
 #: Elements that hold an article.
 _CONTENT = frozenset(("article", "main"))
@@ -80,23 +80,31 @@ class _Open(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A block of text with the path of its element; see ``_Open``."""
+    """A block of text with the path of its element, and whether that is a heading; see ``_Open``."""
 
     path: int
     text: str
     left_out: bool
     inside: bool
     doubts: int
+    heading: bool
+
+
+#: What ``_named`` has found, for the names seen last.  It travels with the functions to workers without this package.
+_KNOWN: dict[tuple[str, frozenset[str]], bool] = {}
 
 
-@lru_cache(10_000)
 def _named(names: str, words: frozenset[str]) -> bool:
     """Whether one of ``names`` is one of ``words``, or is joined from them and fillers only.
 
     "no-sidebar" and "comments-open" say something about a page, not that an element is a sidebar or comments.
     """
-    parts = [set(re.findall(r"[^\W\d_]+", name)) for name in names.split()]
-    return any(not p.isdisjoint(words) and p <= words | _FILLERS for p in parts)
+    if (names, words) not in _KNOWN:
+        if len(_KNOWN) >= 10_000:
+            _KNOWN.clear()
+        parts = [set(re.findall(r"[^\W\d_]+", name)) for name in names.split()]
+        _KNOWN[names, words] = any(not p.isdisjoint(words) and p <= words | _FILLERS for p in parts)
+    return _KNOWN[names, words]
 
 
 def _entered(tag: str, attributes: str, outer: _Open) -> _Open:
@@ -130,7 +138,9 @@ def blocks(page: str) -> list[Block]:
             parts.clear()
             if text:
                 top = stack[-1]
-                out.append(Block(top.path, text, bool(top.left_out) and not top.dropped, top.inside, top.doubts))
+                tag = next((x.tag for x in reversed(stack) if x.tag not in _INLINE), "")
+                out.append(Block(top.path, text, bool(top.left_out) and not top.dropped, top.inside, top.doubts,
+                                 tag in _HEADINGS))
 
     def leave(at: int) -> None:
         number.subtract(x.tag for x in stack[at:])
@@ -196,11 +206,12 @@ def parsed(pages: DataFrame) -> DataFrame:
 
     ``paths`` and ``tokens`` name each block's path and text, ``words`` counts
     its words, and ``texts`` has the text where names choose the block, else
-    null.  ``content`` is a hash of those texts, which copies of a page share.
+    null.  ``headings`` tells the headings of an article.  ``content`` is a hash
+    of the texts, which copies of a page share.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, paths, tokens, words, texts = [], [], [], [], []
+            contents, paths, tokens, words, texts, headings = [], [], [], [], [], []
             for page in batch["html"]:
                 found = blocks(page.as_py() or "")
                 taken = set(map(id, chosen(found)))
@@ -208,18 +219,19 @@ def parsed(pages: DataFrame) -> DataFrame:
                 contents.append(xxhash.xxh3_64_intdigest("\0".join(filter(None, texts[-1]))) - (1 << 63))
                 paths.append([b.path - (1 << 63) for b in found])
                 tokens.append([text_token(b.path, b.text) - (1 << 63) for b in found])
+                headings.append([b.heading and b.inside for b in found])
                 words.append([b.text.count(" ") + 1 for b in found])
             numbers = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], batch["host"], pa.array(contents, pa.int64()),
                  pa.array(paths, numbers), pa.array(tokens, numbers), pa.array(words, pa.list_(pa.int32())),
-                 pa.array(texts, pa.list_(pa.string()))],
-                ["page_id", "url", "host", "content", "paths", "tokens", "words", "texts"])
+                 pa.array(texts, pa.list_(pa.string())), pa.array(headings, pa.list_(pa.bool_()))],
+                ["page_id", "url", "host", "content", "paths", "tokens", "words", "texts", "headings"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "host", "html").mapInArrow(
         rows, f"page_id {id_type}, url string, host string, content long, paths array<long>, tokens array<long>, "
-              "words array<int>, texts array<string>")
+              "words array<int>, texts array<string>, headings array<boolean>")
 
 
 def host_classes(pages: DataFrame) -> DataFrame:
@@ -326,15 +338,23 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page (``page_id, url, html``).
 
     The text is what the host's template leaves open of the article, or on a page
-    without one of every block outside menus, adverts and the like.  Blocks are
-    joined by a space.  Null, empty and textless pages have an empty text; pages
+    without one of every block outside menus, adverts and the like.  A heading
+    that articles share belongs to the text after it: it stays where that is
+    open.  Blocks are joined by a space.  Null, empty and textless pages have an empty text; pages
     with no host in their URL share one template.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     pages = stored(parsed(pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))), "blocks")
     templates = stored(host_templates(pages), "templates")
-    slots = F.filter("texts", lambda text, at: text.isNotNull() & ~F.coalesce(
-        F.array_contains("template", F.col("tokens")[at]), F.lit(False)))
+    is_open = lambda token: ~F.coalesce(F.array_contains("template", token), F.lit(False))
+    blocks_ = F.arrays_zip("texts", "tokens", "headings")
+
+    def leads_on(at: Column) -> Column:
+        after = F.filter(F.slice(blocks_, at + 2, F.size("texts")), lambda b: b["texts"].isNotNull() & ~b["headings"])
+        return F.coalesce(is_open(F.get(after, F.lit(0))["tokens"]) & (F.size(after) > 0), F.lit(False))
+
+    slots = F.filter("texts", lambda text, at: text.isNotNull() & (
+        is_open(F.col("tokens")[at]) | F.col("headings")[at] & leads_on(at)))
     return (pages.join(templates, F.col("host") == F.col("of"), "left")
             .select("page_id", "url", F.array_join(slots, " ").alias("text")))
 

@@ -2,9 +2,12 @@
 
 import os
 import re
+import subprocess
+import sys
 
 import pytest
 from corpus import DOCUMENTS, odd_rows, prose, row
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from epiclime.llm import document_quality, main_text, private_data, secret_scan, subwords
@@ -159,6 +162,23 @@ def test_template_is_left_out_of_articles(spark):
     assert got[9] == "Title 9 Text 9 of page Offer and more 9 All rights are ours."
 
 
+def test_headings_that_articles_share_stay_before_their_text(spark):
+    page = ("<body><article><h1>Title {0}</h1><h2><b>Key points</b></h2><p>Text {0} of page</p><h2>How we tested</h2><h3>Setup</h3>"
+            "<p>and more {0}</p><h2>Offers of the day</h2><p>Buy two lamps now.</p><h4>See also</h4></article></body>")
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)]
+    got = {r.page_id: r.text for r in main_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Title 3 Key points Text 3 of page How we tested Setup and more 3"
+
+
+def test_workers_need_no_package():
+    pickled = cloudpickle.dumps(main_text.blocks)
+    code = ("import sys, pickle; blocks = pickle.loads(sys.stdin.buffer.read());"
+            "print(blocks('<div class=menu>a</div><p>b')[1].text, 'epiclime' in sys.modules)")
+    out = subprocess.run([sys.executable, "-I", "-c", code], input=pickled, capture_output=True, cwd="/", timeout=60)
+    assert out.stdout.split() == [b"b", b"False"], out.stderr
+
+
 def test_classes_need_one_order_and_must_nest():
     class_of, sizes = {1: 10, 2: 10, 3: 20, 4: 20}, {10: 2, 20: 2}
     shapes = lambda *tokens: main_text.class_shapes(list(tokens), class_of, sizes)
