@@ -50,18 +50,17 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
-    def __call__(self, text: bytes) -> bytes:
-        if b"<|" not in text:  # names of special tokens keep their case
-            text = text.lower()
-        words = WORD_END.sub(b" ", text).split()  # at ASCII white space only
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
         if self.held > KNOWN_BYTES:
             self.known, self.held = {}, 0
-        if new := list({w for w in words if w not in self.known}):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found, strict=True):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-                self.held += len(word) + 4 * len(encoding.ids) + 200
-        return b"".join(map(self.known.__getitem__, words))
+        # Names of special tokens keep their case.
+        split = [WORD_END.sub(b" ", text if b"<|" in text else text.lower()).split() for text in texts]
+        new = list(set().union(*(set(words).difference(self.known) for words in split)))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        for word, encoding in zip(new, found, strict=True):
+            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            self.held += len(word) + 4 * len(encoding.ids) + 200
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def packed(ids: bytes) -> list[bytes]:
@@ -103,12 +102,13 @@ def write_tokens(documents: DataFrame, path: str, definition: str, end: int = EN
             ("ended", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])))])
         first = 0  # place of the first waiting id in this part
         last = 0   # place after the last one
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder(text.as_py() or b"") + close
+        for rows in (batch.slice(at, 200) for batch in batches for at in range(0, len(batch), 200)):
+            doc_ids, texts = (rows[c].to_pylist() for c in ("doc_id", "text"))
+            for doc_id, ids in zip(doc_ids, encoder([text or b"" for text in texts]), strict=True):
+                ids += close
                 waiting += ids
                 last += len(ids) // 4
-                ended.append((last, {"doc_id": doc_id.as_py(), "n_tokens": len(ids) // 4}))
+                ended.append((last, {"doc_id": doc_id, "n_tokens": len(ids) // 4}))
                 while last - first >= BLOCK:
                     done = [e for at, e in ended if at <= first + BLOCK]
                     yield row(bytes(waiting[:4 * BLOCK]))

@@ -30,7 +30,7 @@ def definition():
     "It's ΌΣΟΣ\x1c\x85x y z w é ́a  don't\r\n\v\f!", "a<|endoftext|>b <|startoftext|> c", "ﬁ İ ẞ 漢字 \U0001F600‍!!", "\x00 \t",
     'Say ",a" or b.,c;! don\'t. É, I\u0307. A\u030a: 3.5 x.\u0308y', "<|EndOfText|> A, B"])
 def test_words_one_by_one_give_the_ids_of_the_whole_text(definition, text):
-    ids = np.frombuffer(token_files.Encoder(definition)(text.encode()), "<u4")
+    ids = np.frombuffer(token_files.Encoder(definition)([text.encode()])[0], "<u4")
     assert [*ids, token_files.END] == whole_text_ids(text)
 
 
@@ -38,7 +38,7 @@ def test_full_encoders_start_anew(definition, monkeypatch):
     monkeypatch.setattr(token_files, "KNOWN_BYTES", 3000)
     encoder = token_files.Encoder(definition)
     for i in range(20):
-        assert [*np.frombuffer(encoder(prose(i, 50).encode()), "<u4"), token_files.END] == whole_text_ids(prose(i, 50))
+        assert [*np.frombuffer(encoder([prose(i, 50).encode()])[0], "<u4"), token_files.END] == whole_text_ids(prose(i, 50))
 
 
 def test_documents_and_stretches_read_back(spark, definition):
