@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from epiclime.llm.stored import new_folder
 
@@ -29,8 +31,10 @@ BLOCK = 1 << 16
 #: Bytes of known words that an encoder holds before it starts anew.
 KNOWN_BYTES = 200 << 20
 
-#: Between a letter and the punctuation after it.
-WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[.,;:!?])")
+#: Bytes that are plain letters, and punctuation.
+LETTER, STOP = (np.isin(np.arange(256), list(x)) for x in (b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b".,;:!?"))
+#: Lower-case Latin letters without marks of their own: such a word is one piece for the tokenizer's model.
+ONE_PIECE = re.compile("[a-zß-öø-ÿ]+")
 
 BLOCKS = ("part int, block int, n int, planes array<binary>, "
           "ended array<struct<doc_id: bigint, n_tokens: bigint>>")
@@ -47,22 +51,41 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.as_letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
         self.held = 0
 
+    def word_ids(self, word: str) -> list[int]:
+        """The ids of a word; only words with more than plain letters need the tokenizer's rules for text."""
+        letters = word.lower()
+        if not ONE_PIECE.fullmatch(letters):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        piece = letters if letters.isascii() else self.as_letters.pre_tokenize_str(letters)[0][0]
+        return [token.id for token in self.model.tokenize(piece)]
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if self.held > KNOWN_BYTES:
             self.known, self.held = {}, 0
-        # Names of special tokens keep their case.
-        split = [WORD_END.sub(b" ", text if b"<|" in text else text.lower()).split() for text in texts]
-        new = list(set().union(*(set(words).difference(self.known) for words in split)))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-            self.held += len(word) + 4 * len(encoding.ids) + 200
+        split = [text.split() for text in words_apart(texts)]
+        for word in set().union(*(set(words).difference(self.known) for words in split)):
+            ids = self.word_ids(word.decode())
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
+            self.held += len(word) + 4 * len(ids) + 200
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+def words_apart(texts: list[bytes]) -> list[bytes]:
+    """The texts in lower case, with a space between a letter and the punctuation after it."""
+    # Names of special tokens keep their case.
+    texts = [text if b"<|" in text else text.lower() for text in texts]
+    letters = np.frombuffer(b"".join(texts), np.uint8)
+    gaps = np.flatnonzero(LETTER[letters[:-1]] & STOP[letters[1:]]) + 1
+    ends = np.cumsum([len(text) for text in texts])
+    spaced, ends = np.insert(letters, gaps, ord(" ")).tobytes(), (ends + np.searchsorted(gaps, ends)).tolist()
+    return [spaced[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+
+
 def packed(ids: bytes) -> list[bytes]:
     """The compressed byte planes of little-endian 32-bit ids, lowest bytes first."""
     compress = zstandard.ZstdCompressor().compress
