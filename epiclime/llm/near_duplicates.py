@@ -230,7 +230,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
                       "distinct-sets")
     sets = stored(known.join(first_of.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                   .select(F.col("doc_id").alias("node"), "n_shingles", "registers"), "sets")
-    entries = band_entries(sets)
+    entries = band_entries(sets).repartition("band")  # shuffled once, for the leaders and for the buckets
     leaders = entries.groupBy("band").agg(F.min("node").alias("u"), F.max("node").alias("last")).where("u < last")
     buckets = stored(entries.join(leaders.select("band", "u"), "band"), "buckets")
 
