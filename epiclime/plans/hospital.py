@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiclime.functions import flag_equals, parse_lenient_date
@@ -120,3 +120,36 @@ def outcome_risk_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hospitalization and ICU counts for every value of seven attributes, with the relative risk."""
     shared_dir(spark)  # the counts are checkpointed there, so that the case rows are read once
     return relative_risks(factor_counts(read_cases(spark, tables_dir)).checkpoint(eager=True))
+
+
+def times_to_recovery(cases: DataFrame) -> DataFrame:
+    """``Vaccination_Status, days, seen, recovered``: rows last seen ill or recovering after so many days.
+
+    Days run from infection to recovery or, without a recovery date, to the UTC
+    day on which the row landed.
+    """
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    recovery = parse_lenient_date("Date_of_Recovery")
+    rows = dated_cases(cases.select("Vaccination_Status", "Date_of_Infection", "Date_of_Recovery", "landed_at")).select(
+        "Vaccination_Status", recovery.isNotNull().alias("well"),
+        F.date_diff(F.coalesce(recovery, landed), "infection_date").alias("days"))
+    return rows.where("days >= 0").groupBy("Vaccination_Status", "days").agg(
+        F.count("*").alias("seen"), F.count_if("well").alias("recovered"))
+
+
+def shares_still_ill(times: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of each status, from ``times_to_recovery``; days without a recovery are left out.
+
+    The windows run over counted days, never over patients.
+    """
+    status = Window.partitionBy("Vaccination_Status")
+    at_risk = F.sum("seen").over(status.orderBy(F.desc("days")))
+    staying = 1 - F.col("recovered") / F.col("at_risk")
+    return times.withColumn("at_risk", at_risk).where("recovered > 0").select(
+        "Vaccination_Status", "days", "at_risk", "recovered",
+        F.product(staying).over(status.orderBy("days")).alias("share_ill"))
+
+
+def recovery_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of patients still ill after each number of days, by vaccination status."""
+    return shares_still_ill(times_to_recovery(read_cases(spark, tables_dir)))

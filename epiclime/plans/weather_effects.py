@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiclime.functions import flag_equals, safe_correlation
@@ -69,3 +69,30 @@ def weather_api_file_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
     files = dated_readings(read_weather(spark, tables_dir).select("point_id", "date", "tavg"))
     return agreement_by_year(ingest_latest_payloads(read_payloads(spark, tables_dir)),
                              files.select("point_id", F.col("reading_date").alias("date"), "tavg"))
+
+
+def latest_temperatures(weather: DataFrame) -> DataFrame:
+    """``point_id, date, tavg``: the mean of the distinct temperatures that landed last for each point and day."""
+    readings = dated_readings(weather.select("point_id", "date", "tavg", "landed_at")).where("tavg IS NOT NULL AND NOT isnan(tavg)")
+    values = readings.select("point_id", F.col("reading_date").alias("date"), "landed_at", "tavg").distinct()
+    landings = values.groupBy("point_id", "date", "landed_at").agg(F.avg("tavg").alias("tavg"))
+    return landings.groupBy("point_id", "date").agg(F.max_by("tavg", "landed_at").alias("tavg"))
+
+
+def with_gaps_filled(readings: DataFrame) -> DataFrame:
+    """``readings`` (``point_id, date, tavg``) with a row for every day in between, on the line between its neighbours."""
+    later = Window.partitionBy("point_id").orderBy("date")
+    gap = F.coalesce(F.date_diff(F.lead("date").over(later), "date"), F.lit(1)) - 1
+    runs = readings.select("*", F.lead("tavg").over(later).alias("next"), gap.alias("gap"))
+    days = runs.select("*", F.explode(F.sequence(F.lit(0), "gap")).alias("day"))
+    measured = F.col("day") == 0
+    share = F.col("day") / (F.col("gap") + 1)
+    return days.select(
+        "point_id", F.date_add("date", F.col("day")).alias("date"),
+        F.when(measured, F.col("tavg")).otherwise(F.col("tavg") * (1 - share) + F.col("next") * share).alias("tavg"),
+        measured.alias("measured"), F.when(measured, 0).otherwise(F.col("gap")).alias("gap_days"))
+
+
+def complete_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One temperature for every point and day, so that missing days don't skew means."""
+    return with_gaps_filled(latest_temperatures(read_weather(spark, tables_dir)))
