@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiclime.sources.storage import stored_files
+
 CASES = "case_records"
 WEATHER = "weather_daily"
 POINTS = "weather_points"
@@ -76,27 +78,26 @@ def read_csv_dir(spark: SparkSession, path: str, glob: str | None = None,
     return reader.csv(path)
 
 
-def land_csv_uploads(spark: SparkSession, src: str, dst: str, glob: str = "*.csv") -> DataFrame:
+def land_csv_uploads(spark: SparkSession, src: str, dst: str, glob: str = "*.csv",
+                     multi_line: bool = False) -> DataFrame:
     """Gathers a nested folder of uploaded CSV files into one flat raw dataset.
 
     Every row of every file is kept, with the full path of its file as
     ``source_path``, so files sharing a base name in different folders never
     overwrite each other.  The dataset is written as headed CSV under ``dst``
     (replacing an earlier landing there, never other files) and returned as
-    read back.
+    read back.  Files with line breaks inside quoted fields need ``multi_line``,
+    and so do later reads of the dataset.  Spark's reader turns a carriage return
+    and line feed in such a field into a line feed.
     """
-    try:
-        existing = read_csv_dir(spark, dst).columns
-    except Exception:  # nothing there yet
-        existing = None
-    if existing is not None and "source_path" not in existing:
+    if stored_files(spark, dst, "line string") and "source_path" not in read_csv_dir(spark, dst).columns:
         raise ValueError(f"{dst} holds files that are not a landed dataset; not replacing it")
-    rows = read_csv_dir(spark, src, glob=glob, recursive=True).withColumn(
+    rows = read_csv_dir(spark, src, glob=glob, recursive=True, multi_line=multi_line).withColumn(
         "source_path", F.col("_metadata.file_path"))
     (rows.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(dst))
-    return read_csv_dir(spark, dst)
+    return read_csv_dir(spark, dst, multi_line=multi_line)
 
 
 def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Readers, sinks, the catalog and the API fetch, on small local files made up for the tests."""
 
+import csv
 import json
 
 import pytest
@@ -104,6 +105,18 @@ def test_landing_keeps_rows_of_same_named_files(spark, tmp_path):
     assert got == [("1", "site_a"), ("2", "site_a"), ("3", "site_b")]
 
 
+def test_landing_keeps_line_breaks_in_fields(spark, tmp_path):
+    # Made up for the test: notes with line breaks, quotes and commas.
+    rows = [("1", 'tired,\nsays "better"\r\nsince Monday'), ("2", "Mild"), ("3", "\n\nnone")]
+    (tmp_path / "up" / "site").mkdir(parents=True)
+    with open(tmp_path / "up" / "site" / "cases.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("Patient_ID", "Symptoms"), *rows])
+    for _ in range(2):
+        landed = land_csv_uploads(spark, str(tmp_path / "up"), str(tmp_path / "raw"), multi_line=True)
+        # Spark's reader turns \r\n inside a field into \n.
+        assert sorted((r.Patient_ID, r.Symptoms) for r in landed.collect()) == [(i, text.replace("\r\n", "\n")) for i, text in rows]
+
+
 def test_sql_over_view(spark):
     df = spark.createDataFrame([(2020, 3), (2021, 5)], "year int, n long")
     got = sql_over_view(df, "yearly_counts", "SELECT sum(n) AS total FROM yearly_counts")
