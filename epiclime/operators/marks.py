@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from epiclime.sources.storage import shared_dir, table_exists
 
+#: Lists of up to this many files (some 50 MB) are sent to every task.
+SHORT_LIST = 250_000
+
 
 def to_micros(value) -> int | None:
     """A landing time as epoch microseconds; a ``datetime`` is read the way Spark reads it."""
@@ -57,18 +60,35 @@ def new_files(df: DataFrame, marks_path: str, upto: int, table: str = "rows") ->
     return files.checkpoint(eager=True)
 
 
-def rows_of(df: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows of ``df`` that came in ``files``.
+def rows_of(df: DataFrame, files: DataFrame, marks_path: str | None = None) -> DataFrame:
+    """The rows of ``df`` that came in ``files``, as :func:`new_files` found them with ``marks_path``.
 
-    The oldest landing time among them is compared with the bare column, so the
-    scan skips row groups that landed before.
+    The files' landing times are compared with the bare column, so the scan skips
+    row groups that landed before.  Whole rows are wide, so they are matched where
+    they are read: a short list, of the new files or else of those taken before,
+    goes to every task.  Rows are shuffled only when both lists are long.  With a
+    long list of new files, ``df`` must read the same files as before, as a table
+    from ``spark.read`` does: all rows but those taken before count as new.
     """
-    oldest = files.agg(F.unix_micros(F.min("landed_at"))).first()[0]
+    spark = df.sparkSession
+    oldest, newest, table, n_new = files.agg(
+        F.unix_micros(F.min("landed_at")), F.unix_micros(F.max("landed_at")), F.min("table"),
+        F.count(F.lit(1))).first()
     if oldest is None:
         return df.where(F.lit(False))
     keys = [c for c in ("source_path", "landed_at") if c in df.columns]
-    recent = df.where(F.col("landed_at") >= F.timestamp_micros(F.lit(oldest)))
-    return recent.join(files.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
+    landed = F.col("landed_at").between(F.timestamp_micros(F.lit(oldest)), F.timestamp_micros(F.lit(newest)))
+    recent = df.where(landed).dropna(subset=keys)
+    new = files.select(*keys)
+    if n_new <= SHORT_LIST:
+        new = F.broadcast(new)
+    elif marks_path is not None:
+        if not table_exists(spark, marks_path):
+            return recent
+        taken = spark.read.parquet(marks_path).where(landed & (F.col("table") == table)).select(*keys)
+        if taken.count() <= SHORT_LIST:
+            return recent.join(F.broadcast(taken), keys, "left_anti").select(*df.columns)
+    return recent.join(new, keys, "left_semi").select(*df.columns)
 
 
 def commit_mark(spark: SparkSession, marks_path: str, files: DataFrame, run: int) -> None:

@@ -56,7 +56,7 @@ def append_new_rows(raw: DataFrame, path: str, transform=lambda df: df,
     files = None if upto is None else new_files(raw, marks_path, upto)
     if files is not None and not files.isEmpty():
         run = last_run(spark, marks_path) + 1
-        rows = transform(rows_of(raw, files))
+        rows = transform(rows_of(raw, files, marks_path))
         if partition_by:  # few files for each partition, and large partitions split
             rows = rows.hint("rebalance", *partition_by)
         sink_parquet(rows, f"{path}/run={run}", partition_by=partition_by)
@@ -174,7 +174,7 @@ def upsert_new_rows(spark: SparkSession, raw: DataFrame, path: str, versions, up
     files = None if upto is None else new_files(raw, marks_path, upto)
     if files is None or files.isEmpty():
         return read_version(spark, path, versions(raw).select(*columns).schema)
-    stored = upsert(spark, versions(rows_of(raw, files)), path)
+    stored = upsert(spark, versions(rows_of(raw, files, marks_path)), path)
     commit_mark(spark, marks_path, files, last_run(spark, marks_path) + 1)
     return stored
 

@@ -63,8 +63,8 @@ def refresh_annual(spark: SparkSession, cases: DataFrame, weather: DataFrame, ro
         log.info("nothing new after run %s", last)
         return spark.read.parquet(table_path) if table_exists(spark, table_path) else None
 
-    new_cases = outcome_counts(case_side(rows_of(cases, files["cases"])), ["year"], ANNUAL_RULES)
-    readings = reading_side(rows_of(weather, files["weather"])).where(F.col("year").isNotNull())
+    new_cases = outcome_counts(case_side(rows_of(cases, files["cases"], marks_path)), ["year"], ANNUAL_RULES)
+    readings = reading_side(rows_of(weather, files["weather"], marks_path)).where(F.col("year").isNotNull())
     new_weather = readings.groupBy("year").agg(
         F.sum("tavg").alias("tavg_sum"), F.count("tavg").alias("tavg_count"),
         F.count(F.lit(1)).alias("rows"))

@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from epiclime.operators import marks
 from epiclime.plans import trusted
+from epiclime.sources.storage import sink_parquet
 
 SCHEMA = ("Patient_ID string, Region string, Date_of_Infection string, Severity string, "
           "Hospitalized string, ICU_Admission string, source_path string, landed_at timestamp")
@@ -51,3 +53,38 @@ def test_new_rows_are_sought_with_a_pushed_filter(spark, tmp_path):
     cases = spark.read.parquet(str(tmp_path / "in"))
     found = rows_of(cases, new_files(cases, str(tmp_path / "marks"), 1 << 60))
     assert "GreaterThanOrEqual(landed_at" in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("short_list", [0, 1, 2, 250_000])
+def test_each_row_lands_once_however_long_the_lists_of_files(spark, tmp_path, monkeypatch, short_list):
+    monkeypatch.setattr(marks, "SHORT_LIST", short_list, raising=False)
+    landings = [rows("a.csv", 2, "12") + rows("b.csv", 6, "34"),
+                rows("a.csv", 4, "5") + rows("c.csv", 2, "67") + rows("d.csv", 1, "8"),
+                rows("b.csv", 9, "99")]
+    so_far = []
+    for landing in landings:
+        so_far += landing
+        trusted.land_case_files(spark.createDataFrame(so_far, SCHEMA), str(tmp_path / "landed"))
+        landed = spark.read.parquet(str(tmp_path / "landed")).drop("run")
+        assert sorted(tuple(r) for r in landed.collect()) == sorted(so_far)
+
+
+@pytest.mark.parametrize("short_list", [1, 250_000])
+def test_landed_rows_are_not_shuffled(spark, tmp_path, monkeypatch, short_list):
+    monkeypatch.setattr(marks, "SHORT_LIST", short_list, raising=False)
+    plans = []
+
+    def sink(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        sink_parquet(df, *args, **kwargs)
+
+    monkeypatch.setattr(trusted, "sink_parquet", sink)
+    # Spark's own estimate finds the list of a large table's files too long to send to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        first = rows("a.csv", 1, "12") + rows("b.csv", 3, "3")
+        for landing in (first, first + rows("c.csv", 2, "4")):
+            trusted.land_case_files(spark.createDataFrame(landing, SCHEMA), str(tmp_path / "landed"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2 and not any("hashpartitioning" in p for p in plans)
