@@ -95,7 +95,7 @@ def test_patient_table_for_one_month_reads_one_partition(spark, sf001):
     from epiclime.sources.storage import zone_path, zone_root
 
     trusted.case_latest_version(spark, sf001)
-    path = zone_path(zone_root(spark, sf001), "trusted", "patients_by_month")
-    plan = plan_text(spark.read.parquet(path).where(F.col("month") == 202201))
+    path = zone_path(zone_root(spark, sf001), "trusted", "patients")
+    plan = plan_text(spark.read.parquet(f"{path}/data").where(F.col("part") == 202201))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert filters and "= 202201)" in filters[0]
