op9_nearest: the walk to the closest centroids measures each of them once

Symptom: finding the lists of a vector or query took most of the CPU time, and that time grew faster than the input.
Evidence: on 51,282 vectors the two listing stages took 34 and 6 task seconds. Each of 64 or more steps measured centroids again that were known already and sorted every view anew; with all centroids in view the walk still took one step for each of them.
Fix: a walk measures a centroid once for a point, sorts only the views that a closer centroid enters, and ends at once when all centroids are in view. It takes the same steps and finds the same lists.
Effect: at 0.6 GB of input CPU 434 -> 329 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 5240 -> 2620 s, shuffle 5.76 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 547 -> 109 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 0.6 GB of input CPU 348 -> 280 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -83,26 +83,36 @@ class Lists:
         """The closest centroids found and their distances, nearest first, ``view`` for each point.
 
         All points walk at once: each step looks at the neighbours of the closest
-        centroid not yet looked at, and ends when all in view have been.
+        centroid not yet looked at, and ends when all in view have been.  Each
+        centroid is measured once for a point, and only the views that a closer
+        centroid enters are sorted again.
         """
-        view, rows = min(view, len(self.centres)), np.arange(len(points))[:, None]
+        view, rows = min(view, len(self.centres)), np.arange(len(points))
         starts = np.linspace(0, len(self.centres) - 1, view).astype(int)
-        seen = np.broadcast_to(starts, (len(points), view)).copy()
         away = distances(points, self.centres[starts])
-        done = np.zeros(seen.shape, bool)
-        while not done.all():
-            at = np.where(done, np.inf, away).argmin(1)
-            done[rows[:, 0], at] = True
-            more = self.graph[seen[rows[:, 0], at]]
-            gaps = self.centres[more] - points[:, None]
-            far = np.einsum("ijk,ijk->ij", gaps, gaps)
-            far[(more[:, :, None] == seen[:, None]).any(2)] = np.inf
-            seen, away = np.hstack([seen, more]), np.hstack([away, far])
-            done = np.hstack([done, np.zeros(more.shape, bool)])
-            order = np.argsort(away, axis=1, kind="stable")[:, :view]
-            seen, away, done = seen[rows, order], away[rows, order], done[rows, order]
         order = np.argsort(away, axis=1, kind="stable")
-        return seen[rows, order], np.sqrt(away[rows, order])
+        seen, away = starts[order], np.take_along_axis(away, order, axis=1)
+        measured = np.zeros((len(points), len(self.centres)), bool)
+        measured[:, starts] = True
+        # With all centroids in view there is nothing left to find.
+        done = np.full(seen.shape, view == len(self.centres))
+        while len(rows := rows[~done[rows].all(axis=1)]):
+            at = done[rows].argmin(axis=1)
+            done[rows, at] = True
+            more = self.graph[seen[rows, at]]
+            point, place = np.nonzero(~measured[rows[:, None], more])
+            measured[rows[:, None], more] = True
+            gaps = self.centres[more[point, place]] - points[rows[point]]
+            far = np.full(more.shape, np.inf)
+            far[point, place] = np.einsum("ij,ij->i", gaps, gaps)
+            closer = (far < away[rows, -1:]).any(axis=1)
+            own, more, far = rows[closer], more[closer], far[closer]
+            both = np.hstack([away[own], far])
+            order = np.argsort(both, axis=1, kind="stable")[:, :view]
+            away[own] = np.take_along_axis(both, order, axis=1)
+            seen[own] = np.take_along_axis(np.hstack([seen[own], more]), order, axis=1)
+            done[own] = np.take_along_axis(np.hstack([done[own], np.zeros(more.shape, bool)]), order, axis=1)
+        return seen, np.sqrt(away)
 
     def within(self, points: np.ndarray, ratio: float, most: int | None = None) -> Iterator[np.ndarray]:
         """For each point, the lists within ``ratio`` of its closest, ``most`` at most.
