@@ -41,6 +41,17 @@ def test_strict_personal_data_and_redaction(spark):
     assert texts[6] == prose(6, 80)
 
 
+def test_found_spans_are_those_of_one_search(spark):
+    texts = [None, "", "no digits", "12", "é 12 ab 345", "12 ab", "ab  12\n7 "]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = private_data.found_spans(F.coalesce("text", F.lit("")), "[0-9]+")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in docs.select("doc_id", spans.alias("spans")).collect()}
+    assert got == {i: [(*m.span(), m[0]) for m in re.finditer("[0-9]+", t or "")] for i, t in enumerate(texts)}
+    # All matches of a kind are taken from a text once.
+    plan = private_data.with_strict(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == len(private_data.KINDS)
+
+
 def test_trees_take_phones_that_only_lack_the_plus(spark):
     rows = [row(i, f"{prose(i, 9)} call +1 (0{i % 90 + 10}) 555-{1000 + i} {prose(i, 5)} {i}{i}.{i} 12-{i}-{i * 7}-{i * 3}")
             for i in range(100, 700)]
