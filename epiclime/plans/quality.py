case_exact_duplicates: rows are told apart by 16 bytes instead of 64 letters

Symptom: looking for repeated case rows shuffled nearly three times what it read.
Evidence: 2.1 million rows are 60 MB on disk, and 173 MB were shuffled. Nearly every row is different and so has to be shuffled once; most of it was the row's digest, written as 64 hexadecimal letters, which hardly compress.
Fix: the digest is kept as bytes, and the first half of it: 128 bits still tell all rows apart. There is still one scan, one shuffle and no broadcast.
Effect: at 1 GB of input CPU 424 -> 369 s, shuffle 1.81 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 1715 -> 1476 s, shuffle 10.86 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 394 -> 375 s, shuffle 1.82 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiclime.functions import parse_lenient_date, read_number
@@ -173,17 +173,25 @@ def region_name_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_spellings(read_cases(spark, tables_dir))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """16 bytes that tell whole rows apart: half of the SHA-256 digest of a row as JSON.
+
+    A null column is missing there and so differs from any text.
+    """
+    whole = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c)
+                       for c, kind in rows.dtypes])
+    return F.unhex(F.left(F.sha2(F.to_json(whole), 256), F.lit(32)))
+
+
 def exact_duplicates(cases: DataFrame) -> DataFrame:
     """Groups of case rows identical in every column, with their number of copies.
 
-    Rows are told apart by the four columns returned and a SHA-256 digest of the
-    whole row as JSON, where a null column is missing and so differs from any
-    text.  One scan; repeats collapse before the shuffle, which is narrow.
+    Rows are told apart by the four columns returned and a digest of the whole
+    row.  One scan; repeats collapse before the shuffle.  A digest doesn't
+    compress, so it is most of what is shuffled and is kept short.
     """
-    whole = F.struct(*[F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c)
-                       for c, kind in cases.dtypes])
     shown = ["Patient_ID", "Date_of_Infection", "source_path", "landed_at"]
-    return (cases.groupBy(*shown, F.sha2(F.to_json(whole), 256).alias("row_digest"))
+    return (cases.groupBy(*shown, row_digest(cases).alias("row_digest"))
             .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1).select(*shown, "copies"))
 
 

@@ -65,3 +65,12 @@ def test_duplicates_tell_which_column_is_null(spark):
             ("1", "d", "x", None, None, None, None, "a", landed.replace(microsecond=6))]
     got = quality.exact_duplicates(spark.createDataFrame(rows, CASES)).collect()
     assert [tuple(r) for r in got] == [("1", "d", "a", landed, 2)]
+
+
+def test_row_digests_are_short_and_differ_as_rows_do(spark):
+    landed = dt.datetime(2024, 1, 1)
+    rows = [(None,) * 7 + ("a", landed), ("",) + (None,) * 6 + ("a", landed), (None, "") + (None,) * 5 + ("a", landed)]
+    cases = spark.createDataFrame(rows + rows[:1], CASES)
+    digests = [bytes(r[0]) for r in cases.select(quality.row_digest(cases)).collect()]
+    assert {len(d) for d in digests} == {16}
+    assert digests[0] == digests[3] and len(set(digests)) == 3
